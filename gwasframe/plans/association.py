@@ -452,3 +452,35 @@ FROM (SELECT *, row_number() OVER (PARTITION BY trait, population, chr ORDER BY
       FROM ({_ALL_POPS_SCORES_SQL}) s WHERE chr IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)) r
 WHERE rank <= 5
 """
+
+
+def association_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Top-hit, Manhattan, axis and Q-Q tables per trait and population on both scales.
+
+    With ``output_dir`` every table is written for plotting: top hits as one
+    ordered file per trait and population, the variant-level Manhattan and
+    Q-Q tables as CSV parts.  The returned DataFrame lists each table with
+    its row count per trait, population and scale.
+    """
+    tables = {}
+    for scale in ("neglog", "p"):
+        scores = population_scores(_with_trait(trait_extracts(spark, data_dir, scale)), scale=scale)
+        hits = top_hits_per_chr(scores, 5, scale)
+        points = manhattan_points(manhattan_input(scores, scale), ["trait", "population"], hits)
+        tables[f"top_hits_{scale}"] = hits.select(*_TOP_CHR_COLUMNS, F.col("score").alias("value"))
+        tables[f"manhattan_{scale}"] = points.select(*_MANHATTAN_COLUMNS)
+        tables[f"axis_{scale}"] = chromosome_axis(manhattan_input(scores, scale), ["trait", "population"]).select(
+            "trait", "population", "chr", "chr_index", "chr_offset", "tick")
+        tables[f"qq_{scale}"] = qq_points(scores, scale)
+    if output_dir:
+        for name, df in tables.items():
+            if name.startswith(("top_hits", "axis")):
+                write_report(df, f"{output_dir}/{name}", ["chr_index", "chr"] + (["rank"] if "rank" in df.columns else []),
+                             partition_by=["trait", "population"])
+            else:
+                write_result(df, f"{output_dir}/{name}")
+    counts = [df.groupBy("trait", "population").agg(F.count(F.lit(1)).alias("n_rows"))
+                .select(F.lit(name.rsplit("_", 1)[0]).alias("table"), F.lit(name.rsplit("_", 1)[1]).alias("scale"),
+                        "trait", "population", "n_rows")
+              for name, df in tables.items()]
+    return union_all(counts)

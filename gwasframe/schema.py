@@ -104,5 +104,7 @@ TRAITS = {
     "triglyceride": ("quant_sumstats", "quantitative"),
     "diabetes": ("casecontrol_sumstats", "case_control"),
 }
+# Manifest trait code of each study trait.
+TRAIT_PHENOCODE = {"triglyceride": "QT-0101", "diabetes": "CC-2001"}
 # Short prefixes of the traits in joined tables.
 TRAIT_PREFIX = {"triglyceride": "tg", "diabetes": "db"}
