@@ -12,14 +12,11 @@
 
 from __future__ import annotations
 
-import math
-from statistics import NormalDist
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gwasframe.functions import is_scored, neglog_to_p
+from gwasframe.functions.normal import normal_quantile
 from gwasframe.operators.ranking import rank_within_groups, uniform_expected
 from gwasframe.operators.reshape import melt_populations, union_all
 from gwasframe.plans.association import population_scores, trait_extracts
@@ -34,32 +31,15 @@ SKETCH_ACCURACY = 10_000
 EXACT_LIMIT = 100_000
 
 
-def _lambda_values(m: pd.Series) -> pd.Series:
-    """lambda = z^2 / 0.4549364 with z the standard normal quantile of 1 - m/2."""
-    nd = NormalDist()
-
-    def one(v):
-        if v is None or (isinstance(v, float) and math.isnan(v)):
-            return None
-        t = 1.0 - v / 2.0
-        if t >= 1.0:
-            return math.inf
-        if t <= 0.0:
-            return math.inf
-        z = nd.inv_cdf(t)
-        return z * z / CHI2_1DF_MEDIAN
-
-    return m.map(one).astype("float64")
-
-
-def _lambda_from_median(median):
-    """Column of lambda from a median p-value column.
+def _lambda_from_median(median) -> F.Column:
+    """lambda = z^2 / 0.4549364 with z the standard normal quantile of 1 - m/2.
 
-    Spark has no normal quantile function, so this small Arrow-batched
-    Python helper runs on the aggregated rows (one per trait and
-    population), never on variant rows.
+    A median of 0 (every middle p underflowed) gives an infinite lambda.
     """
-    return F.pandas_udf(_lambda_values, "double")(median)
+    z = normal_quantile(F.lit(1.0) - median / F.lit(2.0))
+    return (F.when(median.isNull() | F.isnan(median), F.lit(None).cast("double"))
+            .when(median <= F.lit(0.0), F.lit(float("inf")))
+            .otherwise(z * z / F.lit(CHI2_1DF_MEDIAN)))
 
 
 def all_population_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,18 +99,24 @@ def delivery_headers(lines: DataFrame) -> DataFrame:
         "header")
 
 
-def _valid(field: Column, dtype: T.DataType) -> Column:
+def _field_pattern(dtype: T.DataType) -> str:
+    """Regular expression of one field of the given type (``NA`` always allowed)."""
     if isinstance(dtype, T.StringType):
-        return F.lit(True)
+        return "[^\t]*"
     if isinstance(dtype, T.IntegerType):
-        return field.rlike(INTEGER_PATTERN) & field.try_cast("int").isNotNull()
+        return "NA|[+-]?[0-9]+"
     if isinstance(dtype, T.DoubleType):
-        return field.rlike(DECIMAL_PATTERN) | (field == F.lit("NaN"))
+        return "NA|NaN|[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
     if isinstance(dtype, T.BooleanType):
-        return field.isin("true", "false")
+        return "NA|true|false"
     raise TypeError(dtype)
 
 
+def line_pattern(kind: str) -> str:
+    """One anchored expression that a well-formed data line of a layout matches."""
+    return "^" + "\t".join(f"(?:{_field_pattern(f.dataType)})" for f in layout_schema(kind).fields) + "$"
+
+
 def _typed(field: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return field
@@ -133,11 +139,14 @@ def parse_delivery_lines(data_lines: DataFrame, kind: str) -> DataFrame:
     fields = F.split(text, "\t", -1)
     n = len(schema.fields)
     raw = [F.try_element_at(fields, F.lit(i + 1)) for i in range(n)]
-    valid = F.lit(True)
+    # The line-wide pattern checks every field's syntax in one pass; integers
+    # must also fit in 32 bits.
+    valid = text.rlike(line_pattern(kind))
     typed = []
     for f, field in zip(schema.fields, raw):
         missing = field == F.lit(MISSING)
-        valid = valid & (missing | _valid(field, f.dataType))
+        if isinstance(f.dataType, T.IntegerType):
+            valid = valid & (missing | field.try_cast("int").isNotNull())
         typed.append(F.when(~missing, _typed(field, f.dataType)).alias(f.name))
     reason = (F.when(text == F.lit(layout_header(kind)), F.lit("repeated_header"))
               .when(F.size(fields) != F.lit(n), F.lit("field_count"))
