@@ -17,9 +17,11 @@ from gwasframe.sources.lines import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
     LAYOUT_BY_PREFIX,
+    deliveries,
     delivery_headers,
-    latest_deliveries,
+    latest_accepted,
     parse_delivery_lines,
+    parse_lines,
     phenocode_of,
     strip_cr,
 )
@@ -33,7 +35,8 @@ INGEST_COLUMNS = ["file_name", "phenocode", "line_no", "chr", "pos", "ref", "alt
 
 def header_checks(lines: DataFrame) -> DataFrame:
     """Every delivery's header compared with the layout its trait code declares."""
-    return delivery_headers(lines).drop("header")
+    return delivery_headers(lines).select("file_name", "landed_at", "layout", "header_ok",
+                                          "missing_columns", "unexpected_columns")
 
 
 def header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +46,7 @@ def header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_data_lines(lines: DataFrame) -> DataFrame:
     """Data lines (after line 1) of latest deliveries whose header is accepted, with ``layout``."""
-    latest = latest_deliveries(lines)
-    accepted = delivery_headers(latest).where(F.col("header_ok")).select("file_name", "landed_at", "layout")
-    return latest.where(F.col("line_no") > 1).join(accepted, ["file_name", "landed_at"])
+    return lines.where(F.col("line_no") > 1).join(latest_accepted(lines), ["file_name", "landed_at"])
 
 
 def parse_accepted(lines: DataFrame) -> dict[str, DataFrame]:
@@ -82,11 +83,8 @@ def ingest(lines: DataFrame, output_dir: str | None = None) -> DataFrame:
         for kind, df in parsed.items():
             write_by_file(good_rows(df), f"{output_dir}/typed/{kind}")
             write_by_file(bad_lines(df), f"{output_dir}/quarantine/{kind}")
-    out = None
-    for df in parsed.values():
-        part = good_rows(df).select(*INGEST_COLUMNS)
-        out = part if out is None else out.unionByName(part)
-    return out
+    both = parse_lines(accepted_data_lines(lines), INGEST_COLUMNS[3:])
+    return good_rows(both).withColumn("phenocode", phenocode_of(F.col("file_name"))).select(*INGEST_COLUMNS)
 
 
 def ingest_sumstats_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,11 +93,8 @@ def ingest_sumstats_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
-    out = None
-    for df in parse_accepted(lines).values():
-        part = bad_lines(df)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Bad data lines of accepted latest deliveries, with their reason."""
+    return bad_lines(parse_lines(accepted_data_lines(lines), ["pos"]))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,11 +116,12 @@ def infer_types(lines: DataFrame) -> DataFrame:
     the header; ``NA`` is skipped.  All fields are exploded and reduced by
     one aggregate per file and position.
     """
-    latest = latest_deliveries(lines)
-    heads = latest.where(F.col("line_no") == 1).select(
-        "file_name", "landed_at", strip_cr(F.col("line")).alias("header"))
+    latest = deliveries(lines).groupBy("file_name").agg(
+        F.max_by(F.struct("landed_at", "header"), "landed_at").alias("_d"))
+    heads = latest.where(F.col("_d.header").isNotNull()).select(
+        "file_name", F.col("_d.landed_at").alias("landed_at"), F.col("_d.header").alias("header"))
     heads = heads.withColumn("_n", F.size(F.split("header", "\t", -1)))
-    data = latest.where(F.col("line_no") > 1).join(heads, ["file_name", "landed_at"])
+    data = lines.where(F.col("line_no") > 1).join(heads, ["file_name", "landed_at"])
     text = strip_cr(F.col("line"))
     data = data.where((text != F.col("header")) & (F.size(F.split(text, "\t", -1)) == F.col("_n")))
     values = data.select("file_name", F.posexplode(F.split(text, "\t", -1)).alias("_pos", "v")).where(

@@ -76,12 +76,18 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(latest, ["file_name", "landed_at"], "left_semi")
 
 
-def delivery_headers(lines: DataFrame) -> DataFrame:
-    """One row per delivery: layout, header fields, header_ok and the column differences."""
-    deliveries = lines.select("file_name", "landed_at").distinct()
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", "landed_at", strip_cr(F.col("line")).alias("header"))
-    out = deliveries.join(headers, ["file_name", "landed_at"], "left")
+def deliveries(lines: DataFrame) -> DataFrame:
+    """One row per delivery with its header line (less one trailing CR) and line count.
+
+    A single aggregate over the lines; no separate header lookup.
+    """
+    return lines.groupBy("file_name", "landed_at").agg(
+        F.max(F.when(F.col("line_no") == 1, strip_cr(F.col("line")))).alias("header"),
+        F.count(F.lit(1)).alias("n_lines"))
+
+
+def check_headers(delivered: DataFrame) -> DataFrame:
+    """Add layout, header_ok and the missing and unexpected column lists to deliveries."""
     layout = layout_of(F.col("file_name"))
     names = {k: layout_columns(k) for k in LAYOUT_BY_PREFIX.values()}
     expected = _layout_array(layout, names)
@@ -89,14 +95,27 @@ def delivery_headers(lines: DataFrame) -> DataFrame:
     expected_text = F.lit(None).cast("string")
     for kind in names:
         expected_text = F.when(layout == F.lit(kind), F.lit(layout_header(kind))).otherwise(expected_text)
-    return out.select(
-        "file_name", "landed_at", layout.alias("layout"),
+    return delivered.select(
+        "*", layout.alias("layout"),
         F.coalesce(F.col("header") == expected_text, F.lit(False)).alias("header_ok"),
         F.coalesce(F.filter(expected, lambda x: ~F.array_contains(found, x)),
                    F.array().cast("array<string>")).alias("missing_columns"),
         F.filter(found, lambda x: ~F.coalesce(F.array_contains(expected, x), F.lit(False))).alias(
-            "unexpected_columns"),
-        "header")
+            "unexpected_columns"))
+
+
+def delivery_headers(lines: DataFrame) -> DataFrame:
+    """One row per delivery: layout, header_ok and the column differences."""
+    return check_headers(deliveries(lines))
+
+
+def latest_accepted(lines: DataFrame) -> DataFrame:
+    """One row per file whose latest delivery has an accepted header: file_name, landed_at, layout."""
+    checked = delivery_headers(lines)
+    latest = checked.groupBy("file_name").agg(
+        F.max_by(F.struct("landed_at", "layout", "header_ok"), "landed_at").alias("_d"))
+    return latest.where(F.col("_d.header_ok")).select(
+        "file_name", F.col("_d.landed_at").alias("landed_at"), F.col("_d.layout").alias("layout"))
 
 
 def _field_pattern(dtype: T.DataType) -> str:
@@ -125,30 +144,44 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
     return field.try_cast(dtype)
 
 
-def parse_delivery_lines(data_lines: DataFrame, kind: str) -> DataFrame:
-    """Parse the data lines of accepted files of one layout.
+def _by_layout(values: dict) -> Column:
+    out = None
+    for kind, value in values.items():
+        out = (F.when(F.col("layout") == F.lit(kind), value) if out is None
+               else out.when(F.col("layout") == F.lit(kind), value))
+    return out
+
 
-    ``data_lines`` holds ``file_name``, ``landed_at``, ``line_no`` and
-    ``line`` for lines after the header.  Returns those columns, ``reason``
+def parse_lines(data_lines: DataFrame, columns: list[str], kinds=tuple(LAYOUT_BY_PREFIX.values())) -> DataFrame:
+    """Parse data lines whose ``layout`` column names their declared layout.
+
+    Returns ``file_name``, ``landed_at``, ``line_no``, ``line``, ``reason``
     (NULL for a good line; else 'repeated_header', 'field_count' or
-    'bad_value', the first that applies) and every layout column, typed.
-    ``NA`` is NULL in any column.
+    'bad_value', the first that applies) and ``columns`` typed; each column
+    is taken from its position in the line's own layout.  ``NA`` is NULL in
+    any column.  One pass handles every layout.
     """
-    schema = layout_schema(kind)
     text = strip_cr(F.col("line"))
     fields = F.split(text, "\t", -1)
-    n = len(schema.fields)
-    raw = [F.try_element_at(fields, F.lit(i + 1)) for i in range(n)]
-    # The line-wide pattern checks every field's syntax in one pass; integers
-    # must also fit in 32 bits.
-    valid = text.rlike(line_pattern(kind))
+    schemas = {k: layout_schema(k) for k in kinds}
+    types = {f.name: f.dataType for k in kinds for f in schemas[k].fields}
+    valid = _by_layout({k: text.rlike(line_pattern(k)) for k in kinds})
     typed = []
-    for f, field in zip(schema.fields, raw):
+    for name in columns:
+        idx = _by_layout({k: F.lit(layout_columns(k).index(name) + 1) for k in kinds})
+        field = F.try_element_at(fields, idx)
         missing = field == F.lit(MISSING)
-        if isinstance(f.dataType, T.IntegerType):
+        if isinstance(types[name], T.IntegerType):
             valid = valid & (missing | field.try_cast("int").isNotNull())
-        typed.append(F.when(~missing, _typed(field, f.dataType)).alias(f.name))
-    reason = (F.when(text == F.lit(layout_header(kind)), F.lit("repeated_header"))
-              .when(F.size(fields) != F.lit(n), F.lit("field_count"))
+        typed.append(F.when(~missing, _typed(field, types[name])).alias(name))
+    n_fields = _by_layout({k: F.lit(len(schemas[k].fields)) for k in kinds})
+    header = _by_layout({k: F.lit(layout_header(k)) for k in kinds})
+    reason = (F.when(text == header, F.lit("repeated_header"))
+              .when(F.size(fields) != n_fields, F.lit("field_count"))
               .when(~valid, F.lit("bad_value")))
     return data_lines.select("file_name", "landed_at", "line_no", "line", reason.alias("reason"), *typed)
+
+
+def parse_delivery_lines(data_lines: DataFrame, kind: str) -> DataFrame:
+    """Parse data lines of one layout into every column of that layout (see ``parse_lines``)."""
+    return parse_lines(data_lines.withColumn("layout", F.lit(kind)), layout_columns(kind), (kind,))
