@@ -8,7 +8,7 @@ approximations are accurate to about 1e-16; it is built from arithmetic,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # AS 241 coefficients, lowest degree first: central region |p - 0.5| <= 0.425.
@@ -35,16 +35,23 @@ def _poly(coefs, x: Column) -> Column:
     return out
 
 
-def normal_quantile(p) -> Column:
-    """z with P(Z <= z) = p for a standard normal Z; NULL outside (0, 1)."""
-    p = F.col(p) if isinstance(p, str) else p
-    q = p - F.lit(0.5)
-    r_central = F.lit(0.180625) - q * q
-    central = q * _poly(_A, r_central) / _poly(_B, r_central)
-    r = F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
-    mid = _poly(_C, r - F.lit(1.6)) / _poly(_D, r - F.lit(1.6))
-    far = _poly(_E, r - F.lit(5.0)) / _poly(_F, r - F.lit(5.0))
-    tail = F.when(r <= F.lit(5.0), mid).otherwise(far)
-    tail = F.when(q < 0, -tail).otherwise(tail)
-    return (F.when((p <= F.lit(0.0)) | (p >= F.lit(1.0)) | F.isnan(p), F.lit(None).cast("double"))
-            .when(F.abs(q) <= F.lit(0.425), central).otherwise(tail))
+def with_normal_quantile(df: DataFrame, p: str, out: str) -> DataFrame:
+    """Add ``out``: z with P(Z <= z) = ``p`` for a standard normal Z; NULL outside (0, 1).
+
+    The intermediate values are added as columns first, so each appears once
+    in the generated code instead of once per polynomial term.
+    """
+    pc = F.col(p)
+    staged = (df.withColumn("_nq_q", pc - F.lit(0.5))
+                .withColumn("_nq_r", F.sqrt(-F.log(F.least(pc, F.lit(1.0) - pc)))))
+    staged = (staged.withColumn("_nq_c", F.lit(0.180625) - F.col("_nq_q") * F.col("_nq_q"))
+                    .withColumn("_nq_m", F.col("_nq_r") - F.lit(1.6))
+                    .withColumn("_nq_f", F.col("_nq_r") - F.lit(5.0)))
+    central = F.col("_nq_q") * _poly(_A, F.col("_nq_c")) / _poly(_B, F.col("_nq_c"))
+    mid = _poly(_C, F.col("_nq_m")) / _poly(_D, F.col("_nq_m"))
+    far = _poly(_E, F.col("_nq_f")) / _poly(_F, F.col("_nq_f"))
+    tail = F.when(F.col("_nq_r") <= F.lit(5.0), mid).otherwise(far)
+    tail = F.when(F.col("_nq_q") < 0, -tail).otherwise(tail)
+    z = (F.when((pc <= F.lit(0.0)) | (pc >= F.lit(1.0)) | F.isnan(pc), F.lit(None).cast("double"))
+         .when(F.abs(F.col("_nq_q")) <= F.lit(0.425), central).otherwise(tail))
+    return staged.withColumn(out, z).drop("_nq_q", "_nq_r", "_nq_c", "_nq_m", "_nq_f")

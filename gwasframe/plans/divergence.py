@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gwasframe.functions import effect_z, is_confident, is_divergent, is_significant, variant_id
+from gwasframe.functions import effect_z, is_divergent, is_significant, variant_id
 from gwasframe.operators.filters import clean_pair, filter_significant
 from gwasframe.operators.reshape import union_all
 from gwasframe.schema import KEY_COLUMNS, TRAIT_PREFIX, TRAITS, populations_of
@@ -212,12 +212,11 @@ def all_population_pairs(df: DataFrame, trait: str) -> DataFrame:
     pops = populations_of(df.columns)
     sig = df.where(F.col("chr").isNotNull() & is_significant("neglog10_pval_EUR"))
     pairs = [(a, b) for i, a in enumerate(pops) for b in pops[i + 1:]]
-    structs = [F.struct(F.lit(a).alias("pop_a"), F.lit(b).alias("pop_b"),
-                        F.col(f"beta_{a}").alias("beta_a"), F.col(f"se_{a}").alias("se_a"),
-                        F.col(f"beta_{b}").alias("beta_b"), F.col(f"se_{b}").alias("se_b"),
-                        is_confident(f"low_confidence_{a}", f"low_confidence_{b}").alias("ok"))
-               for a, b in pairs]
-    long = sig.select("chr", F.inline(F.array(*structs)))
+    structs = ", ".join(
+        f"named_struct('pop_a', '{a}', 'pop_b', '{b}', 'beta_a', `beta_{a}`, 'se_a', `se_{a}`, "
+        f"'beta_b', `beta_{b}`, 'se_b', `se_{b}`, 'ok', coalesce(NOT `low_confidence_{a}`, false) "
+        f"AND coalesce(NOT `low_confidence_{b}`, false))" for a, b in pairs)
+    long = sig.selectExpr("chr", f"inline(array({structs}))")
     long = long.where(F.col("ok") & F.col("beta_a").isNotNull() & F.col("se_a").isNotNull()
                       & F.col("beta_b").isNotNull() & F.col("se_b").isNotNull())
     z = effect_z("beta_a", "se_a", "beta_b", "se_b")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gwasframe.functions import chr_index, is_scored
+from gwasframe.functions import chr_index
 from gwasframe.operators.ranking import top_k_per_group
 from gwasframe.operators.reshape import union_all
 from gwasframe.schema import TRAITS, case_control_columns, frequency_column, populations_of, quantitative_columns
@@ -22,14 +22,27 @@ def _kind(trait: str) -> str:
     return TRAITS[trait][1]
 
 
+def q(name: str) -> str:
+    """A column name quoted for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _label(v: str) -> str:
+    return "'" + v.replace("'", "\\'") + "'"
+
+
 def unpivot_row(agg: DataFrame, keep, items: list[tuple], names: list[str]) -> DataFrame:
-    """Turn one wide aggregate row into one row per item.
+    """Turn one wide row into one row per item with Spark's ``stack``.
 
-    ``items`` holds tuples of (label, Column, ...) matching ``names``.
+    Each item is (labels, columns): constant labels (a string or a tuple of
+    strings) followed by the names of the columns holding its values.
     """
-    structs = [F.struct(*[(F.lit(v) if isinstance(v, (str, int, float)) else v).alias(n)
-                          for v, n in zip(item, names)]) for item in items]
-    return agg.select(*keep, F.inline(F.array(*structs)))
+    args = []
+    for labels, columns in items:
+        labels = (labels,) if isinstance(labels, str) else labels
+        args += [_label(v) for v in labels] + [q(c) for c in columns]
+    stack = f"stack({len(items)}, {', '.join(args)}) AS ({', '.join(names)})"
+    return agg.selectExpr(*[q(k) for k in keep], stack)
 
 
 def per_trait(spark: SparkSession, data_dir: str, fn) -> DataFrame:
@@ -67,11 +80,10 @@ def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_counts_of(df: DataFrame) -> DataFrame:
     """NULLs per column in one scan; NaN counts as a value."""
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(F.col(c).isNull()).alias(f"_m{i}")
-                                                  for i, c in enumerate(df.columns)]
-    agg = df.agg(*aggs)
-    items = [(c, F.col(f"_m{i}")) for i, c in enumerate(df.columns)]
-    return unpivot_row(agg, [F.col("_rows").alias("n_rows")], items, ["column_name", "n_missing"]).select(
+    agg = df.selectExpr("count(1) AS n_rows",
+                        *[f"count_if({q(c)} IS NULL) AS _m{i}" for i, c in enumerate(df.columns)])
+    items = [(c, (f"_m{i}",)) for i, c in enumerate(df.columns)]
+    return unpivot_row(agg, ["n_rows"], items, ["column_name", "n_missing"]).select(
         "column_name", "n_missing", "n_rows")
 
 
@@ -97,9 +109,9 @@ def mean_allele_frequency_of(df: DataFrame, trait: str) -> DataFrame:
     """Mean and non-missing count of each population's allele frequency."""
     pops = populations_of(df.columns)
     cols = {p: frequency_column(_kind(trait), p) for p in pops}
-    agg = df.agg(*[F.avg(c).alias(f"_a_{p}") for p, c in cols.items()],
-                 *[F.count(c).alias(f"_n_{p}") for p, c in cols.items()])
-    items = [(p, F.col(f"_a_{p}"), F.col(f"_n_{p}")) for p in pops]
+    agg = df.selectExpr(*[f"avg({q(c)}) AS _a_{p}" for p, c in cols.items()],
+                        *[f"count({q(c)}) AS _n_{p}" for p, c in cols.items()])
+    items = [(p, (f"_a_{p}", f"_n_{p}")) for p in pops]
     return unpivot_row(agg, [], items, ["population", "mean_af", "n"])
 
 
@@ -124,11 +136,11 @@ def value_range_of(df: DataFrame) -> DataFrame:
                if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType))]
     aggs = []
     for i, c in enumerate(numeric):
-        v = F.col(c).cast("double")
-        ok = F.when(is_scored(v), v)
-        aggs += [F.min(ok).alias(f"_lo{i}"), F.max(ok).alias(f"_hi{i}")]
-    agg = df.agg(*aggs)
-    items = [(c, F.col(f"_lo{i}"), F.col(f"_hi{i}")) for i, c in enumerate(numeric)]
+        v = f"CAST({q(c)} AS DOUBLE)"
+        aggs += [f"min({v}) FILTER (WHERE NOT isnan({v})) AS _lo{i}",
+                 f"max({v}) FILTER (WHERE NOT isnan({v})) AS _hi{i}"]
+    agg = df.selectExpr(*aggs)
+    items = [(c, (f"_lo{i}", f"_hi{i}")) for i, c in enumerate(numeric)]
     return unpivot_row(agg, [], items, ["column_name", "min_value", "max_value"])
 
 

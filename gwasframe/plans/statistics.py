@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gwasframe.functions import is_scored, neglog_to_p
-from gwasframe.functions.normal import normal_quantile
+from gwasframe.functions.normal import with_normal_quantile
 from gwasframe.operators.ranking import rank_within_groups, uniform_expected
 from gwasframe.operators.reshape import melt_populations, union_all
 from gwasframe.plans.association import population_scores, trait_extracts
@@ -31,15 +31,17 @@ SKETCH_ACCURACY = 10_000
 EXACT_LIMIT = 100_000
 
 
-def _lambda_from_median(median) -> F.Column:
-    """lambda = z^2 / 0.4549364 with z the standard normal quantile of 1 - m/2.
+def with_lambda(df: DataFrame, median: str = "median_p") -> DataFrame:
+    """Add ``lambda`` = z^2 / 0.4549364, z the standard normal quantile of 1 - m/2.
 
     A median of 0 (every middle p underflowed) gives an infinite lambda.
     """
-    z = normal_quantile(F.lit(1.0) - median / F.lit(2.0))
-    return (F.when(median.isNull() | F.isnan(median), F.lit(None).cast("double"))
-            .when(median <= F.lit(0.0), F.lit(float("inf")))
-            .otherwise(z * z / F.lit(CHI2_1DF_MEDIAN)))
+    m = F.col(median)
+    staged = with_normal_quantile(df.withColumn("_t", F.lit(1.0) - m / F.lit(2.0)), "_t", "_z")
+    lam = (F.when(m.isNull() | F.isnan(m), F.lit(None).cast("double"))
+           .when(m <= F.lit(0.0), F.lit(float("inf")))
+           .otherwise(F.col("_z") * F.col("_z") / F.lit(CHI2_1DF_MEDIAN)))
+    return staged.withColumn("lambda", lam).drop("_t", "_z")
 
 
 def all_population_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +69,8 @@ def genomic_inflation(values: DataFrame) -> DataFrame:
     """lambda per trait and population from the exact median p."""
     p = values.select("trait", "population", neglog_to_p("x").alias("p"))
     med = exact_median(p, ["trait", "population"], "p")
-    return med.select("trait", "population", F.col("n").cast("long").alias("n"),
-                      F.col("median").alias("median_p"), _lambda_from_median(F.col("median")).alias("lambda"))
+    return with_lambda(med.select("trait", "population", F.col("n").cast("long").alias("n"),
+                                  F.col("median").alias("median_p")))
 
 
 def genomic_inflation_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +113,8 @@ def genomic_inflation_approx(values: DataFrame, exact_limit: int = EXACT_LIMIT)
     """lambda from an approximate median p (the sketch's 0.5 quantile)."""
     p = values.select("trait", "population", neglog_to_p("x").alias("p"))
     med = approx_quantiles(p, ["trait", "population"], "p", [0.5], exact_limit)
-    return med.select("trait", "population", F.col("n").cast("long").alias("n"), F.col("value").alias("median_p"),
-                      _lambda_from_median(F.col("value")).alias("lambda"))
+    return with_lambda(med.select("trait", "population", F.col("n").cast("long").alias("n"),
+                                  F.col("value").alias("median_p")))
 
 
 def genomic_inflation_lambda_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gwasframe.functions import is_confident, is_scored, is_significant, variant_id
 from gwasframe.operators.reshape import union_all
-from gwasframe.plans.profile import per_trait, unpivot_row
+from gwasframe.plans.profile import per_trait, q, unpivot_row
 from gwasframe.schema import KEY_COLUMNS, TRAITS, frequency_column, populations_of
 from gwasframe.sources.results import write_columnar
 from gwasframe.sources.tables import read_trait
@@ -50,14 +50,13 @@ def trait_variant_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def significant_counts(df: DataFrame) -> DataFrame:
     """Per population and chromosome: tested rows and confident significant rows."""
     pops = populations_of(df.columns)
-    rows = df.where(F.col("chr").isNotNull())
     aggs = []
     for p in pops:
-        x = f"neglog10_pval_{p}"
-        aggs += [F.count_if(is_scored(x)).alias(f"_t_{p}"),
-                 F.count_if(is_significant(x) & is_confident(f"low_confidence_{p}")).alias(f"_s_{p}")]
-    wide = rows.groupBy("chr").agg(*aggs)
-    items = [(p, F.col(f"_t_{p}"), F.col(f"_s_{p}")) for p in pops]
+        x = q(f"neglog10_pval_{p}")
+        aggs += [F.expr(f"count_if({x} IS NOT NULL AND NOT isnan({x})) AS _t_{p}"),
+                 F.expr(f"count_if({x} > 7.301 AND NOT isnan({x}) AND {q('low_confidence_' + p)} = false) AS _s_{p}")]
+    wide = df.where(F.col("chr").isNotNull()).groupBy("chr").agg(*aggs)
+    items = [(p, (f"_t_{p}", f"_s_{p}")) for p in pops]
     long = unpivot_row(wide, ["chr"], items, ["population", "n_tested", "n_significant"])
     return long.where(F.col("n_tested") > 0).select("population", "chr", "n_tested", "n_significant")
 
@@ -119,8 +118,8 @@ def variant_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_beta(df: DataFrame) -> DataFrame:
     pops = populations_of(df.columns)
     wide = df.groupBy("chr").agg(F.count(F.lit(1)).alias("n_rows"),
-                                 *[F.count_if(F.col(f"beta_{p}").isNull()).alias(f"_m_{p}") for p in pops])
-    items = [(p, F.col(f"_m_{p}")) for p in pops]
+                                 *[F.expr(f"count_if({q('beta_' + p)} IS NULL) AS _m_{p}") for p in pops])
+    items = [(p, (f"_m_{p}",)) for p in pops]
     return unpivot_row(wide, ["chr", "n_rows"], items, ["population", "n_missing_beta"]).select(
         "population", "chr", "n_rows", "n_missing_beta")
 
@@ -132,11 +131,11 @@ def missing_counts_by_chr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_overlap(df: DataFrame) -> DataFrame:
     """Rows with effects for both CSA and EUR, only one, or neither (all four reported)."""
-    csa = F.col("beta_CSA").isNotNull() & F.col("se_CSA").isNotNull()
-    eur = F.col("beta_EUR").isNotNull() & F.col("se_EUR").isNotNull()
-    wide = df.agg(F.count_if(csa & eur).alias("both"), F.count_if(csa & ~eur).alias("csa_only"),
-                  F.count_if(~csa & eur).alias("eur_only"), F.count_if(~csa & ~eur).alias("neither"))
-    items = [(c, F.col(c)) for c in ("both", "csa_only", "eur_only", "neither")]
+    csa = "(beta_CSA IS NOT NULL AND se_CSA IS NOT NULL)"
+    eur = "(beta_EUR IS NOT NULL AND se_EUR IS NOT NULL)"
+    wide = df.selectExpr(f"count_if({csa} AND {eur}) AS both", f"count_if({csa} AND NOT {eur}) AS csa_only",
+                         f"count_if(NOT {csa} AND {eur}) AS eur_only", f"count_if(NOT {csa} AND NOT {eur}) AS neither")
+    items = [(c, (c,)) for c in ("both", "csa_only", "eur_only", "neither")]
     return unpivot_row(wide, [], items, ["coverage", "n"])
 
 
@@ -145,18 +144,46 @@ def population_coverage_overlap(spark: SparkSession, data_dir: str) -> DataFrame
     return per_trait(spark, data_dir, lambda df, t: coverage_overlap(df))
 
 
+def _null_safe_key_match(left: DataFrame, right: DataFrame):
+    return [left[k].eqNullSafe(right[k]) for k in KEY_COLUMNS]
+
+
+def repeated_keys(df: DataFrame) -> DataFrame:
+    """Variant keys (NULL chr included) on more than one row, with their row count.
+
+    Only the four key columns are shuffled, after map-side counting.
+    """
+    return df.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
+
+
 def duplicate_keys(df: DataFrame) -> DataFrame:
     """Variant keys on more than one row, and how many distinct full rows they have.
 
-    Distinct full rows come from a grouping on every column, where Spark
-    treats two NULLs or two NaN as equal; a second aggregate per key counts
-    them.  Both aggregates combine on the map side first, so a key repeated
-    on a third of all rows still sends one partial row per task.
+    Full rows are compared only for repeated keys: those rows are picked by
+    a semi join (adaptive execution broadcasts the key list when it is
+    small), grouped on every column (two NULLs or two NaN are equal there),
+    and counted per key.  Both aggregates combine on the map side, so a key
+    repeated on a third of all rows still sends one partial row per task.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    keys = repeated_keys(df)
+    rows = df.join(keys, _null_safe_key_match(df, keys), "left_semi")
+    per_row = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy(*KEY_COLUMNS).agg(F.sum("_copies").alias("n_rows"),
                                                 F.count(F.lit(1)).alias("n_distinct_rows"))
-    return per_key.where(F.col("n_rows") > 1).withColumn("conflicting", F.col("n_distinct_rows") > 1)
+    return per_key.withColumn("conflicting", F.col("n_distinct_rows") > 1)
+
+
+def drop_exact_repeats(df: DataFrame) -> DataFrame:
+    """One row per distinct full row.
+
+    Rows whose variant key occurs once are unique already and pass through
+    without a shuffle of their columns; only rows of repeated keys are
+    de-duplicated.
+    """
+    keys = repeated_keys(df).select(*KEY_COLUMNS)
+    single = df.join(keys, _null_safe_key_match(df, keys), "left_anti")
+    repeated = df.join(keys, _null_safe_key_match(df, keys), "left_semi").dropDuplicates()
+    return single.unionByName(repeated)
 
 
 def variant_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +197,7 @@ def deduplicate_quant_sumstats(spark: SparkSession, data_dir: str, output_dir: s
     Rows of one variant that disagree all stay.  With ``output_dir`` the
     result is written as Parquet and the written copy is returned.
     """
-    out = read_trait(spark, data_dir, "triglyceride").dropDuplicates()
+    out = drop_exact_repeats(read_trait(spark, data_dir, "triglyceride"))
     if output_dir:
         path = f"{output_dir}/quant_sumstats_dedup"
         write_columnar(out, path)
@@ -223,20 +250,19 @@ def frequency_spectrum(df: DataFrame, trait: str) -> DataFrame:
     pops = populations_of(df.columns)
     aggs, items = [], []
     for p in pops:
-        af = F.col(frequency_column(_kind(trait), p))
-        maf = F.least(af, F.lit(1.0) - af)
+        af = q(frequency_column(_kind(trait), p))
+        maf = f"least({af}, 1.0 - {af})"
         lower = None
         for name, upper in MAF_CLASSES:
-            cond = af.isNotNull()
+            cond = [f"{af} IS NOT NULL"]
             if lower is not None:
-                cond = cond & (maf >= F.lit(lower))
+                cond.append(f"{maf} >= {lower}")
             if upper is not None:
-                cond = cond & (maf < F.lit(upper))
-            alias = f"_{p}_{name}"
-            aggs.append(F.count_if(cond).alias(alias))
-            items.append((p, name, F.col(alias)))
+                cond.append(f"{maf} < {upper}")
+            aggs.append(f"count_if({' AND '.join(cond)}) AS _{p}_{name}")
+            items.append(((p, name), (f"_{p}_{name}",)))
             lower = upper
-    wide = df.agg(*aggs)
+    wide = df.selectExpr(*aggs)
     return unpivot_row(wide, [], items, ["population", "maf_class", "n"]).where(F.col("n") > 0)
 
 
@@ -249,11 +275,10 @@ def confidence_rates(df: DataFrame) -> DataFrame:
     pops = populations_of(df.columns)
     aggs = []
     for p in pops:
-        f = F.col(f"low_confidence_{p}")
-        aggs += [F.count_if(f).alias(f"_t_{p}"), F.count_if(~f).alias(f"_f_{p}"),
-                 F.count_if(f.isNull()).alias(f"_n_{p}")]
-    wide = df.agg(*aggs)
-    items = [(p, F.col(f"_t_{p}"), F.col(f"_f_{p}"), F.col(f"_n_{p}")) for p in pops]
+        f = q(f"low_confidence_{p}")
+        aggs += [f"count_if({f}) AS _t_{p}", f"count_if(NOT {f}) AS _f_{p}", f"count_if({f} IS NULL) AS _n_{p}"]
+    wide = df.selectExpr(*aggs)
+    items = [(p, (f"_t_{p}", f"_f_{p}", f"_n_{p}")) for p in pops]
     long = unpivot_row(wide, [], items, ["population", "n_true", "n_false", "n_null"])
     total = F.col("n_true") + F.col("n_false")
     return long.withColumn("share_true", F.when(total > 0, F.col("n_true") / total))

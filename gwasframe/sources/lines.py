@@ -152,6 +152,14 @@ def _by_layout(values: dict) -> Column:
     return out
 
 
+def _sql_typed(field: str, dtype: T.DataType) -> str:
+    if isinstance(dtype, T.StringType):
+        return field
+    if isinstance(dtype, T.BooleanType):
+        return f"({field} = 'true')"
+    return f"try_cast({field} AS {dtype.simpleString().upper()})"
+
+
 def parse_lines(data_lines: DataFrame, columns: list[str], kinds=tuple(LAYOUT_BY_PREFIX.values())) -> DataFrame:
     """Parse data lines whose ``layout`` column names their declared layout.
 
@@ -159,27 +167,33 @@ def parse_lines(data_lines: DataFrame, columns: list[str], kinds=tuple(LAYOUT_BY
     (NULL for a good line; else 'repeated_header', 'field_count' or
     'bad_value', the first that applies) and ``columns`` typed; each column
     is taken from its position in the line's own layout.  ``NA`` is NULL in
-    any column.  One pass handles every layout.
+    any column.  One pass handles every layout; the typed columns are
+    written as SQL expression text so a wide layout is built in one call.
     """
-    text = strip_cr(F.col("line"))
-    fields = F.split(text, "\t", -1)
     schemas = {k: layout_schema(k) for k in kinds}
     types = {f.name: f.dataType for k in kinds for f in schemas[k].fields}
-    valid = _by_layout({k: text.rlike(line_pattern(k)) for k in kinds})
-    typed = []
+    base = (data_lines.withColumn("_text", strip_cr(F.col("line")))
+                      .withColumn("_f", F.split(F.col("_text"), "\t", -1)))
+    pattern_ok = _by_layout({k: F.col("_text").rlike(line_pattern(k)) for k in kinds})
+    typed, int_checks = [], []
     for name in columns:
-        idx = _by_layout({k: F.lit(layout_columns(k).index(name) + 1) for k in kinds})
-        field = F.try_element_at(fields, idx)
-        missing = field == F.lit(MISSING)
+        idx = "CASE layout " + " ".join(
+            f"WHEN '{k}' THEN {layout_columns(k).index(name) + 1}" for k in kinds) + " END"
+        field = f"try_element_at(_f, {idx})"
+        typed.append(f"CASE WHEN {field} = '{MISSING}' THEN NULL ELSE {_sql_typed(field, types[name])} END "
+                     f"AS `{name}`")
         if isinstance(types[name], T.IntegerType):
-            valid = valid & (missing | field.try_cast("int").isNotNull())
-        typed.append(F.when(~missing, _typed(field, types[name])).alias(name))
+            int_checks.append(f"({field} = '{MISSING}' OR try_cast({field} AS INT) IS NOT NULL)")
+    valid = pattern_ok
+    if int_checks:
+        valid = valid & F.expr(" AND ".join(int_checks))
     n_fields = _by_layout({k: F.lit(len(schemas[k].fields)) for k in kinds})
     header = _by_layout({k: F.lit(layout_header(k)) for k in kinds})
-    reason = (F.when(text == header, F.lit("repeated_header"))
-              .when(F.size(fields) != n_fields, F.lit("field_count"))
+    reason = (F.when(F.col("_text") == header, F.lit("repeated_header"))
+              .when(F.size(F.col("_f")) != n_fields, F.lit("field_count"))
               .when(~valid, F.lit("bad_value")))
-    return data_lines.select("file_name", "landed_at", "line_no", "line", reason.alias("reason"), *typed)
+    with_reason = base.withColumn("reason", reason)
+    return with_reason.selectExpr("file_name", "landed_at", "line_no", "line", "reason", *typed)
 
 
 def parse_delivery_lines(data_lines: DataFrame, kind: str) -> DataFrame:

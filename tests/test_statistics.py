@@ -99,13 +99,11 @@ def test_thinned_qq_within_tolerance(spark, sf_dir, con, limit):
 
 
 def test_normal_quantile_matches_python(spark):
-    from pyspark.sql import functions as F
-
-    from gwasframe.functions.normal import normal_quantile
+    from gwasframe.functions.normal import with_normal_quantile
     ps = [1e-300, 1e-20, 1e-9, 0.001, 0.02425, 0.1, 0.3, 0.5, 0.574, 0.7, 0.975, 0.999, 1 - 1e-12]
     df = spark.createDataFrame([(p,) for p in ps], "p double")
-    got = {r.p: r.z for r in df.select("p", normal_quantile(F.col("p")).alias("z")).collect()}
+    got = {r.p: r.z for r in with_normal_quantile(df, "p", "z").collect()}
     for p in ps:
         assert math.isclose(got[p], NormalDist().inv_cdf(p), rel_tol=1e-12, abs_tol=1e-15)
     edge = spark.createDataFrame([(0.0,), (1.0,), (None,)], "p double")
-    assert all(r.z is None for r in edge.select(normal_quantile(F.col("p")).alias("z")).collect())
+    assert all(r.z is None for r in with_normal_quantile(edge, "p", "z").collect())
