@@ -225,3 +225,81 @@ SELECT p.phenocode, p.trait_type, CAST(coalesce(n_files, 0) AS BIGINT) AS n_file
        CAST(coalesce(n_deliveries, 0) AS BIGINT) AS n_deliveries, CAST(coalesce(n_data_lines, 0) AS BIGINT) AS n_data_lines
 FROM phenotypes p LEFT JOIN c USING (phenocode)
 """
+
+
+def _case_layout(values: dict) -> str:
+    return "CASE layout " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in values.items()) + " END"
+
+
+def _parsed_lines_sql() -> str:
+    from gwasframe.schema import layout_schema
+    from gwasframe.sources.lines import line_pattern
+    kinds = ("quantitative", "case_control")
+    header = {k: "'" + "\t".join(_names(k)) + "'" for k in kinds}
+    n_fields = {k: len(_names(k)) for k in kinds}
+    pattern = {k: "'" + line_pattern(k) + "'" for k in kinds}
+    types = {f.name: f.dataType.typeName() for k in kinds for f in layout_schema(k).fields}
+    cols = []
+    for name in INGEST_COLUMNS[3:]:
+        field = f"f[{_case_layout({k: _names(k).index(name) + 1 for k in kinds})}]"
+        typed = {"string": field, "integer": f"TRY_CAST({field} AS INTEGER)",
+                 "double": f"TRY_CAST({field} AS DOUBLE)", "boolean": f"({field} = 'true')"}[types[name]]
+        cols.append(f"CASE WHEN {field} = 'NA' THEN NULL ELSE {typed} END AS {name}")
+    pos = f"f[{_case_layout({k: _names(k).index('pos') + 1 for k in kinds})}]"
+    return f"""
+WITH d AS (SELECT file_name, landed_at,
+                  max(CASE WHEN line_no = 1 THEN regexp_replace(line, '\\r$', '') END) AS header
+           FROM sumstats_lines GROUP BY ALL),
+latest AS (SELECT file_name, max(landed_at) AS landed_at FROM d GROUP BY file_name),
+acc AS (SELECT d.file_name, d.landed_at, x.layout FROM d JOIN latest USING (file_name, landed_at),
+        LATERAL (SELECT {_layout_case('d.file_name', "'quantitative'", "'case_control'")} AS layout) x
+        WHERE d.header = {_layout_case('d.file_name', header['quantitative'], header['case_control'])}),
+l AS (SELECT s.file_name, s.landed_at, s.line_no, s.line, acc.layout,
+             regexp_replace(s.line, '\\r$', '') AS text,
+             string_split(regexp_replace(s.line, '\\r$', ''), chr(9)) AS f
+      FROM sumstats_lines s JOIN acc USING (file_name, landed_at) WHERE s.line_no > 1)
+SELECT file_name, landed_at, line_no, line,
+       CASE WHEN text = {_case_layout(header)} THEN 'repeated_header'
+            WHEN len(f) <> {_case_layout(n_fields)} THEN 'field_count'
+            WHEN NOT regexp_full_match(text, {_case_layout(pattern)})
+                 OR ({pos} <> 'NA' AND TRY_CAST({pos} AS INTEGER) IS NULL) THEN 'bad_value' END AS reason,
+       {', '.join(cols)}
+FROM l
+"""
+
+
+PARSED_LINES_SQL = _parsed_lines_sql()
+
+INGEST_SUMSTATS_FILES_SQL = f"""
+SELECT file_name, split_part(file_name, '.', 1) AS phenocode, line_no, {', '.join(INGEST_COLUMNS[3:])}
+FROM ({PARSED_LINES_SQL}) p WHERE reason IS NULL
+"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT file_name, line_no, line, reason FROM ({PARSED_LINES_SQL}) p WHERE reason IS NOT NULL
+"""
+
+INFER_COLUMN_TYPES_SQL = r"""
+WITH d AS (SELECT file_name, landed_at,
+                  max(CASE WHEN line_no = 1 THEN regexp_replace(line, '\r$', '') END) AS header
+           FROM sumstats_lines GROUP BY ALL),
+h AS (SELECT d.file_name, d.landed_at, d.header, string_split(d.header, chr(9)) AS names
+      FROM d JOIN (SELECT file_name, max(landed_at) AS landed_at FROM d GROUP BY file_name) m
+      USING (file_name, landed_at) WHERE d.header IS NOT NULL),
+v AS (SELECT h.file_name, u.pos, u.v
+      FROM sumstats_lines s JOIN h USING (file_name, landed_at),
+           LATERAL (SELECT string_split(regexp_replace(s.line, '\r$', ''), chr(9)) AS f) x,
+           LATERAL (SELECT unnest(range(1, len(x.f) + 1)) AS pos, unnest(x.f) AS v) u
+      WHERE s.line_no > 1 AND regexp_replace(s.line, '\r$', '') <> h.header AND len(x.f) = len(h.names)
+        AND u.v <> 'NA'),
+a AS (SELECT file_name, pos,
+             bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL) AS is_int,
+             bool_and(regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') OR v = 'NaN') AS is_dec,
+             bool_and(lower(v) IN ('true', 'false')) AS is_bool
+      FROM v GROUP BY ALL),
+n AS (SELECT file_name, unnest(range(1, len(names) + 1)) AS pos, unnest(names) AS column_name FROM h)
+SELECT n.file_name, CAST(n.pos AS INTEGER) AS position, n.column_name,
+       CASE WHEN is_int THEN 'int' WHEN is_dec THEN 'double' WHEN is_bool THEN 'boolean' ELSE 'string' END
+         AS inferred_type
+FROM n LEFT JOIN a USING (file_name, pos)
+"""

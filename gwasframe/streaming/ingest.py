@@ -242,3 +242,35 @@ SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, count(DISTINCT (file_nam
        count(DISTINCT file_name) AS n_files, count(*) AS n_lines
 FROM sumstats_lines GROUP BY 1
 """
+
+
+def _status_sql() -> str:
+    from gwasframe.plans.ingest import HEADER_VALIDATION_SQL, PARSED_LINES_SQL
+    return f"""
+WITH h AS ({HEADER_VALIDATION_SQL}),
+f AS (SELECT file_name, max(landed_at) AS landed_at, count(*) AS n_deliveries FROM h GROUP BY file_name),
+p AS (SELECT file_name, count(*) FILTER (WHERE reason IS NULL) AS n_loaded,
+             count(*) FILTER (WHERE reason IS NOT NULL) AS n_quarantined FROM ({PARSED_LINES_SQL}) x GROUP BY file_name)
+SELECT f.file_name, f.landed_at, h.header_ok, CAST(coalesce(p.n_loaded, 0) AS BIGINT) AS n_loaded,
+       CAST(coalesce(p.n_quarantined, 0) AS BIGINT) AS n_quarantined, f.n_deliveries
+FROM f JOIN h USING (file_name, landed_at) LEFT JOIN p USING (file_name)
+"""
+
+
+INCREMENTAL_FILE_INGEST_SQL = _status_sql()
+
+
+def _significant_sql() -> str:
+    from gwasframe.plans.ingest import INGEST_SUMSTATS_FILES_SQL
+    return f"""
+WITH s AS ({INCREMENTAL_FILE_INGEST_SQL}),
+r AS (SELECT file_name, count(*) AS n,
+             count(*) FILTER (WHERE neglog10_pval_EUR > 7.301 AND NOT isnan(neglog10_pval_EUR)
+                               AND low_confidence_EUR = false) AS k
+      FROM ({INGEST_SUMSTATS_FILES_SQL}) i GROUP BY file_name)
+SELECT s.file_name, CAST(coalesce(r.n, 0) AS BIGINT) AS n_loaded, CAST(coalesce(r.k, 0) AS BIGINT) AS n_significant
+FROM s LEFT JOIN r USING (file_name) WHERE s.header_ok
+"""
+
+
+SIGNIFICANT_LINES_PER_FILE_SQL = _significant_sql()

@@ -163,3 +163,12 @@ def test_hand_built_lines(spark):
     assert all(r.file_name.startswith("QT-0001") for r in typed)
     nan_row = [r for r in typed if r.line_no == 7][0]
     assert math.isnan(nan_row.beta_CSA) or math.isnan(nan_row.se_CSA) or nan_row.pos == 100
+
+
+@pytest.mark.parametrize("job,sql", [
+    (I.ingest_sumstats_files, I.INGEST_SUMSTATS_FILES_SQL),
+    (I.quarantine_bad_lines, I.QUARANTINE_BAD_LINES_SQL),
+    (I.infer_column_types, I.INFER_COLUMN_TYPES_SQL),
+], ids=["ingest", "quarantine", "infer"])
+def test_matches_reference_sql(spark, sf_dir, con, job, sql):
+    compare_with_sql(job(spark, sf_dir), con, sql)

@@ -99,3 +99,13 @@ def test_significant_lines_per_file(spark, sf_dir, out_dir):
     assert latest_ok <= set(accepted)
     for r in got:
         assert (r.n_loaded, r.n_significant) == counts.get(r.file_name, (0, 0))
+
+
+def test_stream_status_matches_reference_sql(spark, sf_dir, con, out_dir):
+    from tests.helpers import compare_with_sql
+    compare_with_sql(S.incremental_file_ingest(spark, sf_dir, out_dir), con, S.INCREMENTAL_FILE_INGEST_SQL)
+
+
+def test_significant_lines_match_reference_sql(spark, sf_dir, con, out_dir):
+    from tests.helpers import compare_with_sql
+    compare_with_sql(S.significant_lines_per_file(spark, sf_dir, out_dir), con, S.SIGNIFICANT_LINES_PER_FILE_SQL)
