@@ -45,7 +45,17 @@ def manhattan_points(points: DataFrame, group_cols=(), hits: DataFrame | None =
     out = out.withColumn("genome_pos", F.col("chr_offset") + F.col("pos").cast("long"))
     if hits is None:
         return out.withColumn("highlighted", F.lit(False))
+    return flag_highlights(out, hits, group_cols)
+
+
+def flag_highlights(df: DataFrame, hits: DataFrame, group_cols=()) -> DataFrame:
+    """Add ``highlighted``: whether the row's variant is among ``hits`` (all rows kept).
+
+    ``hits`` is a bounded top-hit table (k rows per chromosome and group), so
+    its distinct ids are broadcast.
+    """
+    group_cols = list(group_cols)
     flags = hits.select(*group_cols, "variant_id").distinct().withColumn("_hit", F.lit(True))
-    return (out.join(F.broadcast(flags), group_cols + ["variant_id"], "left")
-               .withColumn("highlighted", F.coalesce(F.col("_hit"), F.lit(False)))
-               .drop("_hit"))
+    return (df.join(F.broadcast(flags), group_cols + ["variant_id"], "left")
+              .withColumn("highlighted", F.coalesce(F.col("_hit"), F.lit(False)))
+              .drop("_hit"))

@@ -58,6 +58,17 @@ def file_sizes(lines: DataFrame) -> DataFrame:
     ).withColumn("n_rows", F.col("n_lines") - F.lit(1))
 
 
+def input_file_profile(scan: DataFrame) -> DataFrame:
+    """Bytes and data rows per input file of a file-based DataFrame.
+
+    Uses Spark's hidden ``_metadata`` column, so it works for any file
+    source (Parquet, or text read with a header, whose rows exclude it).
+    """
+    return scan.select(F.col("_metadata.file_name").alias("file_name"),
+                       F.col("_metadata.file_size").alias("n_bytes")).groupBy("file_name", "n_bytes").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+
+
 def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and data-row count of every delivered trait file."""
     return file_sizes(read_table(spark, data_dir, "sumstats_lines"))

@@ -59,7 +59,8 @@ def case_control_columns() -> list[str]:
     return cols
 
 
-def _field_type(name: str) -> T.DataType:
+def column_type(name: str) -> T.DataType:
+    """Type of a layout column, decided by its name."""
     if name in ("chr", "ref", "alt"):
         return T.StringType()
     if name == "pos":
@@ -71,7 +72,7 @@ def _field_type(name: str) -> T.DataType:
 
 def layout_schema(kind: str) -> T.StructType:
     """The typed schema of a trait layout: ``quantitative`` or ``case_control``."""
-    return T.StructType([T.StructField(c, _field_type(c), True)
+    return T.StructType([T.StructField(c, column_type(c), True)
                          for c in layout_columns(kind)])
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gwasframe.schema import TRAITS, layout_columns, layout_schema
+from gwasframe.schema import TRAITS, column_type, layout_columns, layout_schema
 
 
 class LayoutError(ValueError):
@@ -37,23 +38,48 @@ def check_header(found: list[str], kind: str, source: str) -> None:
             f"{len(found)} columns instead of {len(expected)})")
 
 
-def read_sumstats(spark: SparkSession, path: str, kind: str, sep: str = "\t") -> DataFrame:
+def _header(spark: SparkSession, path: str, sep: str) -> list[str]:
+    """The first line of the first file, split into names (a one-line read, not a scan)."""
+    first = spark.read.option("sep", sep).option("header", False).csv(path).limit(1).collect()
+    return [str(v) for v in first[0]] if first else []
+
+
+def read_undeclared(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Read a delimited trait file whose layout is not declared.
+
+    A header equal to a known layout is read with that layout.  Otherwise
+    each column's type comes from its name (``pos`` integer, flags boolean,
+    statistics double, keys text) and unknown names stay text; no scan is
+    spent inferring types.  ``df.schema`` then shows the types.
+    """
+    found = _header(spark, path, sep)
+    for kind in ("quantitative", "case_control"):
+        if found == layout_columns(kind):
+            return read_sumstats(spark, path, kind, sep)
+    known = {c for k in ("quantitative", "case_control") for c in layout_columns(k)}
+    schema = T.StructType([T.StructField(c, column_type(c) if c in known else T.StringType(), True)
+                           for c in found])
+    return (spark.read.schema(schema).option("sep", sep).option("header", True)
+            .option("nullValue", "NA").option("nanValue", "NaN").csv(path))
+
+
+def read_sumstats(spark: SparkSession, path: str, kind: str | None, sep: str = "\t") -> DataFrame:
     """Read one trait table with its declared layout.
 
-    ``kind`` is ``quantitative`` or ``case_control``.  Text input is read
+    ``kind`` is ``quantitative`` or ``case_control``; ``None`` reads a
+    delimited file without a declared layout (see ``read_undeclared``).
+    Text input is read
     with ``NA`` as NULL and the typed schema; Parquet input is checked
     column by column.  A gzip file must be named ``.gz``: Spark picks the
     codec from the extension, and a ``.bgz`` name would be read as noise.
     """
     if path.lower().endswith(".bgz"):
         raise LayoutError(f"{path}: rename block-gzip files to .gz so Spark decodes them")
+    if kind is None:
+        return read_undeclared(spark, path, sep)
     schema = layout_schema(kind)
     if _is_text(path):
-        # Header-only read: one line of the first file, not a scan.
-        header = (spark.read.option("sep", sep).option("header", False)
-                  .csv(path).limit(1).collect())
-        found = [str(v) for v in header[0]] if header else []
-        check_header(found, kind, path)
+        check_header(_header(spark, path, sep), kind, path)
         return (spark.read.schema(schema)
                 .option("sep", sep).option("header", True)
                 .option("nullValue", "NA").option("nanValue", "NaN")

@@ -83,3 +83,23 @@ def test_divergence_job_on_text_inputs(spark, sf_dir, con, out_dir):
     compare_with_sql(res["by_chr"], con, D.DIVERGENCE_BY_CHROMOSOME_SQL)
     expected = dict(con.execute(D.DIVERGENCE_STAGE_COUNTS_SQL).fetchall())
     assert res["stage_counts"] == expected
+
+
+def test_undeclared_layout_is_read_by_name(spark, data_root, out_dir):
+    src = spark.read.parquet(f"{data_root}/sf0.001/casecontrol_sumstats.parquet")
+    folder = _as_tsv(src, os.path.join(out_dir, "known"))
+    assert read_sumstats(spark, os.path.join(folder, "*.csv.gz"), None).schema == \
+        read_sumstats(spark, f"{data_root}/sf0.001/casecontrol_sumstats.parquet", "case_control").schema
+    odd = _as_tsv(src.select("chr", "pos", "beta_EUR", F.col("low_confidence_EUR").alias("note")),
+                  os.path.join(out_dir, "other"))
+    df = read_sumstats(spark, os.path.join(odd, "*.csv.gz"), None)
+    assert [f.dataType.typeName() for f in df.schema.fields] == ["string", "integer", "double", "string"]
+    assert df.count() == src.count()
+
+
+def test_input_file_profile(spark, data_root):
+    from gwasframe.plans.profile import input_file_profile
+    path = f"{data_root}/sf0.001/quant_sumstats.parquet"
+    rows = input_file_profile(spark.read.parquet(path)).collect()
+    assert len(rows) == 1 and rows[0].n_rows == spark.read.parquet(path).count()
+    assert rows[0].n_bytes == os.path.getsize(path)
