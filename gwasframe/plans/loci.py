@@ -80,6 +80,38 @@ def lead_variant_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_divergence(leads.drop("trait"), divergence_variant_scores(spark, data_dir))
 
 
+def lead_pairs(tg_leads: DataFrame, db_leads: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Pairs of triglyceride and diabetes leads on one chromosome within ``window``.
+
+    Leads of one trait are more than ``window`` apart, so a lead meets at
+    most three leads of the other trait.  The match is an equi-join on the
+    chromosome and a ``window``-wide bucket (each diabetes lead is offered to
+    its own and both neighbouring buckets), then an exact distance filter.
+    """
+    bucket = F.floor(F.col("pos") / F.lit(window)).cast("long")
+    left = tg_leads.select("chr", F.col("pos").alias("tg_pos"), F.col("variant_id").alias("tg_variant_id"),
+                           F.col("neglog10_pval_EUR").alias("tg_neglog10_pval_EUR"), bucket.alias("_b"))
+    right = db_leads.select("chr", F.col("pos").alias("db_pos"), F.col("variant_id").alias("db_variant_id"),
+                            F.col("neglog10_pval_EUR").alias("db_neglog10_pval_EUR"),
+                            F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("_b"))
+    pairs = left.join(right, ["chr", "_b"]).drop("_b")
+    dist = F.abs(F.col("tg_pos").cast("long") - F.col("db_pos").cast("long"))
+    return pairs.where(dist <= F.lit(window)).withColumn("distance", dist)
+
+
+def shared_lead_loci(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Independent lead variants of the two traits lying within 500 kb of each other.
+
+    Both traits are clumped as in ``distance_clumping``; each returned row
+    pairs a triglyceride lead with a diabetes lead on the same chromosome.
+    """
+    leads = clump(all_candidates(spark, data_dir), window)
+    pairs = lead_pairs(leads.where(F.col("trait") == "triglyceride"), leads.where(F.col("trait") == "diabetes"),
+                       window)
+    return pairs.select("chr", "tg_variant_id", "tg_pos", "tg_neglog10_pval_EUR", "db_variant_id", "db_pos",
+                        "db_neglog10_pval_EUR", "distance")
+
+
 # Reference SQL (DuckDB dialect) for the regions; clumping is checked against
 # a direct implementation of the greedy loop in the tests.
 

@@ -81,3 +81,22 @@ def test_lead_variant_divergence_matches_direct_join(spark, sf_dir, con):
     expected = [(vid, lead[1], lead[2], lead[4], lead[5], best[vid][1], best[vid][2])
                 for vid, lead in leads.items() if vid in best]
     assert_same_rows(L.lead_variant_divergence(spark, sf_dir).collect(), expected)
+
+
+def test_shared_lead_loci_match_direct_pairing(spark, sf_dir, con):
+    cands = con.execute(f"SELECT trait, chr, pos, variant_id, score FROM ({L.CANDIDATES_SQL}) c").fetchall()
+    leads = brute_clump(cands)
+    tg = [x for x in leads if x[0] == "triglyceride"]
+    db = [x for x in leads if x[0] == "diabetes"]
+    expected = [(a[1], a[3], a[2], a[4], b[3], b[2], b[4], abs(a[2] - b[2]))
+                for a in tg for b in db if a[1] == b[1] and abs(a[2] - b[2]) <= W]
+    assert_same_rows(L.shared_lead_loci(spark, sf_dir).collect(), expected)
+
+
+def test_lead_pairs_at_the_window_edge(spark):
+    cols = "chr string, pos int, variant_id string, neglog10_pval_EUR double"
+    tg = spark.createDataFrame([("1", 1_000_000, "a", 10.0), ("1", 2_600_000, "b", 9.0)], cols)
+    db = spark.createDataFrame([("1", 1_500_000, "c", 8.0), ("1", 1_500_001, "d", 8.0), ("2", 1_000_000, "e", 8.0)],
+                               cols)
+    got = sorted((r.tg_variant_id, r.db_variant_id, r.distance) for r in L.lead_pairs(tg, db, W).collect())
+    assert got == [("a", "c", 500_000)]
