@@ -6,11 +6,12 @@ the exact variant key, and scores each trait's CSA-versus-EUR difference as a
 z statistic.  The chromosome summary averages |z| and the published
 heterogeneity per chromosome.
 
-Scale notes: cleaning and the significance filter run in the scan stage; the
-only shuffle is the join (and the small per-chromosome aggregate).  The join
-has no broadcast hint because the significant side grows with the data;
-adaptive execution turns it into a broadcast join at run time when the
-measured side is small, and splits skewed partitions otherwise.
+Scale notes: cleaning and the significance filter run in the scan stage.
+The significant side of the join is written once to the checkpoint folder
+and counted; under a row limit it is broadcast, so the other trait's table
+streams through the join without a shuffle.  Above the limit the join is a
+shuffle join, where adaptive execution splits skewed partitions.  The only
+other shuffle is the small per-chromosome aggregate.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from gwasframe.functions import effect_z, is_divergent, is_significant, variant_id
 from gwasframe.operators.filters import clean_pair, filter_significant
+from gwasframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from gwasframe.operators.reshape import union_all
 from gwasframe.schema import KEY_COLUMNS, TRAIT_PREFIX, TRAITS, populations_of
 from gwasframe.sources.results import read_result, write_report, write_result
@@ -30,6 +32,11 @@ PAIR = ("CSA", "EUR")
 _CARRIED = ("beta_CSA", "se_CSA", "beta_EUR", "se_EUR", "neglog10_pval_heterogeneity_hq")
 
 
+def join_columns(df: DataFrame) -> DataFrame:
+    """The key and carried columns of one trait, all that the join needs."""
+    return df.select(*KEY_COLUMNS, *_CARRIED)
+
+
 def join_traits(lead: DataFrame, other: DataFrame, lead_trait: str, other_trait: str) -> DataFrame:
     """Inner equi-join of two cleaned traits on the exact variant key.
 
@@ -70,18 +77,25 @@ def divergence_by_chr(scored: DataFrame, traits=("triglyceride", "diabetes")) ->
 
 
 def ancestry_divergence(tables: dict[str, DataFrame], lead_trait: str = "triglyceride",
-                        threshold: float | None = None) -> tuple[DataFrame, DataFrame, dict]:
+                        threshold: float | None = None,
+                        broadcast_limit: int | None = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, DataFrame, dict]:
     """The divergence job on already-read tables.
 
     Returns the variant scores, the chromosome summary and the intermediate
     DataFrames (``clean`` per trait, ``significant``, ``joined``) so callers
-    can count or observe them.
+    can count or observe them.  The significant side is materialised and
+    broadcast when it has at most ``broadcast_limit`` rows, so the other
+    trait's table is joined without being shuffled; ``None`` leaves the
+    join strategy to Spark.
     """
     other_trait = next(t for t in tables if t != lead_trait)
     clean = {t: clean_pair(df, PAIR) for t, df in tables.items()}
     significant = (filter_significant(clean[lead_trait], "EUR") if threshold is None
                    else filter_significant(clean[lead_trait], "EUR", threshold))
-    joined = join_traits(significant, clean[other_trait], lead_trait, other_trait)
+    lead_side = significant
+    if broadcast_limit is not None:
+        lead_side = broadcast_if_small(join_columns(significant), broadcast_limit)
+    joined = join_traits(lead_side, clean[other_trait], lead_trait, other_trait)
     scored = score_divergence(joined, ("triglyceride", "diabetes"))
     return scored, divergence_by_chr(scored), {"clean": clean, "significant": significant, "joined": joined}
 
@@ -126,6 +140,7 @@ def run_divergence(spark: SparkSession, lead_path: str, other_path: str, output_
     other_clean = clean[other_trait].observe(observations[f"{other_trait}_clean"], F.count(F.lit(1)).alias("n"))
     lead_sig = filter_significant(lead_clean, "EUR").observe(
         observations[f"{lead_trait}_significant"], F.count(F.lit(1)).alias("n"))
+    lead_sig = broadcast_if_small(join_columns(lead_sig))
     joined = join_traits(lead_sig, other_clean, lead_trait, other_trait).observe(
         observations["joined"], F.count(F.lit(1)).alias("n"))
     scored = score_divergence(joined, tuple(TRAITS))

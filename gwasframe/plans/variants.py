@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasframe.functions import is_confident, is_scored, is_significant, variant_id
+from gwasframe.operators.joins import broadcast_if_small
 from gwasframe.operators.reshape import union_all
 from gwasframe.plans.profile import per_trait, q, unpivot_row
 from gwasframe.schema import KEY_COLUMNS, TRAITS, frequency_column, populations_of
@@ -160,12 +161,12 @@ def duplicate_keys(df: DataFrame) -> DataFrame:
     """Variant keys on more than one row, and how many distinct full rows they have.
 
     Full rows are compared only for repeated keys: those rows are picked by
-    a semi join (adaptive execution broadcasts the key list when it is
-    small), grouped on every column (two NULLs or two NaN are equal there),
+    a semi join (the key list is broadcast when its measured size is under
+    the limit, so the table is not shuffled for it), grouped on every column (two NULLs or two NaN are equal there),
     and counted per key.  Both aggregates combine on the map side, so a key
     repeated on a third of all rows still sends one partial row per task.
     """
-    keys = repeated_keys(df)
+    keys = broadcast_if_small(repeated_keys(df))
     rows = df.join(keys, _null_safe_key_match(df, keys), "left_semi")
     per_row = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy(*KEY_COLUMNS).agg(F.sum("_copies").alias("n_rows"),
@@ -180,7 +181,7 @@ def drop_exact_repeats(df: DataFrame) -> DataFrame:
     without a shuffle of their columns; only rows of repeated keys are
     de-duplicated.
     """
-    keys = repeated_keys(df).select(*KEY_COLUMNS)
+    keys = broadcast_if_small(repeated_keys(df).select(*KEY_COLUMNS))
     single = df.join(keys, _null_safe_key_match(df, keys), "left_anti")
     repeated = df.join(keys, _null_safe_key_match(df, keys), "left_semi").dropDuplicates()
     return single.unionByName(repeated)
