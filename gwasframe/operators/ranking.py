@@ -4,11 +4,11 @@
   into a partial ``WindowGroupLimit`` before the shuffle, so each map task
   sends at most k rows per group however skewed the groups are.
 * ``rank_within_groups`` numbers every row of a group in value order.  A
-  window ordered over a whole group would put the group in one task, so the
-  rows are instead globally sorted (range partitioning splits even a run of
-  equal values, thanks to a unique tie-breaker), materialised in the
-  checkpoint folder, counted per partition, and offset by the counts of the
-  partitions before them.
+  window ordered over a whole group would put the group in one task, so
+  equal values are first counted (map-side), the distinct values are
+  globally sorted, materialised in the checkpoint folder and offset by the
+  counts of the partitions before them; each run of equal values is then
+  expanded into its ranks in bounded slices spread over tasks.
 """
 
 from __future__ import annotations
@@ -31,42 +31,69 @@ def _order(value_col: str, descending: bool) -> Column:
     return F.col(value_col).desc() if descending else F.col(value_col).asc()
 
 
+# Ranks generated per task slice when a run of equal values is expanded.
+RUN_CHUNK = 1_000_000
+
+
+def rank_runs(df: DataFrame, group_cols, value_col: str, descending: bool = True) -> DataFrame:
+    """Rank runs of equal values: one row per group and distinct value.
+
+    Output: the group columns, the value, ``_c`` (rows with that value),
+    ``first_rank`` (1-based rank of its first row in value order) and
+    ``n`` (group size).  Equal values are counted on the map side first, so
+    only distinct values are sorted; the sort is global (range partitioned,
+    never one group per task), materialised in the checkpoint folder, and
+    each partition is offset by the counts of the partitions before it.
+    ``value_col`` must not be NULL or NaN.
+    """
+    group_cols = list(group_cols)
+    ensure_checkpoint_dir(df.sparkSession)
+    hist = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = hist.orderBy(*[F.col(g).asc() for g in group_cols], _order(value_col, descending))
+    tagged = (ordered.withColumn("_part", F.spark_partition_id())
+                     .withColumn("_local", F.monotonically_increasing_id())
+                     .checkpoint(eager=True))
+    # Rows before each value inside its own sorted slice (a slice is one
+    # range partition, never a whole group).
+    within = Window.partitionBy(*group_cols, "_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+    tagged = tagged.withColumn("_before", F.coalesce(F.sum("_c").over(within), F.lit(0)))
+    stats = tagged.groupBy(*group_cols, "_part").agg(F.sum("_c").alias("_cnt"))
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    stats = (stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+                  .withColumn("n", F.sum("_cnt").over(Window.partitionBy(*group_cols)).cast("long"))
+                  .drop("_cnt"))
+    # One row per group and partition: bounded by groups x partitions.
+    runs = tagged.join(F.broadcast(stats), group_cols + ["_part"])
+    return runs.select(*group_cols, value_col, "_c",
+                       (F.col("_offset") + F.col("_before") + F.lit(1)).cast("long").alias("first_rank"), "n")
+
+
 def rank_within_groups(df: DataFrame, group_cols, value_col: str,
                        descending: bool = True, rank_col: str = "rank",
-                       count_col: str = "n") -> DataFrame:
+                       count_col: str = "n", chunk: int = RUN_CHUNK) -> DataFrame:
     """Exact 1-based rank of each row in its group, plus the group size.
 
     Rows with equal values get consecutive ranks in an arbitrary order, so
     the pair (rank, value) is exact.  ``value_col`` must not be NULL or NaN.
+    Each run of equal values is expanded in slices of at most ``chunk``
+    ranks, and the slices are spread over tasks before expansion.
     Output: the group columns, the value, ``rank`` (long) and ``n`` (long).
     """
     group_cols = list(group_cols)
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    base = df.select(*group_cols, value_col).withColumn("_tie", F.monotonically_increasing_id())
-    ordered = base.orderBy(*[F.col(g).asc() for g in group_cols],
-                           _order(value_col, descending), F.col("_tie").asc())
-    tagged = (ordered
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id())
-              .drop("_tie"))
-    # Materialise once: both the counts and the ranks must see the same partitions.
-    tagged = tagged.checkpoint(eager=True)
-    stats = tagged.groupBy(*group_cols, "_part").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group_cols)
-    stats = (stats
-             .withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-             .withColumn(count_col, F.sum("_cnt").over(whole).cast("long"))
-             .drop("_cnt"))
-    # One row per group and partition: bounded by groups x partitions.
-    ranked = tagged.join(F.broadcast(stats), group_cols + ["_part"])
-    return ranked.select(
-        *group_cols, value_col,
-        (F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(1)).cast("long").alias(rank_col),
-        F.col(count_col))
+    runs = rank_runs(df, group_cols, value_col, descending)
+    slices = runs.withColumn("_slice", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col("_c") - 1) / F.lit(chunk)).cast("long"))))
+    slices = slices.repartition(*group_cols, value_col, "_slice")
+    start = F.col("first_rank") + F.col("_slice") * F.lit(chunk)
+    length = F.least(F.lit(chunk).cast("long"), F.col("_c") - F.col("_slice") * F.lit(chunk))
+    ranks = slices.select(*group_cols, value_col, F.col("n").alias(count_col),
+                          F.explode(F.sequence(start, start + length - F.lit(1))).alias(rank_col))
+    return ranks.select(*group_cols, value_col, F.col(rank_col).cast("long").alias(rank_col), count_col)
+
+
+def value_at_rank(runs: DataFrame, rank: Column) -> DataFrame:
+    """Rows of ``rank_runs`` whose run of ranks contains ``rank`` (an expression of ``n``)."""
+    return runs.where((F.col("first_rank") <= rank) & (F.col("first_rank") + F.col("_c") - F.lit(1) >= rank))
 
 
 def uniform_expected(rank: Column, n: Column) -> Column:

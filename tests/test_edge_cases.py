@@ -134,3 +134,11 @@ def test_genome_order(spark):
 def test_select_by_position(spark):
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
     assert select_columns(df, [3, "a"]).columns == ["c", "a"]
+
+
+def test_long_runs_are_expanded_in_slices(spark):
+    vals = [("g", 1.0)] * 7 + [("g", 2.0)] * 3 + [("h", 4.0)] * 5
+    df = spark.createDataFrame(vals, "g string, v double")
+    got = sorted((r.g, r.rank, r.v, r.n) for r in rank_within_groups(df, ["g"], "v", True, chunk=2).collect())
+    assert got == [("g", i, 2.0, 10) for i in (1, 2, 3)] + [("g", i, 1.0, 10) for i in range(4, 11)] + \
+        [("h", i, 4.0, 5) for i in range(1, 6)]
