@@ -17,7 +17,7 @@ from gwasframe.functions import is_confident, is_scored, is_significant, variant
 from gwasframe.operators.joins import broadcast_if_small
 from gwasframe.operators.reshape import union_all
 from gwasframe.plans.profile import per_trait, q, unpivot_row
-from gwasframe.schema import KEY_COLUMNS, TRAITS, frequency_column, populations_of
+from gwasframe.schema import KEY_COLUMNS, TRAITS, frequency_column, layout_schema, populations_of
 from gwasframe.sources.results import write_columnar
 from gwasframe.sources.tables import read_trait
 
@@ -304,7 +304,10 @@ def trait_sumstats_snapshot(spark: SparkSession, data_dir: str, output_dir: str
             # Cluster rows by chromosome so each task writes few files.
             write_columnar(df.repartition("chr"), f"{output_dir}/snapshot/{TRAITS[trait][0]}",
                            partition_by=["chr"])
-        parts = [spark.read.parquet(f"{output_dir}/snapshot/{TRAITS[t][0]}") for t in TRAITS]
+        # Read back with the declared schema: partition values are text, so
+        # chromosome labels never turn into numbers.
+        parts = [spark.read.schema(layout_schema(TRAITS[t][1]).add("trait", "string"))
+                 .parquet(f"{output_dir}/snapshot/{TRAITS[t][0]}") for t in TRAITS]
         return union_all(p.groupBy("trait", "chr").agg(F.count(F.lit(1)).alias("n_rows")) for p in parts)
     return per_trait(spark, data_dir, lambda df, t: df.groupBy("chr").agg(F.count(F.lit(1)).alias("n_rows")))
 

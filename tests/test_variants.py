@@ -50,3 +50,15 @@ def test_deduplicate_is_idempotent_and_keeps_conflicts(spark, sf_dir, out_dir):
     keys_raw = raw.select("chr", "pos", "ref", "alt").distinct().count()
     keys_out = once.select("chr", "pos", "ref", "alt").distinct().count()
     assert keys_raw == keys_out
+
+
+def test_snapshot_keeps_text_chromosomes(spark, data_root, out_dir):
+    import os
+    # A made-up folder whose tables hold numeric chromosome labels only.
+    src = f"{data_root}/sf0.001"
+    folder = os.path.join(out_dir, "numeric")
+    for t in ("quant_sumstats", "casecontrol_sumstats"):
+        spark.read.parquet(f"{src}/{t}.parquet").where("chr IN ('1', '2')").write.parquet(f"{folder}/{t}.parquet")
+    census = V.trait_sumstats_snapshot(spark, folder, os.path.join(out_dir, "snap"))
+    assert dict(census.dtypes)["chr"] == "string"
+    assert {r.chr for r in census.collect()} == {"1", "2"}
