@@ -108,22 +108,27 @@ def divergence_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def divergence_long_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar-chart series: mean |z| per chromosome and trait of the divergence job."""
     return divergence_long(divergence_by_chromosome(spark, data_dir))
 
 
 def divergence_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatmap grid: one row per trait, one column per chromosome, of mean |z|."""
     return divergence_matrix(divergence_long(divergence_by_chromosome(spark, data_dir)))
 
 
 def divergence_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trait: scored variants, most divergent chromosome, unweighted mean of chromosome means."""
     return divergence_summary(divergence_long(divergence_by_chromosome(spark, data_dir)))
 
 
 def sort_genome_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chromosome summary numbered in genome order (1..22, X)."""
     return sort_genome_order(divergence_by_chromosome(spark, data_dir))
 
 
 def heterogeneity_crosscheck_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diabetes: published mean heterogeneity beside mean |z| per chromosome, with Pearson r."""
     return heterogeneity_crosscheck(divergence_by_chromosome(spark, data_dir))
 
 
