@@ -84,10 +84,6 @@ def layout_columns(kind: str) -> list[str]:
     raise ValueError(f"unknown layout {kind!r}; use 'quantitative' or 'case_control'")
 
 
-def layout_populations(kind: str) -> tuple[str, ...]:
-    return QUANT_POPULATIONS if kind == "quantitative" else CASE_CONTROL_POPULATIONS
-
-
 def populations_of(columns) -> tuple[str, ...]:
     """Populations present in a table, read from its ``beta_{pop}`` columns."""
     skip = {"meta", "meta_hq"}

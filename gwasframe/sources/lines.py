@@ -65,17 +65,6 @@ def _layout_array(layout: Column, kind_to_names) -> Column:
     return out
 
 
-def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """Only the lines of each file's latest delivery.
-
-    The latest landing time per file comes from a partial aggregate (one row
-    per file) joined back; a file with a third of all lines is never sorted
-    or windowed in one task.
-    """
-    latest = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    return lines.join(latest, ["file_name", "landed_at"], "left_semi")
-
-
 def deliveries(lines: DataFrame) -> DataFrame:
     """One row per delivery with its header line (less one trailing CR) and line count.
 
@@ -136,14 +125,6 @@ def line_pattern(kind: str) -> str:
     return "^" + "\t".join(f"(?:{_field_pattern(f.dataType)})" for f in layout_schema(kind).fields) + "$"
 
 
-def _typed(field: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return field
-    if isinstance(dtype, T.BooleanType):
-        return field == F.lit("true")
-    return field.try_cast(dtype)
-
-
 def _by_layout(values: dict) -> Column:
     out = None
     for kind, value in values.items():

@@ -106,8 +106,3 @@ def read_trait(spark: SparkSession, data_dir: str, trait: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def with_trait(df: DataFrame, trait: str) -> DataFrame:
-    """Prefix a table with a constant ``trait`` column."""
-    return df.select(F.lit(trait).alias("trait"), *df.columns)
