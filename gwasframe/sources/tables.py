@@ -10,7 +10,6 @@ touches, so they cannot stand in for this check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gwasframe.schema import TRAITS, column_type, layout_columns, layout_schema
