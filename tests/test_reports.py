@@ -47,3 +47,19 @@ def test_crosscheck_constant_column_gives_null_r(spark):
         "chr string, mean_db_heterogeneity_hq double, mean_abs_z_diabetes double")
     rows = R.heterogeneity_crosscheck(by_chr).collect()
     assert len(rows) == 3 and all(r.pearson_r is None for r in rows)
+
+
+def test_divergence_report_writes_every_table(spark, sf_dir, out_dir):
+    import os
+    summary = R.divergence_report(spark, sf_dir, out_dir)
+    assert summary.count() == 2
+    for name in ("genome_order", "bar", "heatmap", "crosscheck", "summary"):
+        files = [f for f in os.listdir(f"{out_dir}/divergence_{name}") if f.endswith(".csv")]
+        assert len(files) == 1
+
+
+def test_command_line_runner(spark, sf_dir, out_dir):
+    from gwasframe.__main__ import main
+    main(["plans.variants:population_coverage_overlap", sf_dir, out_dir])
+    back = spark.read.parquet(f"{out_dir}/result")
+    assert back.count() == 8
