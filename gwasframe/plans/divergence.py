@@ -24,20 +24,35 @@ from gwasframe.functions import effect_z, is_divergent, is_significant, variant_
 from gwasframe.operators.filters import clean_pair, filter_significant
 from gwasframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from gwasframe.operators.reshape import union_all
-from gwasframe.schema import KEY_COLUMNS, TRAIT_PREFIX, TRAITS, populations_of
+from gwasframe.schema import (
+    DIVERGENCE_CRITICAL_Z,
+    KEY_COLUMNS,
+    SIGNIFICANCE_THRESHOLD,
+    TRAIT_PREFIX,
+    TRAITS,
+    populations_of,
+)
 from gwasframe.sources.results import read_result, write_report, write_result
 from gwasframe.sources.tables import read_sumstats, read_trait
 
 PAIR = ("CSA", "EUR")
-_CARRIED = ("beta_CSA", "se_CSA", "beta_EUR", "se_EUR", "neglog10_pval_heterogeneity_hq")
 
 
-def join_columns(df: DataFrame) -> DataFrame:
+def carried_columns(pops=PAIR) -> list[str]:
+    """Columns each trait brings to the join: both populations' beta and se, and the hq heterogeneity."""
+    a, b = pops
+    return [f"beta_{a}", f"se_{a}", f"beta_{b}", f"se_{b}", "neglog10_pval_heterogeneity_hq"]
+
+
+_CARRIED = tuple(carried_columns())
+
+
+def join_columns(df: DataFrame, pops=PAIR) -> DataFrame:
     """The key and carried columns of one trait, all that the join needs."""
-    return df.select(*KEY_COLUMNS, *_CARRIED)
+    return df.select(*KEY_COLUMNS, *carried_columns(pops))
 
 
-def join_traits(lead: DataFrame, other: DataFrame, lead_trait: str, other_trait: str) -> DataFrame:
+def join_traits(lead: DataFrame, other: DataFrame, lead_trait: str, other_trait: str, pops=PAIR) -> DataFrame:
     """Inner equi-join of two cleaned traits on the exact variant key.
 
     No allele swap or strand flip; a NULL key part matches nothing; repeated
@@ -45,22 +60,25 @@ def join_traits(lead: DataFrame, other: DataFrame, lead_trait: str, other_trait:
     columns get its short prefix (``tg_``, ``db_``).
     """
     lp, op = TRAIT_PREFIX[lead_trait], TRAIT_PREFIX[other_trait]
-    left = lead.select(*KEY_COLUMNS, *[F.col(c).alias(f"{lp}_{c}") for c in _CARRIED])
+    carried = carried_columns(pops)
+    left = lead.select(*KEY_COLUMNS, *[F.col(c).alias(f"{lp}_{c}") for c in carried])
     right = other.select(*[F.col(k).alias(f"_o_{k}") for k in KEY_COLUMNS],
-                         *[F.col(c).alias(f"{op}_{c}") for c in _CARRIED])
+                         *[F.col(c).alias(f"{op}_{c}") for c in carried])
     cond = [F.col(k) == F.col(f"_o_{k}") for k in KEY_COLUMNS]
     return left.join(right, cond, "inner").drop(*[f"_o_{k}" for k in KEY_COLUMNS])
 
 
-def score_divergence(joined: DataFrame, traits=("triglyceride", "diabetes")) -> DataFrame:
-    """Add a CSA-versus-EUR z and its significance flag for each trait."""
+def score_divergence(joined: DataFrame, traits=("triglyceride", "diabetes"), pops=PAIR,
+                     critical: float = DIVERGENCE_CRITICAL_Z) -> DataFrame:
+    """Add, for each trait, the z of the first population's effect minus the second's, and its flag."""
+    a, b = pops
     out = joined.select("chr", variant_id().alias("variant_id"),
-                        *[f"{TRAIT_PREFIX[t]}_{c}" for t in traits for c in _CARRIED])
+                        *[f"{TRAIT_PREFIX[t]}_{c}" for t in traits for c in carried_columns(pops)])
     for t in traits:
         p = TRAIT_PREFIX[t]
-        out = out.withColumn(f"z_{t}", effect_z(f"{p}_beta_CSA", f"{p}_se_CSA", f"{p}_beta_EUR", f"{p}_se_EUR"))
+        out = out.withColumn(f"z_{t}", effect_z(f"{p}_beta_{a}", f"{p}_se_{a}", f"{p}_beta_{b}", f"{p}_se_{b}"))
     for t in traits:
-        out = out.withColumn(f"significant_{t}", is_divergent(F.col(f"z_{t}")))
+        out = out.withColumn(f"significant_{t}", is_divergent(F.col(f"z_{t}"), critical))
     return out
 
 
@@ -77,26 +95,29 @@ def divergence_by_chr(scored: DataFrame, traits=("triglyceride", "diabetes")) ->
 
 
 def ancestry_divergence(tables: dict[str, DataFrame], lead_trait: str = "triglyceride",
-                        threshold: float | None = None,
-                        broadcast_limit: int | None = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, DataFrame, dict]:
+                        threshold: float = SIGNIFICANCE_THRESHOLD,
+                        broadcast_limit: int | None = BROADCAST_ROW_LIMIT, pops=PAIR,
+                        significance_pop: str = "EUR",
+                        critical: float = DIVERGENCE_CRITICAL_Z) -> tuple[DataFrame, DataFrame, dict]:
     """The divergence job on already-read tables.
 
     Returns the variant scores, the chromosome summary and the intermediate
     DataFrames (``clean`` per trait, ``significant``, ``joined``) so callers
-    can count or observe them.  The significant side is materialised and
-    broadcast when it has at most ``broadcast_limit`` rows, so the other
-    trait's table is joined without being shuffled; ``None`` leaves the
-    join strategy to Spark.
+    can count or observe them.  ``pops`` is the compared pair (z is the
+    first minus the second), ``significance_pop`` and ``threshold`` select
+    the lead trait's variants, ``critical`` flags divergent z.  The
+    significant side is materialised and broadcast when it has at most
+    ``broadcast_limit`` rows, so the other trait's table is joined without
+    being shuffled; ``None`` leaves the join strategy to Spark.
     """
     other_trait = next(t for t in tables if t != lead_trait)
-    clean = {t: clean_pair(df, PAIR) for t, df in tables.items()}
-    significant = (filter_significant(clean[lead_trait], "EUR") if threshold is None
-                   else filter_significant(clean[lead_trait], "EUR", threshold))
+    clean = {t: clean_pair(df, pops) for t, df in tables.items()}
+    significant = filter_significant(clean[lead_trait], significance_pop, threshold)
     lead_side = significant
     if broadcast_limit is not None:
-        lead_side = broadcast_if_small(join_columns(significant), broadcast_limit)
-    joined = join_traits(lead_side, clean[other_trait], lead_trait, other_trait)
-    scored = score_divergence(joined, ("triglyceride", "diabetes"))
+        lead_side = broadcast_if_small(join_columns(significant, pops), broadcast_limit)
+    joined = join_traits(lead_side, clean[other_trait], lead_trait, other_trait, pops)
+    scored = score_divergence(joined, ("triglyceride", "diabetes"), pops, critical)
     return scored, divergence_by_chr(scored), {"clean": clean, "significant": significant, "joined": joined}
 
 
