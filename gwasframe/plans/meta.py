@@ -25,13 +25,14 @@ DEFAULT_TOLERANCE_SE = 0.05
 def inverse_variance_check(df: DataFrame, pass_qc: DataFrame, tolerance_se: float = DEFAULT_TOLERANCE_SE) -> DataFrame:
     """Recomputed inverse-variance meta effect beside the published one.
 
-    ``pass_qc`` is a one-row DataFrame with the array ``pops_pass_qc``.  A
+    ``pass_qc`` is the trait's one manifest row, with the array ``pops_pass_qc``.  A
     population contributes when it passes QC and has a beta and a positive
     se.  ``disagrees`` is NULL when either side cannot be computed.
     """
     pops = populations_of(df.columns)
-    # The manifest row is one row: attach it to every variant with a broadcast.
-    qc = pass_qc.select("pops_pass_qc").limit(1).withColumn("_k", F.lit(0))
+    # The trait's manifest row (trait codes are unique): attach it to every
+    # variant with a broadcast.
+    qc = pass_qc.select("pops_pass_qc").withColumn("_k", F.lit(0))
     rows = df.withColumn("_k", F.lit(0)).join(F.broadcast(qc), "_k").drop("_k")
     sw, swb, n = F.lit(0.0), F.lit(0.0), F.lit(0)
     for p in pops:

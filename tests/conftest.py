@@ -52,3 +52,14 @@ def con(sf_dir):
 @pytest.fixture()
 def out_dir(scratch):
     return tempfile.mkdtemp(prefix="out-", dir=scratch)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_dir(request, data_root) -> str:
+    """Each folder the brute-force checks run on: a regular one and the odd one."""
+    return os.path.join(data_root, request.param)
+
+
+@pytest.fixture(scope="session")
+def any_con(any_dir):
+    return duck(any_dir)

@@ -73,18 +73,18 @@ def reference_parse(rows):
 
 
 @pytest.fixture(scope="module")
-def line_rows(con):
-    return con.execute("SELECT file_name, landed_at, line_no, line FROM sumstats_lines").fetchall()
+def line_rows(any_con):
+    return any_con.execute("SELECT file_name, landed_at, line_no, line FROM sumstats_lines").fetchall()
 
 
-def test_ingest_matches_line_by_line_reading(spark, sf_dir, line_rows):
+def test_ingest_matches_line_by_line_reading(spark, any_dir, line_rows):
     good, _ = reference_parse(line_rows)
-    assert_same_rows(I.ingest_sumstats_files(spark, sf_dir).collect(), good)
+    assert_same_rows(I.ingest_sumstats_files(spark, any_dir).collect(), good)
 
 
-def test_quarantine_matches_line_by_line_reading(spark, sf_dir, line_rows):
+def test_quarantine_matches_line_by_line_reading(spark, any_dir, line_rows):
     _, bad = reference_parse(line_rows)
-    assert_same_rows(I.quarantine_bad_lines(spark, sf_dir).collect(), bad)
+    assert_same_rows(I.quarantine_bad_lines(spark, any_dir).collect(), bad)
 
 
 def test_header_validation_matches_sql(spark, sf_dir, con):
@@ -135,8 +135,8 @@ def _reference_types(rows):
     return out
 
 
-def test_infer_types_matches_reference(spark, sf_dir, line_rows):
-    assert_same_rows(I.infer_column_types(spark, sf_dir).collect(), _reference_types(line_rows))
+def test_infer_types_matches_reference(spark, any_dir, line_rows):
+    assert_same_rows(I.infer_column_types(spark, any_dir).collect(), _reference_types(line_rows))
 
 
 def test_hand_built_lines(spark):

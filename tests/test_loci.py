@@ -21,13 +21,13 @@ def brute_clump(cands, window=W):
     return out
 
 
-def test_regions_match_reference_sql(spark, sf_dir, con):
-    compare_with_sql(L.significant_loci_regions(spark, sf_dir), con, L.SIGNIFICANT_LOCI_REGIONS_SQL)
+def test_regions_match_reference_sql(spark, any_dir, any_con):
+    compare_with_sql(L.significant_loci_regions(spark, any_dir), any_con, L.SIGNIFICANT_LOCI_REGIONS_SQL)
 
 
-def test_clumping_matches_greedy_loop(spark, sf_dir, con):
-    cands = con.execute(f"SELECT trait, chr, pos, variant_id, score FROM ({L.CANDIDATES_SQL}) c").fetchall()
-    assert_same_rows(L.distance_clumping(spark, sf_dir).collect(), brute_clump(cands))
+def test_clumping_matches_greedy_loop(spark, any_dir, any_con):
+    cands = any_con.execute(f"SELECT trait, chr, pos, variant_id, score FROM ({L.CANDIDATES_SQL}) c").fetchall()
+    assert_same_rows(L.distance_clumping(spark, any_dir).collect(), brute_clump(cands))
 
 
 def _cands(spark, rows):
@@ -67,7 +67,8 @@ def test_greedy_clump_empty_input(spark):
     assert greedy_clump(_cands(spark, []), ("trait", "chr"), W).count() == 0
 
 
-def test_lead_variant_divergence_matches_direct_join(spark, sf_dir, con):
+def test_lead_variant_divergence_matches_direct_join(spark, any_dir, any_con):
+    sf_dir, con = any_dir, any_con
     cands = con.execute(f"SELECT trait, chr, pos, variant_id, score FROM ({L.CANDIDATES_SQL}) c "
                         "WHERE trait = 'triglyceride'").fetchall()
     leads = {r[3]: r for r in brute_clump(cands)}
@@ -83,7 +84,8 @@ def test_lead_variant_divergence_matches_direct_join(spark, sf_dir, con):
     assert_same_rows(L.lead_variant_divergence(spark, sf_dir).collect(), expected)
 
 
-def test_shared_lead_loci_match_direct_pairing(spark, sf_dir, con):
+def test_shared_lead_loci_match_direct_pairing(spark, any_dir, any_con):
+    sf_dir, con = any_dir, any_con
     cands = con.execute(f"SELECT trait, chr, pos, variant_id, score FROM ({L.CANDIDATES_SQL}) c").fetchall()
     leads = brute_clump(cands)
     tg = [x for x in leads if x[0] == "triglyceride"]

@@ -23,7 +23,8 @@ def _rank_span(sorted_vals, v):
     return lo, max(lo, hi)
 
 
-def test_lambda_matches_sql_median(spark, sf_dir, con):
+def test_lambda_matches_sql_median(spark, any_dir, any_con):
+    sf_dir, con = any_dir, any_con
     expected = {(t, p): (n, m) for t, p, n, m in con.execute(S.MEDIAN_PVALUE_SQL).fetchall()}
     rows = S.genomic_inflation_lambda(spark, sf_dir).collect()
     assert len(rows) == len(expected)
@@ -36,7 +37,8 @@ def test_lambda_matches_sql_median(spark, sf_dir, con):
 
 
 @pytest.mark.parametrize("limit", [S.EXACT_LIMIT, 0])
-def test_lambda_approx_within_tolerance(spark, sf_dir, con, limit):
+def test_lambda_approx_within_tolerance(spark, any_dir, any_con, limit):
+    sf_dir, con = any_dir, any_con
     values = _values(con, None)
     df = S.genomic_inflation_approx(S.all_population_scores(spark, sf_dir), exact_limit=limit)
     rows = df.collect()
@@ -55,7 +57,8 @@ def test_lambda_approx_within_tolerance(spark, sf_dir, con, limit):
 
 
 @pytest.mark.parametrize("limit", [S.EXACT_LIMIT, 0])
-def test_quantiles_approx_within_tolerance(spark, sf_dir, con, limit):
+def test_quantiles_approx_within_tolerance(spark, any_dir, any_con, limit):
+    sf_dir, con = any_dir, any_con
     values = _values(con, None)
     df = S.approx_quantiles(S.all_population_scores(spark, sf_dir), ["trait", "population"], "x",
                             S.QUANTILE_PROBS, exact_limit=limit)
@@ -71,7 +74,8 @@ def test_quantiles_approx_within_tolerance(spark, sf_dir, con, limit):
 
 
 @pytest.mark.parametrize("limit", [S.EXACT_LIMIT, 0])
-def test_thinned_qq_within_tolerance(spark, sf_dir, con, limit):
+def test_thinned_qq_within_tolerance(spark, any_dir, any_con, limit):
+    sf_dir, con = any_dir, any_con
     scores = A.population_scores(A._with_trait(A.trait_extracts(spark, sf_dir, "neglog")))
     rows = S.thinned_qq(scores, 1000, exact_limit=limit).collect()
     ext = con.execute(f"SELECT trait, population, score FROM ({A._SCORES_NEGLOG_SQL}) s "
