@@ -20,7 +20,7 @@ class LayoutError(ValueError):
 
 
 def _is_text(path: str) -> bool:
-    lower = path.lower()
+    lower = str(path).lower()
     return any(lower.endswith(ext) for ext in (".tsv", ".tsv.gz", ".txt", ".txt.gz",
                                                ".csv", ".csv.gz", ".bgz"))
 
@@ -37,10 +37,57 @@ def check_header(found: list[str], kind: str, source: str) -> None:
             f"{len(found)} columns instead of {len(expected)})")
 
 
+def _input_files(spark: SparkSession, path: str):
+    """Hadoop paths of the data files matched by ``path`` (a file, folder or glob)."""
+    sc = spark.sparkContext
+    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+    fs_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(conf)
+    files = []
+    for status in fs.globStatus(fs_path) or []:
+        children = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+        files += [c.getPath() for c in children
+                  if c.isFile() and not c.getPath().getName().startswith(("_", "."))]
+    return fs, files
+
+
+def file_headers(spark: SparkSession, path: str, sep: str = "\t") -> dict[str, list[str]]:
+    """The header of every file matched by ``path`` (a file, folder or glob).
+
+    Reads only the first line of each file through the cluster's Hadoop
+    FileSystem (so object stores work), decompressing by file extension as
+    Spark does.  The work is one line per file, like listing the files.
+    """
+    sc = spark.sparkContext
+    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    fs, files = _input_files(spark, path)
+    headers = {}
+    for f in files:
+        stream = fs.open(f)
+        codec = codecs.getCodec(f)
+        if codec is not None:
+            stream = codec.createInputStream(stream)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        try:
+            line = reader.readLine()
+        finally:
+            reader.close()
+        headers[f.toString()] = [] if line is None else line.rstrip("\r").split(sep)
+    return headers
+
+
 def _header(spark: SparkSession, path: str, sep: str) -> list[str]:
-    """The first line of the first file, split into names (a one-line read, not a scan)."""
-    first = spark.read.option("sep", sep).option("header", False).csv(path).limit(1).collect()
-    return [str(v) for v in first[0]] if first else []
+    """The header shared by every file of ``path``; a file that differs raises."""
+    headers = file_headers(spark, path, sep)
+    if not headers:
+        raise LayoutError(f"{path}: no input files")
+    distinct = {tuple(h) for h in headers.values()}
+    if len(distinct) > 1:
+        first = next(iter(headers.values()))
+        odd = [f for f, h in headers.items() if h != first]
+        raise LayoutError(f"{path}: files disagree on the header, for example {odd[:3]}")
+    return list(distinct.pop())
 
 
 def read_undeclared(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
@@ -67,17 +114,24 @@ def read_sumstats(spark: SparkSession, path: str, kind: str | None, sep: str = "
 
     ``kind`` is ``quantitative`` or ``case_control``; ``None`` reads a
     delimited file without a declared layout (see ``read_undeclared``).
-    Text input is read
-    with ``NA`` as NULL and the typed schema; Parquet input is checked
-    column by column.  A gzip file must be named ``.gz``: Spark picks the
-    codec from the extension, and a ``.bgz`` name would be read as noise.
+    Text input (a file, folder or glob of ``.tsv``/``.txt``/``.csv``, gzip
+    or not) is read with ``NA`` as NULL and the typed schema after every
+    file's header has been checked; Parquet input is checked column by
+    column.  A gzip file must be named ``.gz``: Spark picks the codec from
+    the extension, and a ``.bgz`` name would be read as noise.
     """
-    if path.lower().endswith(".bgz"):
+    if path.lower().endswith(".parquet"):
+        names = []
+    elif path.lower().endswith(".bgz"):
+        names = [path]
+    else:
+        names = [f.getName() for f in _input_files(spark, path)[1]]
+    if any(n.lower().endswith(".bgz") for n in names):
         raise LayoutError(f"{path}: rename block-gzip files to .gz so Spark decodes them")
     if kind is None:
         return read_undeclared(spark, path, sep)
     schema = layout_schema(kind)
-    if _is_text(path):
+    if _is_text(path) or any(_is_text(n) for n in names):
         check_header(_header(spark, path, sep), kind, path)
         return (spark.read.schema(schema)
                 .option("sep", sep).option("header", True)

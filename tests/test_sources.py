@@ -103,3 +103,16 @@ def test_input_file_profile(spark, data_root):
     rows = input_file_profile(spark.read.parquet(path)).collect()
     assert len(rows) == 1 and rows[0].n_rows == spark.read.parquet(path).count()
     assert rows[0].n_bytes == os.path.getsize(path)
+
+
+def test_one_bad_shard_rejects_the_input(spark, data_root, out_dir):
+    src = spark.read.parquet(f"{data_root}/sf0.001/quant_sumstats.parquet")
+    folder = _as_tsv(src, os.path.join(out_dir, "shards"))
+    bad = _as_tsv(src.limit(10), os.path.join(out_dir, "bad"), rename={"se_EUR": "se_eur"})
+    part = sorted(f for f in os.listdir(bad) if f.endswith(".csv.gz"))[0]
+    shutil.copy(os.path.join(bad, part), os.path.join(folder, "part-99999-bad.csv.gz"))
+    with pytest.raises(LayoutError):
+        read_sumstats(spark, folder, "quantitative")
+    from gwasframe.sources.tables import file_headers
+    headers = file_headers(spark, folder)
+    assert len(headers) >= 2 and sum("se_eur" in h for h in headers.values()) == 1
