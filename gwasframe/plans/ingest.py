@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gwasframe.operators.joins import broadcast_if_small
 from gwasframe.operators.reshape import melt_populations
 from gwasframe.schema import QUANT_POPULATIONS
 from gwasframe.sources.lines import (
@@ -45,8 +46,14 @@ def header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (after line 1) of latest deliveries whose header is accepted, with ``layout``."""
-    return lines.where(F.col("line_no") > 1).join(latest_accepted(lines), ["file_name", "landed_at"])
+    """Data lines (after line 1) of latest deliveries whose header is accepted, with ``layout``.
+
+    The accepted-file table (one row per file) is measured and broadcast
+    under the size limit, so the lines are not shuffled by file and a file
+    holding a large share of all lines does not land in one task.
+    """
+    accepted = broadcast_if_small(latest_accepted(lines))
+    return lines.where(F.col("line_no") > 1).join(accepted, ["file_name", "landed_at"])
 
 
 def parse_accepted(lines: DataFrame) -> dict[str, DataFrame]:
@@ -120,7 +127,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         F.max_by(F.struct("landed_at", "header"), "landed_at").alias("_d"))
     heads = latest.where(F.col("_d.header").isNotNull()).select(
         "file_name", F.col("_d.landed_at").alias("landed_at"), F.col("_d.header").alias("header"))
-    heads = heads.withColumn("_n", F.size(F.split("header", "\t", -1)))
+    heads = broadcast_if_small(heads.withColumn("_n", F.size(F.split("header", "\t", -1))))
     data = lines.where(F.col("line_no") > 1).join(heads, ["file_name", "landed_at"])
     text = strip_cr(F.col("line"))
     data = data.where((text != F.col("header")) & (F.size(F.split(text, "\t", -1)) == F.col("_n")))
