@@ -26,8 +26,9 @@ def test_matches_reference_sql(spark, sf_dir, con, job, sql):
     compare_with_sql(job(spark, sf_dir), con, sql)
 
 
-def test_approx_distinct_is_within_two_percent(spark, sf_dir, con):
-    rows = {r.trait: r for r in V.approx_distinct_variants(spark, sf_dir).collect()}
+def test_approx_distinct_is_within_two_percent(spark, any_dir, any_con):
+    con = any_con
+    rows = {r.trait: r for r in V.approx_distinct_variants(spark, any_dir).collect()}
     for trait, table in (("triglyceride", "quant_sumstats"), ("diabetes", "casecontrol_sumstats")):
         n, exact = con.execute(
             f"SELECT count(*), count(DISTINCT (chr, pos, ref, alt)) FROM {table}").fetchone()
