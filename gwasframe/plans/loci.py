@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwasframe.functions import chr_index, is_confident, is_significant, variant_id
+from gwasframe.functions import chr_index, effect_z, is_confident, is_significant, variant_id
 from gwasframe.operators.loci import DEFAULT_WINDOW, greedy_clump, merge_regions
 from gwasframe.operators.reshape import union_all
-from gwasframe.plans.divergence import divergence_variant_scores
+from gwasframe.plans.divergence import ancestry_divergence, divergence_variant_scores
 from gwasframe.schema import KEY_COLUMNS, TRAITS
 from gwasframe.sources.tables import read_trait
 
@@ -112,6 +112,52 @@ def shared_lead_loci(spark: SparkSession, data_dir: str, window: int = DEFAULT_W
                         "db_neglog10_pval_EUR", "distance")
 
 
+def credit_to_leads(rows: DataFrame, leads: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Attach to each row the strongest lead on its chromosome within ``window``.
+
+    ``rows`` needs ``chr`` and ``pos``; ``leads`` needs ``chr``, ``pos``,
+    ``variant_id`` and ``neglog10_pval_EUR``.  Leads are more than
+    ``window`` apart, so each row meets at most three leads in the bucketed
+    equi-join; rows with no lead in reach are dropped.  Adds
+    ``lead_variant_id`` and ``lead_pos``.
+    """
+    bucket = F.floor(F.col("pos") / F.lit(window)).cast("long")
+    keyed = rows.withColumn("_row", F.monotonically_increasing_id()).withColumn("_b", bucket)
+    near = leads.select("chr", F.col("pos").alias("lead_pos"), F.col("variant_id").alias("lead_variant_id"),
+                        F.col("neglog10_pval_EUR").alias("_lead_score"),
+                        F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("_b"))
+    pairs = keyed.join(F.broadcast(near), ["chr", "_b"]).where(
+        F.abs(F.col("pos").cast("long") - F.col("lead_pos").cast("long")) <= F.lit(window))
+    strongest = F.struct(-F.col("_lead_score"), F.col("lead_pos"), F.col("lead_variant_id"))
+    best = pairs.groupBy("_row").agg(F.min(strongest).alias("_lead"))
+    out = pairs.join(best, "_row").where(
+        F.struct(-F.col("_lead_score"), F.col("lead_pos"), F.col("lead_variant_id")) == F.col("_lead"))
+    return out.drop("_row", "_b", "_lead", "_lead_score")
+
+
+def divergence_by_locus(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Mean |z| of CSA-versus-EUR divergence per independent triglyceride locus.
+
+    The variants scored by the divergence job are credited to the strongest
+    triglyceride clumping lead within 500 kb; one row per lead with any
+    scored variant: the lead, the number of scored variants and the mean
+    absolute z of each trait (NULL z skipped).
+    """
+    leads = clump(significant_candidates(read_trait(spark, data_dir, "triglyceride"), "triglyceride"), window)
+    tables = {t: read_trait(spark, data_dir, t) for t in TRAITS}
+    _, _, parts = ancestry_divergence(tables, "triglyceride")
+    joined = parts["joined"]
+    scored = joined.select(
+        "chr", "pos",
+        effect_z("tg_beta_CSA", "tg_se_CSA", "tg_beta_EUR", "tg_se_EUR").alias("z_triglyceride"),
+        effect_z("db_beta_CSA", "db_se_CSA", "db_beta_EUR", "db_se_EUR").alias("z_diabetes"))
+    credited = credit_to_leads(scored, leads, window)
+    return credited.groupBy("chr", "lead_variant_id", "lead_pos").agg(
+        F.count(F.lit(1)).alias("num_variants"),
+        F.avg(F.abs("z_triglyceride")).alias("mean_abs_z_triglyceride"),
+        F.avg(F.abs("z_diabetes")).alias("mean_abs_z_diabetes"))
+
+
 # Reference SQL (DuckDB dialect) for the regions; clumping is checked against
 # a direct implementation of the greedy loop in the tests.
 

@@ -102,3 +102,35 @@ def test_lead_pairs_at_the_window_edge(spark):
                                cols)
     got = sorted((r.tg_variant_id, r.db_variant_id, r.distance) for r in L.lead_pairs(tg, db, W).collect())
     assert got == [("a", "c", 500_000)]
+
+
+def test_divergence_by_locus_matches_direct_credit(spark, any_dir, any_con):
+    con = any_con
+    cands = con.execute(f"SELECT trait, chr, pos, variant_id, score FROM ({L.CANDIDATES_SQL}) c "
+                        "WHERE trait = 'triglyceride'").fetchall()
+    leads = brute_clump(cands)
+    scored = con.execute(f"""
+        SELECT s.chr, CAST(split_part(s.variant_id, ':', 2) AS INTEGER) AS pos, z_triglyceride, z_diabetes
+        FROM ({D.DIVERGENCE_VARIANT_SCORES_SQL}) s""").fetchall()
+    groups = {}
+    for chr_, pos, zt, zd in scored:
+        near = [ld for ld in leads if ld[1] == chr_ and abs(ld[2] - pos) <= W]
+        if not near:
+            continue
+        best = min(near, key=lambda ld: (-ld[4], ld[2], ld[3]))
+        groups.setdefault((chr_, best[3], best[2]), []).append((zt, zd))
+    expected = []
+    for (chr_, vid, pos), zs in groups.items():
+        ts = [abs(z) for z, _ in zs if z is not None]
+        ds = [abs(z) for _, z in zs if z is not None]
+        expected.append((chr_, vid, pos, len(zs), sum(ts) / len(ts) if ts else None, sum(ds) / len(ds) if ds else None))
+    assert_same_rows(L.divergence_by_locus(spark, any_dir).collect(), expected)
+
+
+def test_credit_goes_to_the_strongest_lead(spark):
+    leads = spark.createDataFrame([("1", 1_000_000, "a", 20.0), ("1", 1_600_000, "b", 30.0)],
+                                  "chr string, pos int, variant_id string, neglog10_pval_EUR double")
+    rows = spark.createDataFrame([("1", 1_300_000), ("1", 700_000), ("1", 2_200_000), ("2", 1_000_000)],
+                                 "chr string, pos int")
+    got = sorted((r.pos, r.lead_variant_id) for r in L.credit_to_leads(rows, leads, W).collect())
+    assert got == [(700_000, "a"), (1_300_000, "b")]
