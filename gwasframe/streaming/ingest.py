@@ -18,6 +18,12 @@ checkpoint (which records the files already read) no delivery is lost or
 counted twice.  Typed rows carry ``landed_at``; readers keep only the rows
 of each file's current accepted delivery, so a newer delivery with a
 rejected header also retires the file's older rows.
+
+The landing counts deliberately use no event-time watermark: a delivery
+that lands out of order must still count in its own day, however late.
+Each micro-batch therefore writes its partial counts per delivery, and the
+daily totals are summed from those partials; the kept state grows with the
+number of deliveries, never with the number of lines.
 """
 
 from __future__ import annotations
