@@ -90,8 +90,9 @@ def greedy_clump(cands: DataFrame, group_cols=("trait", "chr"), window: int = DE
 
     ``cands`` needs the group columns, ``pos``, ``variant_id`` and ``score``
     (one row per variant).  Every candidate carries a status (open, lead,
-    removed); each round is two bounded window passes and one checkpoint,
-    and the driver only asks whether an open candidate is left.
+    removed); each round is two bounded window passes over the candidates
+    still open and one checkpoint, and the driver only asks whether an open
+    candidate is left.
     """
     g = list(group_cols)
     spark = cands.sparkSession
@@ -100,15 +101,19 @@ def greedy_clump(cands: DataFrame, group_cols=("trait", "chr"), window: int = DE
     state = (cands.withColumn("_key", priority_key())
                   .withColumn("_status", F.lit(OPEN)).checkpoint(eager=True))
     while state.where(status == OPEN).take(1):
+        # Only open candidates take part in a round; settled ones pass through.
+        settled = state.where(status != OPEN)
+        open_rows = state.where(status == OPEN)
         # Strongest open candidate within the window on both sides.
-        best = _near(state, g, window, F.when(status == OPEN, F.col("_key")), F.min, "_best")
-        best = best.withColumn("_new", (status == OPEN) & (F.col("_key") == F.col("_best"))).drop("_best")
+        best = _near(open_rows, g, window, F.col("_key"), F.min, "_best")
+        best = best.withColumn("_new", F.col("_key") == F.col("_best")).drop("_best")
         hit = _near(best, g, window, F.when(F.col("_new"), F.lit(1)), F.max, "_hit")
-        state = hit.select(
+        decided = hit.select(
             *cands.columns, "_key",
             F.when(F.col("_new"), F.lit(LEAD))
-             .when((status == OPEN) & F.col("_hit").isNotNull(), F.lit(REMOVED))
-             .otherwise(status).alias("_status")).checkpoint(eager=True)
+             .when(F.col("_hit").isNotNull(), F.lit(REMOVED))
+             .otherwise(F.lit(OPEN)).alias("_status"))
+        state = settled.unionByName(decided).checkpoint(eager=True)
     # Credit every candidate to the strongest lead within the window.
     credited = _near(state, g, window, F.when(status == LEAD, F.col("_key")), F.min, "_by")
     counts = credited.groupBy(*g, "_by").agg(F.count(F.lit(1)).alias("n_clumped"))
