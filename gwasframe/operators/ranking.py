@@ -91,11 +91,6 @@ def rank_within_groups(df: DataFrame, group_cols, value_col: str,
     return ranks.select(*group_cols, value_col, F.col(rank_col).cast("long").alias(rank_col), count_col)
 
 
-def value_at_rank(runs: DataFrame, rank: Column) -> DataFrame:
-    """Rows of ``rank_runs`` whose run of ranks contains ``rank`` (an expression of ``n``)."""
-    return runs.where((F.col("first_rank") <= rank) & (F.col("first_rank") + F.col("_c") - F.lit(1) >= rank))
-
-
 def uniform_expected(rank: Column, n: Column) -> Column:
     """-log10 of the expected p at ``rank`` of ``n`` under a uniform null.
 

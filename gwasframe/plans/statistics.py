@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gwasframe.functions import is_scored, neglog_to_p
 from gwasframe.functions.normal import with_normal_quantile
-from gwasframe.operators.ranking import rank_runs, uniform_expected, value_at_rank
+from gwasframe.operators.ranking import rank_runs, uniform_expected
 from gwasframe.operators.reshape import melt_populations, union_all
 from gwasframe.plans.association import population_scores, trait_extracts
 from gwasframe.schema import TRAITS, populations_of
@@ -60,15 +60,19 @@ def exact_median(values: DataFrame, group_cols, value_col: str) -> DataFrame:
     """Exact median per group (mean of the two middle values when n is even), with n.
 
     The runs of equal values holding the two middle ranks are found without
-    expanding any run into rows.
+    expanding any run into rows, in one pass over the runs.
     """
     runs = rank_runs(values, group_cols, value_col, descending=False)
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.ceil((F.col("n") + 1) / 2)
-    low = value_at_rank(runs, lo).select(*group_cols, "n", F.col(value_col).alias("_lo"))
-    high = value_at_rank(runs, hi).select(*group_cols, F.col(value_col).alias("_hi"))
-    both = low.join(high, list(group_cols))
-    return both.select(*group_cols, "n", ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median"))
+    last = F.col("first_rank") + F.col("_c") - F.lit(1)
+    has_lo = (F.col("first_rank") <= lo) & (last >= lo)
+    has_hi = (F.col("first_rank") <= hi) & (last >= hi)
+    middle = runs.where(has_lo | has_hi).groupBy(*group_cols).agg(
+        F.first("n").alias("n"),
+        F.max(F.when(has_lo, F.col(value_col))).alias("_lo"),
+        F.max(F.when(has_hi, F.col(value_col))).alias("_hi"))
+    return middle.select(*group_cols, "n", ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median"))
 
 
 def genomic_inflation(values: DataFrame) -> DataFrame:
