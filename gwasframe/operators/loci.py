@@ -63,7 +63,9 @@ def merge_regions(cands: DataFrame, group_cols=("trait", "chr"), window: int = D
                      .drop("_n_before", "_own")
                      .withColumnRenamed("_home", "_bucket"))
     upto = Window.partitionBy(*g, "_bucket").orderBy("pos").rangeBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn("_start_here", F.max("_start").over(upto))
+    # Materialised once: both the bucket table and the final join read it.
+    ensure_checkpoint_dir(cands.sparkSession)
+    flagged = flagged.withColumn("_start_here", F.max("_start").over(upto)).checkpoint(eager=True)
     # Last region start seen before each bucket: one row per non-empty bucket,
     # bounded by chromosome length / window, so it is broadcast.
     per_bucket = flagged.groupBy(*g, "_bucket").agg(F.max("_start").alias("_bucket_start"))
