@@ -89,3 +89,44 @@ def test_missing_and_present_add_up(spark, sf_dir):
     present = df.select([F.count(c).alias(c) for c in df.columns]).collect()[0].asDict()
     for r in missing_counts_of(df).collect():
         assert r.n_missing + present[r.column_name] == r.n_rows
+
+
+NUMBER_TOKENS = ["NA", "NaN", "nan", "1.5e-01", "-6.263e-02", "+.5", "5.", ".", "1e5", "1E+05", "e5", "-", "",
+                 " 1", "Inf", "0", "12x"]
+INT_TOKENS = ["NA", "100", "+7", "007", "-3", "2147483647", "2147483648", "1.0", "", "x"]
+FLAG_TOKENS = ["NA", "true", "false", "TRUE", "False", "", "1"]
+TEXT_TOKENS = ["NA", "1", "X", "", "A", "ACGT", "nan"]
+
+
+@st.composite
+def delivered_line(draw):
+    from gwasframe.schema import layout_schema
+    fields = []
+    for f in layout_schema("quantitative").fields:
+        kind = f.dataType.typeName()
+        pool = {"integer": INT_TOKENS, "double": NUMBER_TOKENS, "boolean": FLAG_TOKENS}.get(kind, TEXT_TOKENS)
+        # Mostly valid values, so that good lines occur often.
+        good = {"integer": "100", "double": "1.5e-01", "boolean": "false"}.get(kind, "A")
+        fields.append(draw(st.sampled_from([good] * 8 + pool)))
+    line = "\t".join(fields)
+    return draw(st.sampled_from([line, line, line + "\r", line + "\t", "\t".join(fields[:-1])]))
+
+
+@SETTINGS
+@given(st.lists(delivered_line(), min_size=1, max_size=25))
+def test_parser_matches_line_by_line_reading(spark, lines):
+    import datetime as dt
+
+    from gwasframe.plans import ingest as I
+    from gwasframe.schema import layout_columns
+    from tests.helpers import assert_same_rows
+    from tests.test_ingest import reference_parse
+    # Made-up delivery of one file: a header line, then the drawn lines.
+    t = dt.datetime(2026, 3, 1)
+    name = "QT-0001.shard000-0.tsv.gz"
+    rows = [(name, t, 1, "\t".join(layout_columns("quantitative")))]
+    rows += [(name, t, i + 2, text) for i, text in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, landed_at timestamp, line_no long, line string")
+    good, bad = reference_parse(rows)
+    assert_same_rows(I.ingest(df).collect(), good)
+    assert_same_rows(I.quarantine(df).collect(), bad)
