@@ -33,7 +33,7 @@ from gwasframe.schema import (
     populations_of,
 )
 from gwasframe.sources.results import read_result, write_report, write_result
-from gwasframe.sources.tables import read_sumstats, read_trait
+from gwasframe.sources.tables import read_sumstats, read_trait, trait_path
 
 PAIR = ("CSA", "EUR")
 
@@ -146,10 +146,12 @@ def run_divergence(spark: SparkSession, lead_path: str, other_path: str, output_
     """Read two trait files, score divergence and write every output.
 
     Both inputs are checked against their declared layouts before any row is
-    read.  The variant table is written once and the chromosome summary is
-    computed from the written copy, so the join runs once.  Row counts after
-    cleaning, the significance filter and the join are gathered with
-    observations during that single write and saved as ``stage_counts``.
+    read.  The significant side is materialised once (and broadcast under
+    the size limit), the variant table is written once and the chromosome
+    summary is computed from the written copy, so the join runs once.  Row
+    counts after cleaning, the significance filter and the join are
+    gathered with observations while those steps run and saved as
+    ``stage_counts``.
     """
     other_trait = next(t for t in TRAITS if t != lead_trait)
     tables = {lead_trait: read_sumstats(spark, lead_path, TRAITS[lead_trait][1]),
@@ -184,7 +186,6 @@ def divergence_variant_scores(spark: SparkSession, data_dir: str, output_dir: st
     table is returned.
     """
     if output_dir:
-        from gwasframe.sources.tables import trait_path
         return run_divergence(spark, trait_path(data_dir, "triglyceride"),
                               trait_path(data_dir, "diabetes"), output_dir)["scored"]
     scored, _, _ = ancestry_divergence(_tables(spark, data_dir), "triglyceride")
