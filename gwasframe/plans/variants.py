@@ -19,7 +19,7 @@ from gwasframe.operators.reshape import union_all
 from gwasframe.plans.profile import per_trait, q, unpivot_row
 from gwasframe.schema import KEY_COLUMNS, TRAITS, frequency_column, layout_schema, populations_of
 from gwasframe.sources.results import write_columnar
-from gwasframe.sources.tables import read_trait
+from gwasframe.sources.tables import read_sumstats, read_trait
 
 
 def _kind(trait: str) -> str:
@@ -290,6 +290,36 @@ def low_confidence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_trait(spark, data_dir, lambda df, t: confidence_rates(df))
 
 
+def write_snapshot(df: DataFrame, trait: str, output_dir: str) -> str:
+    """Write one typed trait table as Parquet split by chromosome; returns its folder.
+
+    Rows are clustered by chromosome first so each task writes few files.
+    """
+    path = f"{output_dir}/snapshot/{TRAITS[trait][0]}"
+    write_columnar(df.withColumn("trait", F.lit(trait)).repartition("chr"), path, partition_by=["chr"])
+    return path
+
+
+def read_snapshot(spark: SparkSession, path: str, trait: str) -> DataFrame:
+    """A written snapshot, read with the declared schema (chromosome labels stay text)."""
+    return spark.read.schema(layout_schema(TRAITS[trait][1]).add("trait", "string")).parquet(path)
+
+
+def snapshot_from_text(spark: SparkSession, paths: dict[str, str], output_dir: str) -> DataFrame:
+    """Convert delivered text trait files to the chromosome-split Parquet snapshot.
+
+    ``paths`` maps each trait to its text files (file, folder or glob); every
+    file's header is checked against the trait's layout before any row is
+    read.  Returns the row census of what was written.
+    """
+    parts = []
+    for trait, path in paths.items():
+        written = write_snapshot(read_sumstats(spark, path, TRAITS[trait][1]), trait, output_dir)
+        parts.append(read_snapshot(spark, written, trait).groupBy("trait", "chr").agg(
+            F.count(F.lit(1)).alias("n_rows")))
+    return union_all(parts)
+
+
 def trait_sumstats_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both typed trait tables as Parquet split by chromosome, with a row census.
 
@@ -299,15 +329,10 @@ def trait_sumstats_snapshot(spark: SparkSession, data_dir: str, output_dir: str
     ``output_dir`` is given, so it states what was written.
     """
     if output_dir:
+        parts = []
         for trait in TRAITS:
-            df = read_trait(spark, data_dir, trait).withColumn("trait", F.lit(trait))
-            # Cluster rows by chromosome so each task writes few files.
-            write_columnar(df.repartition("chr"), f"{output_dir}/snapshot/{TRAITS[trait][0]}",
-                           partition_by=["chr"])
-        # Read back with the declared schema: partition values are text, so
-        # chromosome labels never turn into numbers.
-        parts = [spark.read.schema(layout_schema(TRAITS[t][1]).add("trait", "string"))
-                 .parquet(f"{output_dir}/snapshot/{TRAITS[t][0]}") for t in TRAITS]
+            written = write_snapshot(read_trait(spark, data_dir, trait), trait, output_dir)
+            parts.append(read_snapshot(spark, written, trait))
         return union_all(p.groupBy("trait", "chr").agg(F.count(F.lit(1)).alias("n_rows")) for p in parts)
     return per_trait(spark, data_dir, lambda df, t: df.groupBy("chr").agg(F.count(F.lit(1)).alias("n_rows")))
 

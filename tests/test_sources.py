@@ -116,3 +116,24 @@ def test_one_bad_shard_rejects_the_input(spark, data_root, out_dir):
     from gwasframe.sources.tables import file_headers
     headers = file_headers(spark, folder)
     assert len(headers) >= 2 and sum("se_eur" in h for h in headers.values()) == 1
+
+
+def test_text_files_to_snapshot(spark, data_root, out_dir):
+    import duckdb
+
+    from gwasframe.plans.variants import TRAIT_SUMSTATS_SNAPSHOT_SQL, read_snapshot, snapshot_from_text
+    src = f"{data_root}/sf0.001"
+    tg = _as_tsv(spark.read.parquet(f"{src}/quant_sumstats.parquet"), os.path.join(out_dir, "tg_text"))
+    db = _as_tsv(spark.read.parquet(f"{src}/casecontrol_sumstats.parquet"), os.path.join(out_dir, "db_text"))
+    census = snapshot_from_text(spark, {"triglyceride": tg, "diabetes": db}, os.path.join(out_dir, "snap"))
+    small = duckdb.connect()
+    for t in ("quant_sumstats", "casecontrol_sumstats"):
+        small.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{src}/{t}.parquet')")
+    compare_with_sql(census, small, TRAIT_SUMSTATS_SNAPSHOT_SQL)
+    back = read_snapshot(spark, os.path.join(out_dir, "snap", "snapshot", "quant_sumstats"), "triglyceride")
+    assert_same_rows(back.drop("trait").select(*src_cols(spark, src)).collect(),
+                     spark.read.parquet(f"{src}/quant_sumstats.parquet").collect())
+
+
+def src_cols(spark, src):
+    return spark.read.parquet(f"{src}/quant_sumstats.parquet").columns
