@@ -74,12 +74,20 @@ def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_sizes(read_table(spark, data_dir, "sumstats_lines"))
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows in genome order, numbered ``row_order``."""
-    order = [chr_index().asc_nulls_last(), F.col("pos").asc(), F.col("ref").asc(), F.col("alt").asc(),
-             F.col("beta_EUR").asc_nulls_last(), F.col("se_EUR").asc_nulls_last(),
-             F.col("neglog10_pval_EUR").asc_nulls_last()]
-    rows = df.select("chr", "pos", "ref", "alt", "beta_EUR", "se_EUR", "neglog10_pval_EUR")
+PREVIEW_COLUMNS = ("chr", "pos", "ref", "alt", "beta_EUR", "se_EUR", "neglog10_pval_EUR")
+
+
+def preview(df: DataFrame, n: int = 5, columns=PREVIEW_COLUMNS) -> DataFrame:
+    """The first ``n`` rows in genome order (then the shown columns), numbered ``row_order``.
+
+    Each task keeps only its first ``n`` rows before the single final step.
+    """
+    columns = list(columns)
+    keys = ["chr", "pos", "ref", "alt"]
+    rest = [c for c in columns if c not in keys]
+    order = ([chr_index().asc_nulls_last(), F.col("pos").asc(), F.col("ref").asc(), F.col("alt").asc()]
+             + [F.col(c).asc_nulls_last() for c in rest])
+    rows = df.select(*keys, *rest)
     return top_k_per_group(rows.withColumn("_g", F.lit(0)), ["_g"], order, n, "row_order").drop("_g")
 
 
@@ -141,10 +149,11 @@ def distinct_chromosomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_trait(spark, data_dir, lambda df, t: distinct_values(df, "chr"))
 
 
-def value_range_of(df: DataFrame) -> DataFrame:
-    """Minimum and maximum of every numeric column, NULL and NaN ignored."""
+def value_range_of(df: DataFrame, columns=None) -> DataFrame:
+    """Minimum and maximum of the numeric ``columns`` (default: all), NULL and NaN ignored."""
     numeric = [f.name for f in df.schema.fields
-               if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType))]
+               if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType))
+               and (columns is None or f.name in columns)]
     aggs = []
     for i, c in enumerate(numeric):
         v = f"CAST({q(c)} AS DOUBLE)"

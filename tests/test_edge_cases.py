@@ -142,3 +142,14 @@ def test_long_runs_are_expanded_in_slices(spark):
     got = sorted((r.g, r.rank, r.v, r.n) for r in rank_within_groups(df, ["g"], "v", True, chunk=2).collect())
     assert got == [("g", i, 2.0, 10) for i in (1, 2, 3)] + [("g", i, 1.0, 10) for i in range(4, 11)] + \
         [("h", i, 4.0, 5) for i in range(1, 6)]
+
+
+def test_preview_and_value_range_take_columns(spark):
+    from gwasframe.plans.profile import preview, value_range_of
+    df = spark.createDataFrame(
+        [("X", 5, "A", "C", 1.0, 2.0), ("2", 9, "A", "C", None, float("nan")), ("10", 1, "G", "T", 3.0, 4.0),
+         (None, 1, "A", "C", 0.5, 0.5)], "chr string, pos int, ref string, alt string, beta double, se double")
+    rows = preview(df, 2, columns=("chr", "pos", "beta")).collect()
+    assert [(r.row_order, r.chr) for r in rows] == [(1, "2"), (2, "10")] and "se" not in rows[0].asDict()
+    ranges = {r.column_name: (r.min_value, r.max_value) for r in value_range_of(df, ["se", "pos"]).collect()}
+    assert ranges == {"pos": (1.0, 9.0), "se": (0.5, 4.0)}
