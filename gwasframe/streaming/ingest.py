@@ -45,6 +45,7 @@ from gwasframe.sources.lines import (
     parse_delivery_lines,
     phenocode_of,
 )
+from gwasframe.sources.tables import is_directory
 
 
 def lines_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
@@ -160,6 +161,17 @@ def run_incremental_ingest(spark: SparkSession, stream: DataFrame, output_dir: s
     return query
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str = "sumstats_lines") -> DataFrame:
+    """Stream a table of delivered lines kept as ``<name>.parquet`` under ``data_dir``.
+
+    The table may be a single Parquet file or a folder of part files.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return lines_stream(spark, path, "*.parquet")
+    return lines_stream(spark, data_dir, f"{name}.parquet")
+
+
 def _output_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
     if output_dir:
         return output_dir
@@ -173,7 +185,7 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str, output_dir: str
     session's checkpoint folder.
     """
     out = _output_dir(spark, output_dir, "incremental-ingest")
-    run_incremental_ingest(spark, lines_stream(spark, data_dir, "sumstats_lines*.parquet"), out)
+    run_incremental_ingest(spark, table_stream(spark, data_dir), out)
     return ingest_status(spark, out)
 
 
@@ -202,7 +214,7 @@ def significant_per_file(spark: SparkSession, output_dir: str) -> DataFrame:
 def significant_lines_per_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the deliveries in, then count loaded and significant rows per accepted file."""
     out = _output_dir(spark, output_dir, "significant-lines")
-    run_incremental_ingest(spark, lines_stream(spark, data_dir, "sumstats_lines*.parquet"), out)
+    run_incremental_ingest(spark, table_stream(spark, data_dir), out)
     return significant_per_file(spark, out)
 
 
@@ -235,7 +247,7 @@ def landing_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 def daily_landing_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliveries, files and lines landed per UTC day, computed over the delivery stream."""
     out = _output_dir(spark, output_dir, "landing-counts")
-    stream = lines_stream(spark, data_dir, "sumstats_lines*.parquet")
+    stream = table_stream(spark, data_dir)
     query = (stream.writeStream.foreachBatch(LandingCountsBatch(out))
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()

@@ -109,3 +109,13 @@ def test_stream_status_matches_reference_sql(spark, sf_dir, con, out_dir):
 def test_significant_lines_match_reference_sql(spark, sf_dir, con, out_dir):
     from tests.helpers import compare_with_sql
     compare_with_sql(S.significant_lines_per_file(spark, sf_dir, out_dir), con, S.SIGNIFICANT_LINES_PER_FILE_SQL)
+
+
+def test_stream_reads_a_table_kept_as_a_folder(spark, sf_dir, con, out_dir):
+    from tests.helpers import compare_with_sql
+    folder = os.path.join(out_dir, "data")
+    # The same delivered lines, written by Spark as a folder of part files.
+    spark.read.parquet(f"{sf_dir}/sumstats_lines.parquet").repartition(3).write.parquet(
+        f"{folder}/sumstats_lines.parquet")
+    got = S.daily_landing_counts(spark, folder, os.path.join(out_dir, "counts"))
+    compare_with_sql(got, con, S.DAILY_LANDING_COUNTS_SQL)
