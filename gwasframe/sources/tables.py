@@ -51,14 +51,6 @@ def _input_files(spark: SparkSession, path: str):
     return fs, files
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a folder (for example a table written by Spark)."""
-    sc = spark.sparkContext
-    fs_path = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(sc._jsc.hadoopConfiguration())
-    return bool(fs.exists(fs_path) and fs.getFileStatus(fs_path).isDirectory())
-
-
 def file_headers(spark: SparkSession, path: str, sep: str = "\t") -> dict[str, list[str]]:
     """The header of every file matched by ``path`` (a file, folder or glob).
 

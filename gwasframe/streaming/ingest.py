@@ -45,7 +45,6 @@ from gwasframe.sources.lines import (
     parse_delivery_lines,
     phenocode_of,
 )
-from gwasframe.sources.tables import is_directory
 
 
 def lines_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
@@ -164,12 +163,11 @@ def run_incremental_ingest(spark: SparkSession, stream: DataFrame, output_dir: s
 def table_stream(spark: SparkSession, data_dir: str, name: str = "sumstats_lines") -> DataFrame:
     """Stream a table of delivered lines kept as ``<name>.parquet`` under ``data_dir``.
 
-    The table may be a single Parquet file or a folder of part files.
+    The table may be a single Parquet file or a folder of part files: the
+    path is given as a pattern matching exactly that name, which Spark's
+    file source expands either way.
     """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if is_directory(spark, path):
-        return lines_stream(spark, path, "*.parquet")
-    return lines_stream(spark, data_dir, f"{name}.parquet")
+    return spark.readStream.schema(LINES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def _output_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
