@@ -63,3 +63,15 @@ def test_command_line_runner(spark, sf_dir, out_dir):
     main(["plans.variants:population_coverage_overlap", sf_dir, out_dir])
     back = spark.read.parquet(f"{out_dir}/result")
     assert back.count() == 8
+
+
+def test_command_line_runner_with_a_writing_job(spark, sf_dir, con, out_dir):
+    import os
+
+    from gwasframe.__main__ import main
+    from gwasframe.plans import divergence as D
+    main(["plans.divergence:divergence_variant_scores", sf_dir, out_dir, "--format", "csv"])
+    for name in ("variant_scores", "chromosome_summary", "stage_counts", "result"):
+        assert os.path.isdir(os.path.join(out_dir, name)), name
+    stages = spark.read.option("header", True).csv(os.path.join(out_dir, "stage_counts")).collect()
+    assert {r.stage: int(r.n_rows) for r in stages} == dict(con.execute(D.DIVERGENCE_STAGE_COUNTS_SQL).fetchall())
