@@ -19,29 +19,45 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Token counts are kept in a table of this fixed size, by token hash.
 COUNTERS = 1 << 16
-# Line ids up to which (32 MB) they are sent to every task instead of shuffling the text.
-SENT_IDS = 4_000_000
+# How fast the number of earlier lines grows that a line is compared with at once.
+WIDER = 8
+# Rows up to which a list of lines is sent to every task (about 100 MB) instead of shuffling the text.
+SENT_LINES = 2_000_000
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, line, id, words)`` of every line with enough words; ``id`` is its content's hash."""
-    lines = docs.select(F.col(id_col).cast("long").alias("doc"), F.posexplode(
+    """``(doc, line, content, id)`` of every line with enough words; ``id`` is its content's hash."""
+    lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.posexplode(
         F.split(F.col(text_col), "\n")).alias("line", "content"))
-    words = F.split(F.trim(F.lower("content")), r"\s+")
-    return (lines.select("doc", "line", words.alias("words")).where(F.size("words") >= SHINGLE_WORDS)
-            .select("doc", "line", F.xxhash64("words").alias("id"), "words"))
+    return (lines.where(F.col("content").rlike(rf"^\s*+(?:\S++\s++){{{SHINGLE_WORDS - 1}}}\S"))
+            .withColumn("content", F.lower(F.btrim("content", F.lit(" \t\r\f\v"))))
+            .withColumn("id", F.xxhash64("content")))
 
 
-def _shingles(words: str = "words") -> Column:
+def _words(lines: DataFrame, *columns: str) -> DataFrame:
+    return lines.select(*columns, F.split("content", r"\s+").alias("words"))
+
+
+def _all_shingles() -> Column:
     """Hashes of all runs of ``SHINGLE_WORDS`` words."""
-    runs = ", ".join(f"slice({words}, {i + 1}, size({words}) - {SHINGLE_WORDS - 1})" for i in range(SHINGLE_WORDS))
-    return F.expr(f"transform(arrays_zip({runs}), s -> xxhash64(s))")
+    run = ", ".join(f"get(words, i + {k})" for k in range(SHINGLE_WORDS))
+    return F.expr(f"slice(transform(words, (w, i) -> xxhash64({run})), 1, size(words) - {SHINGLE_WORDS - 1})")
+
+
+def _shingles() -> Column:
+    return F.array_distinct(_all_shingles())
+
+
+def _slot(token: Column) -> Column:
+    return token.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
 
 
 def _rarity(lines: DataFrame) -> Column:
     """Logarithmic counts of all tokens, by hash, as one constant array."""
-    counts = (lines.select(F.explode(_shingles()).alias("token"))
-              .groupBy(F.pmod("token", F.lit(COUNTERS)).alias("slot")).agg(F.count("*").alias("n")).collect())
+    # The outer form of explode, here and below: the plain one makes Spark add a
+    # filter on the array, which computes the words anew for every shingle.
+    counts = (_words(lines).select(F.explode_outer(_all_shingles()).alias("token"))
+              .groupBy(_slot(F.col("token")).alias("slot")).agg(F.count("*").alias("n")).collect())
     table = [0] * COUNTERS
     for r in counts:
         table[r.slot] = min(31, r.n.bit_length())
@@ -50,38 +66,47 @@ def _rarity(lines: DataFrame) -> Column:
 
 def _tokens(rarity: Column) -> Column:
     """A line's distinct tokens, rarest first: five bits of rarity, then the hash."""
-    def code(token: Column) -> Column:
-        rank = F.get(rarity, F.pmod(token, F.lit(COUNTERS)).cast("int")).cast("long")
-        return F.shiftleft(rank, 58).bitwiseOR(F.shiftrightunsigned(token, 6))
+    return F.sort_array(F.transform(_shingles(), lambda token: F.shiftleft(
+        F.get(rarity, _slot(token)).cast("long"), 58).bitwiseOR(F.shiftrightunsigned(token, 6))))
+
 
-    return F.array_sort(F.transform(F.array_distinct(_shingles()), code))
+def _sent(df: DataFrame) -> DataFrame:
+    """``df``, which must be kept, marked for broadcast if it is small enough."""
+    return F.broadcast(df) if df.count() <= SENT_LINES else df
 
 
 def _earlier_matches(index: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``(id, match, similarity)``: for each line with an earlier match, one such match.
 
     Lines that share a token stand in order of appearance. Each line is
-    compared with the first of them, then with the next two, the next four
-    and so on until it has a match or no earlier line is left. A group of
+    compared with the first of them, then with the next few, and more
+    each time, until it has a match or no earlier line is left. A group of
     many similar lines thus costs each of them a few comparisons, and no line
     misses a match.
     """
     found, untested, first = [], index, 1
     while True:
-        x, y = untested.alias("x"), index.where(F.col("rank").between(first, 2 * first - 1)).alias("y")
-        overlap = F.ceil((F.col("x.n") + F.col("y.n")) * (similarity / (1 + similarity)) - 1e-9)
-        pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("y.rank") < F.col("x.rank"))
-                       & (F.col("x.n") >= F.col("y.n") * similarity) & (F.col("y.n") >= F.col("x.n") * similarity)
-                       & (F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos")) >= overlap)
-                       ).select(F.col("x.id").alias("id"), F.col("y.id").alias("match")).distinct()
-        shared = F.size(F.array_intersect("tokens", "match_tokens"))
-        measured = (pairs.join(sets, "id").join(sets.toDF("match", "match_tokens"), "match")
-                    .withColumn("similarity", shared / (F.size("tokens") + F.size("match_tokens") - shared))
+        x, y = untested.alias("x"), index.where(F.col("rank").between(first, WIDER * first - 1)).alias("y")
+        both = F.col("x.n") + F.col("y.n")
+        overlap = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
+        # Every bit in which the signatures differ is a token that only one line has.
+        apart = F.bit_count(F.col("x.signature").bitwiseXOR(F.col("y.signature")))
+        pairs = keep(x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("y.rank") < F.col("x.rank"))
+                            & (F.col("x.n") >= F.col("y.n") * similarity) & (F.col("y.n") >= F.col("x.n") * similarity)
+                            & (F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos")) >= overlap)
+                            & (both - apart >= 2 * overlap))
+                     .select(F.col("x.id").alias("id"), F.col("y.id").alias("match")).distinct(), "pairs")
+        sides = _sent(pairs).select("id", "match", F.explode(F.array("id", "match")).alias("side"))
+        tokens = (sides.join(sets.select(F.col("id").alias("side"), "tokens"), "side")
+                  .groupBy("id", "match").agg(F.collect_set("tokens").alias("pair")))
+        one, other = F.element_at("pair", 1), F.element_at("pair", -1)  # the same one if the sets are equal
+        shared = F.size(F.array_intersect(one, other))
+        measured = (tokens.withColumn("similarity", shared / (F.size(one) + F.size(other) - shared))
                     .where(F.col("similarity") >= similarity - 1e-12))
         found.append(keep(measured.groupBy("id").agg(
             F.max_by(F.struct("match", "similarity"), F.struct("similarity", "match")).alias("best"))
             .select("id", "best.*"), "matches"))
-        first *= 2
+        first *= WIDER
         untested = keep(untested.where(F.col("rank") > first).join(found[-1], "id", "left_anti"), "untested")
         if untested.isEmpty():
             return reduce(DataFrame.union, found)
@@ -97,36 +122,34 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     five-word shingles to any earlier line's is at least ``similarity``; lines
     of fewer than five words are never reported. Null and empty texts have no
     lines. Of rows that repeat a doc_id, equal lines have equal places and
-    stay. Rows without doc_id come before all others.
+    stay. Rows without doc_id take no part.
     """
     lines = _lines(docs, id_col, text_col)
     places = keep(lines.select("doc", "line", "id"), "lines")
-    firsts = places.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first"))
-
-    tokens = _tokens(_rarity(lines))
-    kept = F.size("tokens")
-    leading = lines.select("doc", "line", "id", tokens.alias("tokens")).select(
-        "doc", "line", "id", kept.alias("n"),
-        F.posexplode(F.slice("tokens", F.lit(1), (kept - F.ceil(kept * similarity - 1e-9) + 1).cast("int")))
-        .alias("pos", "token"))
+    firsts = keep(places.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first")), "firsts")
+
+    size = F.size("tokens")
+    lead = F.slice("tokens", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
+    leading = (_words(lines, "id").select("id", _tokens(_rarity(lines)).alias("tokens"))
+               .select("id", size.alias("n"), F.posexplode_outer(lead).alias("pos", "token")))
     same = Window.partitionBy("token")
-    shared = (leading.withColumns({"least": F.min("id").over(same), "most": F.max("id").over(same)})
-              .where("least <> most").groupBy("token", "id", "n", "pos")
-              .agg(F.min(F.struct("doc", "line")).alias("first")))
+    shared = keep(leading.withColumns({"least": F.min("id").over(same), "most": F.max("id").over(same)})
+                  .where("least <> most").select("token", "id", "n", "pos").distinct(), "shared")
+
+    wanted = keep(firsts.join(shared.select("id").distinct(), "id", "left_semi").select("first.doc", "first.line"),
+                  "wanted")
+    signature = F.expr("aggregate(tokens, 0L, (bits, t) -> bits | shiftleft(1L, CAST(t & 63 AS INT)))")
+    sets = keep(_words(lines.join(_sent(wanted), ["doc", "line"], "left_semi"), "id")
+                .select("id", _shingles().alias("tokens")).withColumn("signature", signature), "sets")
     order = Window.partitionBy("token").orderBy("first", "id")
-    index = keep(shared.select("token", "id", "n", "pos", F.row_number().over(order).alias("rank")), "index")
-
-    ids = keep(index.select("id").distinct(), "ids")
-    wanted = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
-    sets = keep(lines.join(wanted, "id", "left_semi").select("id", F.array_distinct(_shingles()).alias("tokens"))
-                .groupBy("id").agg(F.any_value("tokens").alias("tokens")), "sets")
+    index = keep(shared.join(firsts, "id").join(sets.select("id", "signature").distinct(), "id")
+                 .select("token", "id", "n", "pos", "signature", F.row_number().over(order).alias("rank")), "index")
     matches = _earlier_matches(index, sets, similarity)
 
     earlier = (firsts.join(matches, "id", "left")
                .join(firsts.select(F.col("id").alias("match"), F.col("first").alias("match_first")), "match", "left")
                .select("id", "first", "match_first", "similarity"))
-    here = F.struct("doc", "line")
-    copy = here != F.col("first")
+    copy = F.struct("doc", "line") != F.col("first")
     return (places.join(earlier, "id").where(copy | F.col("match_first").isNotNull())
             .withColumn("source", F.when(copy, F.col("first")).otherwise(F.col("match_first")))
             .select(F.col("doc").alias("doc_id"), "line", F.col("source.doc").alias("earlier_doc_id"),
@@ -141,7 +164,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A document that loses all its text goes; one that had none stays. All
     columns keep their order.
     """
-    cut = (repeated_lines(docs, id_col, text_col, similarity).where("doc_id IS NOT NULL")
+    cut = (repeated_lines(docs, id_col, text_col, similarity)
            .groupBy(F.col("doc_id").alias(id_col)).agg(F.collect_set("line").alias("__cut")))
     rest = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda s, i: ~F.array_contains("__cut", i)), "\n")
     text = F.when(F.col("__cut").isNull(), F.col(text_col)).otherwise(rest)
