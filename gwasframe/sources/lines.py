@@ -31,8 +31,8 @@ LINES_SCHEMA = T.StructType([
 LAYOUT_BY_PREFIX = {"QT-": "quantitative", "CC-": "case_control"}
 
 # Number syntax of the delivered text.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 MISSING = "NA"
 
 
@@ -122,7 +122,7 @@ def _field_pattern(dtype: T.DataType) -> str:
 
 def line_pattern(kind: str) -> str:
     """One anchored expression that a well-formed data line of a layout matches."""
-    return "^" + "\t".join(f"(?:{_field_pattern(f.dataType)})" for f in layout_schema(kind).fields) + "$"
+    return "^" + "\t".join(f"(?:{_field_pattern(f.dataType)})" for f in layout_schema(kind).fields) + r"\z"
 
 
 def _by_layout(values: dict) -> Column:

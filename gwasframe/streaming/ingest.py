@@ -4,20 +4,20 @@ Deliveries land as lines (``file_name``, ``landed_at``, ``line_no``,
 ``line``) in a landing folder.  A streaming query reads them and hands each
 micro-batch to ``IngestBatch``, which
 
-1. records one *fact* row per delivery seen in the batch (header check,
-   loaded and quarantined counts) under ``facts/batch=<id>``;
-2. for every file whose newest delivery in the batch is newer than anything
-   recorded before, parses that delivery and writes its typed rows and bad
-   lines split by file, replacing the file's earlier rows (dynamic
-   partition overwrite);
-3. never touches other files.
-
-Every write is keyed by the batch id or by the file, so a batch replayed
-after a restart rewrites exactly what it wrote before: with the query's
-checkpoint (which records the files already read) no delivery is lost or
-counted twice.  Typed rows carry ``landed_at``; readers keep only the rows
-of each file's current accepted delivery, so a newer delivery with a
-rejected header also retires the file's older rows.
+1. parses the batch's data lines under the layout that their file's name
+   declares and writes them, good and bad, under ``lines/<layout>/batch=<id>``;
+2. records one *fact* row per delivery seen in the batch (the header check,
+   if the header was in it, and how many lines are good and bad) under
+   ``facts/batch=<id>``.
+
+A delivery may be spread over several landing files and batches, in any
+order: which header counts, which delivery is the latest and what it holds
+is decided when the results are read, from all batches together.  Every
+write replaces its own batch only, so a batch replayed after a restart
+rewrites exactly what it wrote before: with the query's checkpoint (which
+records the files already read) no line is lost or counted twice.  Readers
+see only the rows of each file's latest delivery, and none if its header is
+rejected.
 
 The landing counts deliberately use no event-time watermark: a delivery
 that lands out of order must still count in its own day, however late.
@@ -35,13 +35,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasframe.functions import is_confident, is_significant
-from gwasframe.plans.ingest import good_rows
-from gwasframe.schema import layout_columns
+from gwasframe.operators.reshape import union_all
+from gwasframe.plans.ingest import bad_lines, good_rows
 from gwasframe.session import ensure_checkpoint_dir
 from gwasframe.sources.lines import (
     LAYOUT_BY_PREFIX,
     LINES_SCHEMA,
     delivery_headers,
+    layout_of,
     parse_delivery_lines,
     phenocode_of,
 )
@@ -72,6 +73,11 @@ def _overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
        .partitionBy(*by).parquet(path))
 
 
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows, replacing what an earlier run of the same batch wrote."""
+    _overwrite_partitions(df.withColumn("batch", F.lit(batch_id).cast("long")), path, ["batch"])
+
+
 class IngestBatch:
     """The ``foreachBatch`` function of the incremental ingestion query."""
 
@@ -79,70 +85,64 @@ class IngestBatch:
         self.output_dir = output_dir.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        out = self.output_dir
-        lines = batch.select("file_name", "landed_at", "line_no", "line").persist()
-        try:
-            heads = delivery_headers(lines).select("file_name", "landed_at", "layout", "header_ok")
-            facts = _read_or_none(spark, f"{out}/facts")
-            newest = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-            if facts is not None:
-                # One row per file: what earlier batches already hold.
-                before = facts.where(F.col("batch") < batch_id).groupBy("file_name").agg(
-                    F.max("landed_at").alias("_held"))
-                newest = newest.join(before, "file_name", "left").where(
-                    F.col("_held").isNull() | (F.col("landed_at") > F.col("_held"))).drop("_held")
-            winners = heads.join(newest, ["file_name", "landed_at"])
-            accepted = winners.where(F.col("header_ok")).select("file_name", "landed_at", "layout")
-            data = lines.where(F.col("line_no") > 1).join(accepted, ["file_name", "landed_at"])
-            counts = None
-            for kind in LAYOUT_BY_PREFIX.values():
-                parsed = parse_delivery_lines(data.where(F.col("layout") == F.lit(kind)).drop("layout"), kind)
-                parsed = parsed.withColumn("phenocode", phenocode_of(F.col("file_name"))).persist()
-                good = good_rows(parsed).select("file_name", "landed_at", "phenocode", "line_no",
-                                                *layout_columns(kind))
-                _overwrite_partitions(good, f"{out}/typed/{kind}", ["file_name"])
-                bad = parsed.where(F.col("reason").isNotNull()).select(
-                    "file_name", "landed_at", "line_no", "line", "reason")
-                _overwrite_partitions(bad, f"{out}/quarantine/{kind}", ["file_name"])
-                part = parsed.groupBy("file_name", "landed_at").agg(
+        delivery = ["file_name", "landed_at"]
+        lines = batch.select(*delivery, "line_no", "line")
+        data = lines.where(F.col("line_no") > 1).withColumn("layout", layout_of(F.col("file_name")))
+        counts = []
+        for kind in LAYOUT_BY_PREFIX.values():
+            parsed = parse_delivery_lines(data.where(F.col("layout") == F.lit(kind)).drop("layout"), kind)
+            _write_batch(parsed.withColumn("phenocode", phenocode_of(F.col("file_name")))
+                         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))),
+                         f"{self.output_dir}/lines/{kind}", batch_id)
+            written = _read_or_none(batch.sparkSession, f"{self.output_dir}/lines/{kind}")
+            if written is not None:
+                counts.append(written.where(F.col("batch") == batch_id).groupBy(*delivery).agg(
                     F.count_if(F.col("reason").isNull()).alias("n_loaded"),
-                    F.count_if(F.col("reason").isNotNull()).alias("n_quarantined"))
-                counts = part if counts is None else counts.unionByName(part)
-                parsed.unpersist()
-            won = winners.select("file_name", "landed_at", F.lit(True).alias("_won"))
-            batch_facts = (heads.join(won, ["file_name", "landed_at"], "left")
-                           .join(counts, ["file_name", "landed_at"], "left")
-                           .select("file_name", "landed_at", "header_ok",
-                                   F.coalesce(F.col("n_loaded"), F.lit(0)).cast("long").alias("n_loaded"),
-                                   F.coalesce(F.col("n_quarantined"), F.lit(0)).cast("long").alias("n_quarantined"),
-                                   F.coalesce(F.col("_won"), F.lit(False)).alias("processed"),
-                                   F.lit(batch_id).cast("long").alias("batch")))
-            _overwrite_partitions(batch_facts, f"{out}/facts", ["batch"])
-        finally:
-            lines.unpersist()
+                    F.count_if(F.col("reason").isNotNull()).alias("n_quarantined")))
+        facts = delivery_headers(lines).select(
+            *delivery, F.when(F.col("header").isNotNull(), F.col("header_ok")).alias("header_ok"))
+        if counts:
+            facts = facts.join(union_all(counts), delivery, "left")
+        else:
+            facts = facts.withColumns({n: F.lit(0) for n in ("n_loaded", "n_quarantined")})
+        _write_batch(facts.select(*delivery, "header_ok", *(
+            F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in ("n_loaded", "n_quarantined"))),
+            f"{self.output_dir}/facts", batch_id)
 
 
 def ingest_status(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Per file: the delivery kept, its header check, loaded and quarantined lines, deliveries seen."""
+    """Per file: its latest delivery, the header check, loaded and quarantined lines, deliveries seen.
+
+    Lines of a delivery whose header is missing or rejected count as neither.
+    """
     facts = spark.read.parquet(f"{output_dir.rstrip('/')}/facts")
-    kept = F.struct("header_ok", "n_loaded", "n_quarantined")
-    per_file = facts.groupBy("file_name").agg(
-        F.max("landed_at").alias("landed_at"),
-        F.max_by(kept, F.struct("landed_at", "processed")).alias("_kept"),
-        F.count_distinct("landed_at").alias("n_deliveries"))
-    return per_file.select("file_name", "landed_at", F.col("_kept.header_ok").alias("header_ok"),
-                           F.col("_kept.n_loaded").alias("n_loaded"),
-                           F.col("_kept.n_quarantined").alias("n_quarantined"), "n_deliveries")
+    ok = F.coalesce(F.max("header_ok"), F.lit(False))
+    deliveries = facts.groupBy("file_name", "landed_at").agg(
+        ok.alias("header_ok"), *(F.when(ok, F.sum(n)).otherwise(0).alias(n) for n in ("n_loaded", "n_quarantined")))
+    latest = F.struct("landed_at", "header_ok", "n_loaded", "n_quarantined")
+    return deliveries.groupBy("file_name").agg(
+        F.max_by(latest, "landed_at").alias("_latest"), F.count(F.lit(1)).alias("n_deliveries")).select(
+        "file_name", "_latest.*", "n_deliveries")
+
+
+def _current_lines(spark: SparkSession, output_dir: str, kind: str) -> DataFrame | None:
+    status = ingest_status(spark, output_dir).where(F.col("header_ok")).select("file_name", "landed_at")
+    lines = _read_or_none(spark, f"{output_dir.rstrip('/')}/lines/{kind}")
+    return None if lines is None else lines.drop("batch").join(status, ["file_name", "landed_at"], "left_semi")
 
 
 def current_rows(spark: SparkSession, output_dir: str, kind: str) -> DataFrame:
     """Typed rows of each file's current accepted delivery, for one layout."""
-    status = ingest_status(spark, output_dir).where(F.col("header_ok")).select("file_name", "landed_at")
-    typed = _read_or_none(spark, f"{output_dir.rstrip('/')}/typed/{kind}")
-    if typed is None:
-        return spark.createDataFrame([], "file_name string")
-    return typed.join(status, ["file_name", "landed_at"], "left_semi")
+    lines = _current_lines(spark, output_dir, kind)
+    return spark.createDataFrame([], "file_name string") if lines is None else good_rows(lines)
+
+
+def current_bad_lines(spark: SparkSession, output_dir: str, kind: str) -> DataFrame:
+    """Unreadable lines of each file's current accepted delivery, with the reason, for one layout."""
+    lines = _current_lines(spark, output_dir, kind)
+    if lines is None:
+        return spark.createDataFrame([], "file_name string, line_no long, line string, reason string")
+    return bad_lines(lines)
 
 
 def run_incremental_ingest(spark: SparkSession, stream: DataFrame, output_dir: str,

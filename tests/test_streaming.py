@@ -119,3 +119,21 @@ def test_stream_reads_a_table_kept_as_a_folder(spark, sf_dir, con, out_dir):
         f"{folder}/sumstats_lines.parquet")
     got = S.daily_landing_counts(spark, folder, os.path.join(out_dir, "counts"))
     compare_with_sql(got, con, S.DAILY_LANDING_COUNTS_SQL)
+
+
+def test_delivery_split_over_landing_files_and_batches(spark, sf_dir, con):
+    """The header lands last, and the query restarts in between."""
+    root = tempfile.mkdtemp(prefix="landing-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    os.makedirs(landing)
+    lines = spark.read.parquet(f"{sf_dir}/sumstats_lines.parquet")
+    parts = [lines.where("line_no % 2 = 0"), lines.where("line_no % 2 = 1 AND line_no > 1"), lines.where("line_no = 1")]
+    for i, part in enumerate(parts):
+        folder = os.path.join(root, f"part{i}")
+        part.coalesce(1).write.parquet(folder)
+        name = [p for p in os.listdir(folder) if p.endswith(".parquet")][0]
+        os.rename(os.path.join(folder, name), os.path.join(landing, f"part-{i}.parquet"))
+        S.run_incremental_ingest(spark, S.lines_stream(spark, landing, max_files_per_trigger=1), out)
+    assert_same_rows(_typed_now(spark, out).collect(), I.ingest_sumstats_files(spark, sf_dir).collect())
+    bad = [r for k in ("quantitative", "case_control") for r in S.current_bad_lines(spark, out, k).collect()]
+    assert_same_rows(bad, I.quarantine_bad_lines(spark, sf_dir).collect())
