@@ -2,8 +2,6 @@ import bisect
 import math
 from statistics import NormalDist
 
-import pytest
-
 from gwasframe.plans import association as A
 from gwasframe.plans import statistics as S
 
@@ -36,11 +34,10 @@ def test_lambda_matches_sql_median(spark, any_dir, any_con):
         assert math.isclose(r["lambda"], z * z / 0.4549364, rel_tol=1e-9)
 
 
-@pytest.mark.parametrize("limit", [S.EXACT_LIMIT, 0])
-def test_lambda_approx_within_tolerance(spark, any_dir, any_con, limit):
+def test_lambda_approx_within_tolerance(spark, any_dir, any_con):
     sf_dir, con = any_dir, any_con
     values = _values(con, None)
-    df = S.genomic_inflation_approx(S.all_population_scores(spark, sf_dir), exact_limit=limit)
+    df = S.genomic_inflation_approx(S.all_population_scores(spark, sf_dir))
     rows = df.collect()
     assert len(rows) == len(values)
     for r in rows:
@@ -56,12 +53,11 @@ def test_lambda_approx_within_tolerance(spark, any_dir, any_con, limit):
         assert math.isclose(r["lambda"], z * z / 0.4549364, rel_tol=1e-6)
 
 
-@pytest.mark.parametrize("limit", [S.EXACT_LIMIT, 0])
-def test_quantiles_approx_within_tolerance(spark, any_dir, any_con, limit):
+def test_quantiles_approx_within_tolerance(spark, any_dir, any_con):
     sf_dir, con = any_dir, any_con
     values = _values(con, None)
     df = S.approx_quantiles(S.all_population_scores(spark, sf_dir), ["trait", "population"], "x",
-                            S.QUANTILE_PROBS, exact_limit=limit)
+                            S.QUANTILE_PROBS)
     rows = df.collect()
     assert len(rows) == 4 * len(values)
     for r in rows:
@@ -73,11 +69,10 @@ def test_quantiles_approx_within_tolerance(spark, any_dir, any_con, limit):
         assert lo - 0.001 * n <= target <= hi + 0.001 * n
 
 
-@pytest.mark.parametrize("limit", [S.EXACT_LIMIT, 0])
-def test_thinned_qq_within_tolerance(spark, any_dir, any_con, limit):
+def test_thinned_qq_within_tolerance(spark, any_dir, any_con):
     sf_dir, con = any_dir, any_con
     scores = A.population_scores(A._with_trait(A.trait_extracts(spark, sf_dir, "neglog")))
-    rows = S.thinned_qq(scores, 1000, exact_limit=limit).collect()
+    rows = S.thinned_qq(scores, 1000).collect()
     ext = con.execute(f"SELECT trait, population, score FROM ({A._SCORES_NEGLOG_SQL}) s "
                       "WHERE score IS NOT NULL AND NOT isnan(score)").fetchall()
     values = {}
@@ -111,3 +106,19 @@ def test_normal_quantile_matches_python(spark):
         assert math.isclose(got[p], NormalDist().inv_cdf(p), rel_tol=1e-12, abs_tol=1e-15)
     edge = spark.createDataFrame([(0.0,), (1.0,), (None,)], "p double")
     assert all(r.z is None for r in with_normal_quantile(edge, "p", "z").collect())
+
+
+def test_sketch_is_exact_for_small_groups_and_close_for_large_ones(spark):
+    from pyspark.sql import functions as F
+    rows = spark.range(10).select(F.lit("small").alias("g"), F.col("id").cast("double").alias("x")).union(
+        spark.range(1_000_000).select(F.lit("large"), F.pmod(F.col("id") * 7919, F.lit(1_000_000)).cast("double")))
+    got = {(r.g, r.q): r.value for r in S.approx_quantiles(rows, ["g"], "x", [0.05, 0.5, 0.99]).collect()}
+    assert [got["small", q] for q in (0.05, 0.5, 0.99)] == [0, 4, 9]
+    for q in (0.05, 0.5, 0.99):
+        assert abs(got["large", q] - (q * 1_000_000 - 1)) <= 100
+
+
+def test_lambda_of_a_tiny_median(spark):
+    row = S.with_lambda(spark.createDataFrame([(1e-17,)], "median_p double")).first()
+    z = NormalDist().inv_cdf(0.5e-17)
+    assert math.isclose(row["lambda"], z * z / 0.4549364, rel_tol=1e-9)
