@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +19,8 @@ def select_columns(df: DataFrame, columns) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, pops=DEFAULT_POPS) -> DataFrame:
-    """Drop a row when beta or se is missing for any of ``pops``."""
-    subset = [f"{m}_{p}" for p in pops for m in ("beta", "se")]
-    return df.dropna(subset=subset)
+    """Drop a row when beta or se is NULL for any of ``pops``; NaN is a value."""
+    return df.where(reduce(and_, (F.col(f"{m}_{p}").isNotNull() for p in pops for m in ("beta", "se"))))
 
 
 def filter_confident(df: DataFrame, pops=DEFAULT_POPS) -> DataFrame:

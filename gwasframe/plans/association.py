@@ -238,10 +238,15 @@ def pvalue_underflow(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = population_scores(_with_trait(trait_extracts(spark, data_dir, "p")), scale="p")
     p = F.col("score")
     n_zero = F.count_if(p == F.lit(0.0))
-    return scores.groupBy("trait", "population").agg(
+    found = scores.groupBy("trait", "population").agg(
         n_zero.alias("n_zero"),
-        (n_zero > 0).alias("any_infinite"),
         F.max(F.when(is_scored(p) & (p > 0), p_to_neglog(p))).alias("max_finite_neglog10"))
+    # A trait without a confident row still has its rows.
+    groups = spark.createDataFrame([(t, pop) for t in TRAITS for pop in EXTRACT_POPS],
+                                   "trait string, population string")
+    return groups.join(F.broadcast(found), ["trait", "population"], "left").select(
+        "trait", "population", F.coalesce("n_zero", F.lit(0)).cast("long").alias("n_zero"),
+        (F.coalesce("n_zero", F.lit(0)) > 0).alias("any_infinite"), "max_finite_neglog10")
 
 
 def floor_zero_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:

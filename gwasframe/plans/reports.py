@@ -30,9 +30,13 @@ def divergence_long(by_chr: DataFrame, traits=tuple(TRAITS)) -> DataFrame:
 
 
 def divergence_matrix(long: DataFrame) -> DataFrame:
-    """One row per trait, one column per chromosome (``chr_1`` .. ``chr_X``)."""
+    """One row per trait, one column per chromosome (``chr_1`` .. ``chr_X``).
+
+    A trait without any chromosome has a row of missing values.
+    """
+    traits = long.sparkSession.createDataFrame([(t,) for t in TRAITS], "trait string")
     wide = long.groupBy("trait").pivot("chr", list(CHROMOSOMES)).agg(F.first("mean_abs_z", ignorenulls=True))
-    return wide.select("trait", *[F.col(c).alias(f"chr_{c}") for c in CHROMOSOMES])
+    return traits.join(F.broadcast(wide), "trait", "left").select("trait", *[F.col(c).alias(f"chr_{c}") for c in CHROMOSOMES])
 
 
 def divergence_summary(long: DataFrame) -> DataFrame:

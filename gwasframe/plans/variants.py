@@ -293,10 +293,12 @@ def low_confidence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_snapshot(df: DataFrame, trait: str, output_dir: str) -> str:
     """Write one typed trait table as Parquet split by chromosome; returns its folder.
 
-    Rows are clustered by chromosome first so each task writes few files.
+    Rows are gathered by chromosome first so each task writes few files; a
+    chromosome larger than the advisory partition size is split over several
+    tasks.
     """
     path = f"{output_dir}/snapshot/{TRAITS[trait][0]}"
-    write_columnar(df.withColumn("trait", F.lit(trait)).repartition("chr"), path, partition_by=["chr"])
+    write_columnar(df.withColumn("trait", F.lit(trait)).hint("rebalance", "chr"), path, partition_by=["chr"])
     return path
 
 
