@@ -35,7 +35,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _words(lines: DataFrame, *columns: str) -> DataFrame:
-    return lines.select(*columns, F.split("content", r"\s+").alias("words"))
+    blanks = F.translate("content", "\t\r\f\v", "    ")  # a split at one character needs no pattern matching
+    return lines.select(*columns, F.array_remove(F.split(blanks, " "), "").alias("words"))
 
 
 def _all_shingles() -> Column:
