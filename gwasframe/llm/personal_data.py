@@ -28,7 +28,7 @@ FORMATS = {
 }
 # What an undeclared identifier may look like: a run of letters, digits and
 # inner marks that holds a digit.
-IDENTIFIER = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]++(?:[._-][A-Za-z0-9]++)*+"
+IDENTIFIER = r"(?<![A-Za-z0-9])(?=[A-Za-z._-]*+[0-9])[A-Za-z0-9]++(?:[._-][A-Za-z0-9]++)*+"
 LEARNED = "id"
 LEAST_LENGTH, LEAST_DIGITS = 6, 4
 # Characters before an identifier in which its pattern lies.
