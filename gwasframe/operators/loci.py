@@ -1,28 +1,22 @@
 """Distance-based grouping of significant variants along a chromosome.
 
-Both operators need "neighbours within ``window`` base pairs".  Ordering a
-whole chromosome in one task would not survive a chromosome holding a third
-of the data, and listing all pairs would grow with the square of a dense
-region.  Instead positions are cut into buckets of ``window`` base pairs:
-every variant within ``window`` of a position lies in the same bucket or an
-adjacent one.  Each row is copied into its two neighbouring buckets, and a
-range window (``rangeBetween``) runs per bucket, so a window partition holds
-at most three buckets, whose size is bounded by the bucket width, not by the
-chromosome.
+Positions are cut into buckets of ``window`` base pairs. Variants of one
+bucket always lie within ``window`` of each other, and everything within
+``window`` of a position lies in its own bucket or a neighbouring one. Both
+operators therefore reduce the variants to a row or a few per bucket, a table
+whose size the length of the genome bounds, and meet that table again by a
+broadcast join. The work is linear in the variants, however dense a region is.
 
 * ``merge_regions`` joins neighbours whose gap is at most ``window`` into
   regions (single-linkage along the line), exactly.
-* ``greedy_clump`` reproduces greedy clumping (repeatedly take the strongest
-  remaining variant and remove everything within ``window`` of it) in
-  rounds: a variant that is the strongest among the remaining ones within
-  ``window`` on both sides is a lead of the greedy order; leads and their
-  neighbours are removed and the next round starts.  Each round is
-  checkpointed.  Every removed variant is finally credited to the strongest
-  lead within ``window``, which is the lead that removes it in greedy order.
+* ``greedy_clump`` gives the leads of greedy clumping (repeatedly take the
+  strongest remaining variant and remove everything within ``window`` of it).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,16 +25,13 @@ from gwasframe.session import ensure_checkpoint_dir
 DEFAULT_WINDOW = 500_000
 
 
-def _bucket(window: int) -> Column:
-    return F.floor(F.col("pos") / F.lit(window)).cast("long")
+def bucket(pos: str, window: int) -> Column:
+    return F.floor(F.col(pos) / F.lit(window)).cast("long")
 
 
-def _with_neighbour_copies(df: DataFrame, window: int, shifts=(-1, 0, 1)) -> DataFrame:
-    """Each row once per bucket in ``shifts`` around its own; ``_own`` marks the original."""
-    return (df.withColumn("_shift", F.explode(F.array(*[F.lit(s) for s in shifts])))
-              .withColumn("_home", _bucket(window) + F.col("_shift"))
-              .withColumn("_own", F.col("_shift") == 0)
-              .drop("_shift"))
+def neighbourhood(pos: str, window: int) -> Column:
+    """The bucket of a position and both neighbouring ones."""
+    return F.array(*[bucket(pos, window) + F.lit(i) for i in (-1, 0, 1)])
 
 
 def priority_key() -> Column:
@@ -51,74 +42,58 @@ def priority_key() -> Column:
 def merge_regions(cands: DataFrame, group_cols=("trait", "chr"), window: int = DEFAULT_WINDOW) -> DataFrame:
     """Label each candidate with ``region_start``: the first position of its region.
 
-    ``cands`` needs the group columns and ``pos``.  A position starts a
-    region when no candidate lies in [pos - window, pos).
+    ``cands`` needs the group columns and ``pos``.  A region ends where the
+    next candidate is more than ``window`` away.
     """
     g = list(group_cols)
-    copies = _with_neighbour_copies(cands, window, shifts=(0, 1))
-    before = Window.partitionBy(*g, "_home").orderBy("pos").rangeBetween(-window, -1)
-    flagged = (copies.withColumn("_n_before", F.count(F.lit(1)).over(before))
-                     .where(F.col("_own"))
-                     .withColumn("_start", F.when(F.col("_n_before") == 0, F.col("pos")))
-                     .drop("_n_before", "_own")
-                     .withColumnRenamed("_home", "_bucket"))
-    upto = Window.partitionBy(*g, "_bucket").orderBy("pos").rangeBetween(Window.unboundedPreceding, 0)
-    # Materialised once: both the bucket table and the final join read it.
+    # Written once: the buckets and the labelled rows both read it.
     ensure_checkpoint_dir(cands.sparkSession)
-    flagged = flagged.withColumn("_start_here", F.max("_start").over(upto)).checkpoint(eager=True)
-    # Last region start seen before each bucket: one row per non-empty bucket,
-    # bounded by chromosome length / window, so it is broadcast.
-    per_bucket = flagged.groupBy(*g, "_bucket").agg(F.max("_start").alias("_bucket_start"))
-    earlier = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.withColumn("_carry", F.max("_bucket_start").over(earlier)).drop("_bucket_start")
-    out = flagged.join(F.broadcast(carry), g + ["_bucket"])
-    return (out.withColumn("region_start", F.coalesce(F.col("_start_here"), F.col("_carry")))
-               .drop("_start", "_start_here", "_carry", "_bucket"))
-
+    rows = cands.withColumn("_bucket", bucket("pos", window)).checkpoint()
+    parts = rows.groupBy(*g, "_bucket").agg(F.min("pos").alias("_first"), F.max("pos").alias("_last"))
+    along = Window.partitionBy(*g).orderBy("_bucket")
+    gap = F.col("_first") - F.lag("_last").over(along)
+    starts = parts.withColumn("_opens", F.when(gap.isNull() | (gap > window), F.col("_first"))).select(
+        *g, "_bucket", F.max("_opens").over(along).alias("region_start"))
+    return rows.join(F.broadcast(starts), [*g, "_bucket"]).drop("_bucket")
 
-OPEN, LEAD, REMOVED = 0, 1, 2
 
+def with_reachable(rows: DataFrame, points: DataFrame, group_cols, window: int) -> DataFrame:
+    """Add ``_near``: the keys of the ``points`` within ``window`` of each row, null if there are none.
 
-def _near(state: DataFrame, g, window: int, value: Column, agg, name: str) -> DataFrame:
-    """Add ``name``: ``agg`` of ``value`` over all rows within ``window`` (same group)."""
-    copies = _with_neighbour_copies(state.withColumn("_v", value), window)
-    near = Window.partitionBy(*g, "_home").orderBy("pos").rangeBetween(-window, window)
-    return (copies.withColumn(name, agg("_v").over(near))
-                  .where(F.col("_own")).drop("_own", "_home", "_v"))
+    ``points`` has the group columns and ``_key`` (see ``priority_key``), with
+    at most a few points a bucket; they are broadcast.
+    """
+    g = list(group_cols)
+    reach = points.withColumn("_bucket", F.explode(neighbourhood("_key.p", window))).groupBy(*g, "_bucket").agg(
+        F.collect_list("_key").alias("_near"))
+    found = rows.withColumn("_bucket", bucket("pos", window)).join(F.broadcast(reach), [*g, "_bucket"], "left")
+    near = F.filter("_near", lambda k: F.abs(k["p"].cast("long") - F.col("pos").cast("long")) <= window)
+    return found.withColumn("_near", F.when(F.size(near) > 0, near)).drop("_bucket")
 
 
 def greedy_clump(cands: DataFrame, group_cols=("trait", "chr"), window: int = DEFAULT_WINDOW) -> DataFrame:
     """Leads of greedy distance clumping, with ``n_clumped`` per lead.
 
     ``cands`` needs the group columns, ``pos``, ``variant_id`` and ``score``
-    (one row per variant).  Every candidate carries a status (open, lead,
-    removed); each round is two bounded window passes over the candidates
-    still open and one checkpoint, and the driver only asks whether an open
-    candidate is left.
+    (one row per variant).  Only the strongest open variant of a bucket can
+    be the next lead there, and it is one unless an open variant within
+    ``window`` beats it.  Each round settles all such leads at once, removes
+    what lies within ``window`` of them and checkpoints the rest.  Every
+    variant counts for the strongest lead within ``window``, which is the
+    one that removes it in greedy order.
     """
     g = list(group_cols)
-    spark = cands.sparkSession
-    ensure_checkpoint_dir(spark)
-    status = F.col("_status")
-    state = (cands.withColumn("_key", priority_key())
-                  .withColumn("_status", F.lit(OPEN)).checkpoint(eager=True))
-    while state.where(status == OPEN).take(1):
-        # Only open candidates take part in a round; settled ones pass through.
-        settled = state.where(status != OPEN)
-        open_rows = state.where(status == OPEN)
-        # Strongest open candidate within the window on both sides.
-        best = _near(open_rows, g, window, F.col("_key"), F.min, "_best")
-        best = best.withColumn("_new", F.col("_key") == F.col("_best")).drop("_best")
-        hit = _near(best, g, window, F.when(F.col("_new"), F.lit(1)), F.max, "_hit")
-        decided = hit.select(
-            *cands.columns, "_key",
-            F.when(F.col("_new"), F.lit(LEAD))
-             .when(F.col("_hit").isNotNull(), F.lit(REMOVED))
-             .otherwise(F.lit(OPEN)).alias("_status"))
-        state = settled.unionByName(decided).checkpoint(eager=True)
-    # Credit every candidate to the strongest lead within the window.
-    credited = _near(state, g, window, F.when(status == LEAD, F.col("_key")), F.min, "_by")
-    counts = credited.groupBy(*g, "_by").agg(F.count(F.lit(1)).alias("n_clumped"))
-    leads = state.where(status == LEAD)
-    joined = leads.join(counts, [leads[c] == counts[c] for c in g] + [leads["_key"] == counts["_by"]])
-    return joined.select(*[leads[c] for c in cands.columns], counts["n_clumped"])
+    ensure_checkpoint_dir(cands.sparkSession)
+    every = cands.withColumn("_key", priority_key()).checkpoint()
+    left, rounds = every, []
+    while left.take(1):
+        best = left.groupBy(*g, bucket("pos", window).alias("_bucket")).agg(F.min("_key").alias("_key")).drop("_bucket")
+        beaten = with_reachable(left, best, g, window).select(
+            *g, F.explode(F.filter("_near", lambda k: F.col("_key") < k)).alias("_key")).distinct()
+        leads = best.join(beaten, [*g, "_key"], "left_anti").checkpoint()
+        rounds.append(leads)
+        left = with_reachable(left, leads, g, window).where("_near IS NULL").drop("_near").checkpoint()
+    leads = reduce(DataFrame.union, rounds, every.select(*g, "_key").limit(0))
+    counts = with_reachable(every, leads, g, window).groupBy(*g, F.array_min("_near").alias("_key")).agg(
+        F.count(F.lit(1)).alias("n_clumped"))
+    return every.join(F.broadcast(counts), [*g, "_key"]).select(*cands.columns, "n_clumped")

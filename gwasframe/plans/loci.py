@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasframe.functions import chr_index, effect_z, is_confident, is_significant, variant_id
-from gwasframe.operators.loci import DEFAULT_WINDOW, greedy_clump, merge_regions
+from gwasframe.operators.loci import (
+    DEFAULT_WINDOW,
+    bucket,
+    greedy_clump,
+    merge_regions,
+    neighbourhood,
+    priority_key,
+    with_reachable,
+)
 from gwasframe.operators.reshape import union_all
 from gwasframe.plans.divergence import ancestry_divergence, divergence_variant_scores
 from gwasframe.schema import KEY_COLUMNS, TRAITS
@@ -88,12 +96,11 @@ def lead_pairs(tg_leads: DataFrame, db_leads: DataFrame, window: int = DEFAULT_W
     chromosome and a ``window``-wide bucket (each diabetes lead is offered to
     its own and both neighbouring buckets), then an exact distance filter.
     """
-    bucket = F.floor(F.col("pos") / F.lit(window)).cast("long")
     left = tg_leads.select("chr", F.col("pos").alias("tg_pos"), F.col("variant_id").alias("tg_variant_id"),
-                           F.col("neglog10_pval_EUR").alias("tg_neglog10_pval_EUR"), bucket.alias("_b"))
+                           F.col("neglog10_pval_EUR").alias("tg_neglog10_pval_EUR"), bucket("pos", window).alias("_b"))
     right = db_leads.select("chr", F.col("pos").alias("db_pos"), F.col("variant_id").alias("db_variant_id"),
                             F.col("neglog10_pval_EUR").alias("db_neglog10_pval_EUR"),
-                            F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("_b"))
+                            F.explode(neighbourhood("pos", window)).alias("_b"))
     pairs = left.join(right, ["chr", "_b"]).drop("_b")
     dist = F.abs(F.col("tg_pos").cast("long") - F.col("db_pos").cast("long"))
     return pairs.where(dist <= F.lit(window)).withColumn("distance", dist)
@@ -117,22 +124,13 @@ def credit_to_leads(rows: DataFrame, leads: DataFrame, window: int = DEFAULT_WIN
 
     ``rows`` needs ``chr`` and ``pos``; ``leads`` needs ``chr``, ``pos``,
     ``variant_id`` and ``neglog10_pval_EUR``.  Leads are more than
-    ``window`` apart, so each row meets at most three leads in the bucketed
-    equi-join; rows with no lead in reach are dropped.  Adds
-    ``lead_variant_id`` and ``lead_pos``.
+    ``window`` apart, so few are in reach of a row; rows with none are
+    dropped.  Adds ``lead_variant_id`` and ``lead_pos``.
     """
-    bucket = F.floor(F.col("pos") / F.lit(window)).cast("long")
-    keyed = rows.withColumn("_row", F.monotonically_increasing_id()).withColumn("_b", bucket)
-    near = leads.select("chr", F.col("pos").alias("lead_pos"), F.col("variant_id").alias("lead_variant_id"),
-                        F.col("neglog10_pval_EUR").alias("_lead_score"),
-                        F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("_b"))
-    pairs = keyed.join(F.broadcast(near), ["chr", "_b"]).where(
-        F.abs(F.col("pos").cast("long") - F.col("lead_pos").cast("long")) <= F.lit(window))
-    strongest = F.struct(-F.col("_lead_score"), F.col("lead_pos"), F.col("lead_variant_id"))
-    best = pairs.groupBy("_row").agg(F.min(strongest).alias("_lead"))
-    out = pairs.join(best, "_row").where(
-        F.struct(-F.col("_lead_score"), F.col("lead_pos"), F.col("lead_variant_id")) == F.col("_lead"))
-    return out.drop("_row", "_b", "_lead", "_lead_score")
+    points = leads.withColumnRenamed("neglog10_pval_EUR", "score").select("chr", priority_key().alias("_key"))
+    near = with_reachable(rows, points, ["chr"], window).where("_near IS NOT NULL")
+    lead = F.array_min("_near")
+    return near.select(*rows.columns, lead["v"].alias("lead_variant_id"), lead["p"].alias("lead_pos"))
 
 
 def divergence_by_locus(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
