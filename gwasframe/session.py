@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="gwasframe-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def new_shared_folder(spark: SparkSession) -> str:
+    """The path of a fresh folder that all executors can reach."""
+    return f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4()}"

@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 
 def write_result(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headered CSV parts, one per task."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite ``path`` with headered CSV parts, one per task; text keeps its white space."""
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -35,7 +36,8 @@ def write_report(df: DataFrame, path: str, order_by: list, partition_by=()) -> N
         writer = shaped.write.partitionBy(*partition_by)
     else:
         writer = df.repartition(1).sortWithinPartitions(*order_by).write
-    writer.mode("overwrite").option("header", True).csv(path)
+    (writer.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_columnar(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

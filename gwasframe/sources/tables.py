@@ -9,12 +9,20 @@ touches, so they cannot stand in for this check.
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gwasframe.schema import TRAITS, column_type, layout_columns, layout_schema
 
 
+# Files whose first lines are fetched at the same time.
+HEADERS_AT_ONCE = 64
+
+
 class LayoutError(ValueError):
     """A file's header does not match its declared layout."""
 
@@ -62,19 +70,21 @@ def file_headers(spark: SparkSession, path: str, sep: str = "\t") -> dict[str, l
     jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
     fs, files = _input_files(spark, path)
-    headers = {}
-    for f in files:
+
+    def first_line(f) -> str | None:
         stream = fs.open(f)
         codec = codecs.getCodec(f)
         if codec is not None:
             stream = codec.createInputStream(stream)
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         try:
-            line = reader.readLine()
+            return reader.readLine()
         finally:
             reader.close()
-        headers[f.toString()] = [] if line is None else line.rstrip("\r").split(sep)
-    return headers
+
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        lines = list(pool.map(first_line, files))
+    return {f.toString(): [] if line is None else line.rstrip("\r").split(sep) for f, line in zip(files, lines)}
 
 
 def _header(spark: SparkSession, path: str, sep: str) -> list[str]:
@@ -95,18 +105,52 @@ def read_undeclared(spark: SparkSession, path: str, sep: str = "\t") -> DataFram
 
     A header equal to a known layout is read with that layout.  Otherwise
     each column's type comes from its name (``pos`` integer, flags boolean,
-    statistics double, keys text) and unknown names stay text; no scan is
-    spent inferring types.  ``df.schema`` then shows the types.
+    statistics double, keys text); where a name is unknown, one scan infers
+    the type from the values.  ``df.schema`` then shows the types.
     """
     found = _header(spark, path, sep)
     for kind in ("quantitative", "case_control"):
         if found == layout_columns(kind):
             return read_sumstats(spark, path, kind, sep)
     known = {c for k in ("quantitative", "case_control") for c in layout_columns(k)}
-    schema = T.StructType([T.StructField(c, column_type(c) if c in known else T.StringType(), True)
-                           for c in found])
-    return (spark.read.schema(schema).option("sep", sep).option("header", True)
-            .option("nullValue", "NA").option("nanValue", "NaN").csv(path))
+    types = [column_type(c) for c in found]
+    if not known.issuperset(found):
+        values = spark.read.option("sep", sep).option("header", True).option("nullValue", "NA")
+        inferred = values.option("inferSchema", True).csv(path).schema
+        types = [t if c in known else f.dataType for c, t, f in zip(found, types, inferred)]
+    return _read_text(spark, path, T.StructType([T.StructField(c, t) for c, t in zip(found, types)]), sep)
+
+
+def _read_text(spark: SparkSession, path: str, schema: T.StructType, sep: str) -> DataFrame:
+    """Typed rows of delimited text with a header; a value or line that doesn't fit fails the job.
+
+    ``NA`` is null. Other text is taken as it stands, empty text, quotes and
+    white space included, which a CSV reader would change.
+    """
+    lines = spark.read.text(path).where((F.col("value") != sep.join(schema.names)) & (F.col("value") != ""))
+    fields = F.split("value", re.escape(sep), -1)
+    fits = F.size(fields) == len(schema)
+    split = lines.select(F.when(fits, fields).otherwise(F.raise_error(F.concat(
+        F.lit(f"{path}: not {len(schema)} fields: "), "value"))).alias("f"))
+
+    def typed(i: int, dtype: T.DataType) -> str:
+        value = f"f[{i}]"
+        if not isinstance(dtype, T.StringType):
+            value = f"coalesce(try_cast({value} AS {dtype.simpleString()}), raise_error('unreadable value: ' || {value}))"
+        return f"CASE WHEN f[{i}] <> 'NA' THEN {value} END"
+
+    names = [f.name.replace("`", "``") for f in schema]
+    return split.selectExpr(*[f"{typed(i, f.dataType)} AS `{n}`" for i, (f, n) in enumerate(zip(schema, names))])
+
+
+def write_sumstats_text(df: DataFrame, path: str, sep: str = "\t") -> None:
+    """Overwrite ``path`` with gzip-compressed delimited text that ``read_sumstats`` reads back unchanged.
+
+    Null is ``NA``. Text must not hold the separator or line breaks.
+    """
+    (df.write.mode("overwrite").option("sep", sep).option("header", True).option("compression", "gzip")
+       .option("nullValue", "NA").option("emptyValue", "").option("quote", "")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_sumstats(spark: SparkSession, path: str, kind: str | None, sep: str = "\t") -> DataFrame:
@@ -133,10 +177,7 @@ def read_sumstats(spark: SparkSession, path: str, kind: str | None, sep: str = "
     schema = layout_schema(kind)
     if _is_text(path) or any(_is_text(n) for n in names):
         check_header(_header(spark, path, sep), kind, path)
-        return (spark.read.schema(schema)
-                .option("sep", sep).option("header", True)
-                .option("nullValue", "NA").option("nanValue", "NaN")
-                .option("mode", "FAILFAST").csv(path))
+        return _read_text(spark, path, schema, sep)
     df = spark.read.parquet(path)
     check_header(df.columns, kind, path)
     wrong = [f.name for f, g in zip(df.schema.fields, schema.fields)

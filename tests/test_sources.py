@@ -85,7 +85,7 @@ def test_divergence_job_on_text_inputs(spark, sf_dir, con, out_dir):
     assert res["stage_counts"] == expected
 
 
-def test_undeclared_layout_is_read_by_name(spark, data_root, out_dir):
+def test_undeclared_layout_is_read_by_name_and_else_by_value(spark, data_root, out_dir):
     src = spark.read.parquet(f"{data_root}/sf0.001/casecontrol_sumstats.parquet")
     folder = _as_tsv(src, os.path.join(out_dir, "known"))
     assert read_sumstats(spark, os.path.join(folder, "*.csv.gz"), None).schema == \
@@ -93,7 +93,7 @@ def test_undeclared_layout_is_read_by_name(spark, data_root, out_dir):
     odd = _as_tsv(src.select("chr", "pos", "beta_EUR", F.col("low_confidence_EUR").alias("note")),
                   os.path.join(out_dir, "other"))
     df = read_sumstats(spark, os.path.join(odd, "*.csv.gz"), None)
-    assert [f.dataType.typeName() for f in df.schema.fields] == ["string", "integer", "double", "string"]
+    assert [f.dataType.typeName() for f in df.schema.fields] == ["string", "integer", "double", "boolean"]
     assert df.count() == src.count()
 
 
