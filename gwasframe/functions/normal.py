@@ -1,6 +1,7 @@
-"""Standard normal quantile as a Spark expression.
+"""The standard normal distribution and its quantile as Spark expressions.
 
-Spark has no inverse normal distribution function.  This is Wichura's
+Spark has neither.  The distribution function sums its power series; the
+quantile is Wichura's
 algorithm AS 241 (PPND16, Applied Statistics 37, 1988), whose rational
 approximations are accurate to about 1e-16; it is built from arithmetic,
 ``log`` and ``sqrt`` only, so it runs inside generated code.
@@ -8,9 +9,15 @@ approximations are accurate to about 1e-16; it is built from arithmetic,
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Beyond this distance from 0 the distribution function is 0 or 1 to 12 decimals,
+# and up to it so many terms of the series are exact.
+_SERIES_LIMIT, _SERIES_TERMS = 7.0, 150
+
 # AS 241 coefficients, lowest degree first: central region |p - 0.5| <= 0.425.
 _A = (3.3871328727963666080e0, 1.3314166789178437745e+2, 1.9715909503065514427e+3, 1.3731693765509461125e+4,
       4.5921953931549871457e+4, 6.7265770927008700853e+4, 3.3430575583588128105e+4, 2.5090809287301226727e+3)
@@ -55,3 +62,15 @@ def with_normal_quantile(df: DataFrame, p: str, out: str) -> DataFrame:
     z = (F.when((pc <= F.lit(0.0)) | (pc >= F.lit(1.0)) | F.isnan(pc), F.lit(None).cast("double"))
          .when(F.abs(F.col("_nq_q")) <= F.lit(0.425), central).otherwise(tail))
     return staged.withColumn(out, z).drop("_nq_q", "_nq_r", "_nq_c", "_nq_m", "_nq_f")
+
+
+def normal_cdf(x: Column) -> Column:
+    """P(Z <= x) for a standard normal Z, to an absolute error of about 1e-12."""
+    def add_term(s: Column, k: Column) -> Column:
+        term = s["term"] * x * x / (2 * k + 1)
+        return F.struct(term.alias("term"), (s["total"] + term).alias("total"))
+
+    total = F.aggregate(F.sequence(F.lit(1), F.lit(_SERIES_TERMS)),
+                        F.struct(x.alias("term"), x.alias("total")), add_term, lambda s: s["total"])
+    inner = 0.5 + total * F.exp(-x * x / 2) / math.sqrt(2 * math.pi)
+    return F.when(x > _SERIES_LIMIT, 1.0).when(x < -_SERIES_LIMIT, 0.0).otherwise(inner)
