@@ -16,15 +16,18 @@ other shuffle is the small per-chromosome aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gwasframe.functions import effect_z, is_divergent, is_significant, variant_id
+from gwasframe.functions import effect_z, is_confident, is_divergent, is_significant, variant_id
 from gwasframe.operators.filters import clean_pair, filter_significant
 from gwasframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from gwasframe.operators.reshape import union_all
 from gwasframe.schema import (
+    CASE_CONTROL_POPULATIONS,
     DIVERGENCE_CRITICAL_Z,
     KEY_COLUMNS,
     SIGNIFICANCE_THRESHOLD,
@@ -82,8 +85,8 @@ def score_divergence(joined: DataFrame, traits=("triglyceride", "diabetes"), pop
     return out
 
 
-def divergence_by_chr(scored: DataFrame, traits=("triglyceride", "diabetes")) -> DataFrame:
-    """Per chromosome: mean |z| and mean heterogeneity per trait, and the row count.
+def divergence_by_chr(scored: DataFrame, traits=("triglyceride", "diabetes"), by=("chr",)) -> DataFrame:
+    """Per chromosome (or ``by``): mean |z| and mean heterogeneity per trait, and the row count.
 
     Means skip NULLs; the significance flags filter nothing.
     """
@@ -91,7 +94,7 @@ def divergence_by_chr(scored: DataFrame, traits=("triglyceride", "diabetes")) ->
     aggs += [F.avg(f"{TRAIT_PREFIX[t]}_neglog10_pval_heterogeneity_hq").alias(
         f"mean_{TRAIT_PREFIX[t]}_heterogeneity_hq") for t in traits]
     aggs.append(F.count(F.lit(1)).alias("num_variants"))
-    return scored.groupBy("chr").agg(*aggs)
+    return scored.groupBy(*by).agg(*aggs)
 
 
 def ancestry_divergence(tables: dict[str, DataFrame], lead_trait: str = "triglyceride",
@@ -267,6 +270,46 @@ def divergence_all_population_pairs(spark: SparkSession, data_dir: str) -> DataF
     return union_all(all_population_pairs(read_trait(spark, data_dir, t), t) for t in TRAITS)
 
 
+def divergence_of_pairs(tables: dict[str, DataFrame], pairs, lead_trait: str = "triglyceride") -> DataFrame:
+    """The chromosome summary for each of the population ``pairs``.
+
+    The traits are joined once for all pairs, at the lead trait's
+    EUR-significant variants; a pair then counts the rows that are complete
+    and confident for both its populations in both traits.
+    """
+    pops = sorted({p for pair in pairs for p in pair})
+    measures = [f"{m}_{p}" for m in ("beta", "se", "low_confidence") for p in pops]
+    measures.append("neglog10_pval_heterogeneity_hq")
+    sides = {}
+    for trait, df in tables.items():
+        rows = filter_significant(df, "EUR") if trait == lead_trait else df
+        side = rows.select(*KEY_COLUMNS, *[F.col(m).alias(f"{TRAIT_PREFIX[trait]}_{m}") for m in measures])
+        sides[trait] = broadcast_if_small(side) if trait == lead_trait else side
+    lead, other = sides.pop(lead_trait), *sides.values()
+    joined = lead.join(other, list(KEY_COLUMNS))
+
+    def scores(a: str, b: str) -> Column:
+        complete, z = F.lit(True), []
+        for trait in tables:
+            t = TRAIT_PREFIX[trait]
+            effects = [f"{t}_beta_{a}", f"{t}_se_{a}", f"{t}_beta_{b}", f"{t}_se_{b}"]
+            complete &= is_confident(f"{t}_low_confidence_{a}", f"{t}_low_confidence_{b}")
+            for e in effects:
+                complete &= F.col(e).isNotNull()
+            z.append(effect_z(*effects).alias(f"z_{trait}"))
+        return F.struct(F.lit(a).alias("pop_a"), F.lit(b).alias("pop_b"), complete.alias("complete"), *z)
+
+    heterogeneity = [f"{p}_neglog10_pval_heterogeneity_hq" for p in TRAIT_PREFIX.values()]
+    scored = joined.select("chr", *heterogeneity, F.inline(F.array(*[scores(a, b) for a, b in pairs])))
+    return divergence_by_chr(scored.where("complete"), by=("pop_a", "pop_b", "chr"))
+
+
+def divergence_by_chromosome_pair(spark: SparkSession, data_dir: str,
+                                  pairs=tuple(combinations(CASE_CONTROL_POPULATIONS, 2))) -> DataFrame:
+    """The chromosome summary for chosen population pairs, by default all that both traits have."""
+    return divergence_of_pairs(_tables(spark, data_dir), pairs)
+
+
 def _significant_clean(df: DataFrame, need_chr: bool = True) -> DataFrame:
     rows = filter_significant(clean_pair(df, PAIR), "EUR")
     return rows.where(F.col("chr").isNotNull()) if need_chr else rows

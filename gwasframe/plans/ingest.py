@@ -8,12 +8,14 @@ lines that cannot be read, with the reason.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gwasframe.functions import effect_z, is_confident, is_significant
 from gwasframe.operators.joins import broadcast_if_small
-from gwasframe.operators.reshape import melt_populations
-from gwasframe.schema import QUANT_POPULATIONS
+from gwasframe.operators.reshape import melt_populations, union_all
+from gwasframe.schema import DEFAULT_POPS, DIVERGENCE_CRITICAL_Z, QUANT_POPULATIONS
 from gwasframe.sources.lines import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
@@ -21,11 +23,13 @@ from gwasframe.sources.lines import (
     deliveries,
     delivery_headers,
     latest_accepted,
+    layout_of,
     parse_delivery_lines,
     parse_lines,
     phenocode_of,
     strip_cr,
 )
+from gwasframe.session import ensure_checkpoint_dir
 from gwasframe.sources.tables import read_table
 
 # Columns of the typed rows returned by the ingestion job.
@@ -72,24 +76,48 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
-def write_by_file(df: DataFrame, path: str) -> None:
-    """Write rows split by ``file_name``, replacing only the files present in ``df``."""
+def write_by_file(df: DataFrame, path: str, delivered: DataFrame) -> None:
+    """Write rows split by ``file_name``, replacing those of every ``delivered`` file.
+
+    Where an earlier delivery left rows and the new one has none, a row that
+    holds nothing but the file's name takes their place; ``read_by_file``
+    skips such rows.
+    """
+    try:
+        old = df.sparkSession.read.schema("file_name string").parquet(path)
+    except AnalysisException:  # nothing written so far
+        old = None
+    if old is not None:
+        emptied = (old.distinct().join(delivered.select("file_name"), "file_name", "left_semi")
+                   .join(df.select("file_name"), "file_name", "left_anti").checkpoint())
+        df = df.unionByName(emptied, allowMissingColumns=True)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("file_name").parquet(path))
 
 
+def read_by_file(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``write_by_file`` has left, of all files' latest deliveries."""
+    return spark.read.parquet(path).where("line_no IS NOT NULL")
+
+
 def ingest(lines: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Typed rows of every accepted file (the CSA and EUR columns).
 
     With ``output_dir``: all layout columns are written per layout under
     ``typed/<layout>`` and bad lines under ``quarantine``, each split by
-    file so a new delivery replaces only its own file's rows.
+    file so a new delivery replaces all rows of its own file and no others
+    (see ``read_by_file``).
     """
-    parsed = parse_accepted(lines)
     if output_dir:
-        for kind, df in parsed.items():
-            write_by_file(good_rows(df), f"{output_dir}/typed/{kind}")
-            write_by_file(bad_lines(df), f"{output_dir}/quarantine/{kind}")
+        ensure_checkpoint_dir(lines.sparkSession)
+        written = []
+        for kind, df in parse_accepted(lines).items():
+            delivered = lines.where(layout_of(F.col("file_name")) == kind)
+            parsed = df.checkpoint()  # both outputs read it
+            write_by_file(good_rows(parsed), f"{output_dir}/typed/{kind}", delivered)
+            write_by_file(bad_lines(parsed), f"{output_dir}/quarantine/{kind}", delivered)
+            written.append(good_rows(parsed).select(*INGEST_COLUMNS))
+        return union_all(written)
     both = parse_lines(accepted_data_lines(lines), INGEST_COLUMNS[3:])
     return good_rows(both).withColumn("phenocode", phenocode_of(F.col("file_name"))).select(*INGEST_COLUMNS)
 
@@ -99,6 +127,40 @@ def ingest_sumstats_files(spark: SparkSession, data_dir: str, output_dir: str |
     return ingest(read_table(spark, data_dir, "sumstats_lines"), output_dir)
 
 
+def delivered_divergence(lines: DataFrame, phenotypes: DataFrame) -> DataFrame:
+    """CSA-versus-EUR divergence at the EUR-significant variants of every delivered trait.
+
+    One row per trait code with an accepted file, beside the manifest's
+    sample sizes; a trait's header line brings it in even when no data line
+    is good.
+    """
+    accepted = broadcast_if_small(latest_accepted(lines))
+    pair = ["beta_CSA", "se_CSA", "beta_EUR", "se_EUR"]
+    parsed = parse_lines(lines.join(accepted, ["file_name", "landed_at"]),
+                         ["pos", *pair, "neglog10_pval_EUR", "low_confidence_CSA", "low_confidence_EUR"])
+    good = F.col("reason").isNull() & (F.col("line_no") > 1)
+    used = good & is_confident("low_confidence_CSA", "low_confidence_EUR") & is_significant("neglog10_pval_EUR")
+    for c in pair:
+        used &= F.col(c).isNotNull()
+    z = effect_z(*pair)
+    scored = parsed.select(phenocode_of(F.col("file_name")).alias("phenocode"), good.alias("good"), used.alias("used"),
+                           F.when(used & ~F.isnan(z), F.abs(z)).alias("z"))
+    found = scored.groupBy("phenocode").agg(
+        F.count_if("good").alias("n_loaded"), F.count_if("used").alias("num_variants"),
+        F.count_if(F.col("z") > DIVERGENCE_CRITICAL_Z).alias("n_divergent"), F.avg("z").alias("mean_abs_z"))
+    # The manifest has one row per trait and does not grow with the data.
+    manifest = phenotypes.select("phenocode", "trait_type", "description",
+                                 *[F.col(f"n_cases_{p}").cast("long").alias(f"n_cases_{p}") for p in DEFAULT_POPS])
+    return found.join(F.broadcast(manifest), "phenocode", "left").select(
+        *manifest.columns, "n_loaded", "num_variants", "n_divergent", "mean_abs_z")
+
+
+def divergence_delivered_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The divergence test on every delivered trait, beside its sample sizes."""
+    return delivered_divergence(read_table(spark, data_dir, "sumstats_lines"),
+                                read_table(spark, data_dir, "phenotypes"))
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Bad data lines of accepted latest deliveries, with their reason."""
     return bad_lines(parse_lines(accepted_data_lines(lines), ["pos"]))
@@ -116,12 +178,12 @@ def _is_int(v):
     return v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull()
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
-    """Each header column's type inferred from the values of the latest delivery.
+def profile_columns(lines: DataFrame) -> DataFrame:
+    """Each header column's inferred type, missing values and range in the latest delivery.
 
     Values come from lines with the header's field count that differ from
-    the header; ``NA`` is skipped.  All fields are exploded and reduced by
-    one aggregate per file and position.
+    the header; ``NA`` is missing.  All fields are exploded and reduced by
+    one aggregate per file and position.  Ranges leave NaN out.
     """
     latest = deliveries(lines).groupBy("file_name").agg(
         F.max_by(F.struct("landed_at", "header"), "landed_at").alias("_d"))
@@ -131,19 +193,36 @@ def infer_types(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("line_no") > 1).join(heads, ["file_name", "landed_at"])
     text = strip_cr(F.col("line"))
     data = data.where((text != F.col("header")) & (F.size(F.split(text, "\t", -1)) == F.col("_n")))
-    values = data.select("file_name", F.posexplode(F.split(text, "\t", -1)).alias("_pos", "v")).where(
-        F.col("v") != F.lit("NA"))
+    fields = data.select("file_name", F.posexplode(F.split(text, "\t", -1)).alias("_pos", "_field"))
+    values = fields.withColumn("v", F.when(F.col("_field") != F.lit("NA"), F.col("_field")))
     v = F.col("v")
+    number = F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
     stats = values.groupBy("file_name", "_pos").agg(
-        F.bool_and(_is_int(v)).alias("_int"),
+        F.bool_and(F.when(v.isNotNull(), _is_int(v))).alias("_int"),
         F.bool_and(v.rlike(DECIMAL_PATTERN) | (v == F.lit("NaN"))).alias("_dec"),
-        F.bool_and(F.lower(v).isin("true", "false")).alias("_bool"))
+        F.bool_and(F.lower(v).isin("true", "false")).alias("_bool"),
+        F.count(v).alias("n_values"), F.count_if(v.isNull()).alias("n_missing"),
+        F.min(number).alias("_min"), F.max(number).alias("_max"))
     names = heads.select("file_name", F.posexplode(F.split("header", "\t", -1)).alias("_pos", "column_name"))
     out = names.join(stats, ["file_name", "_pos"], "left")
     kind = (F.when(F.col("_int"), "int").when(F.col("_dec"), "double").when(F.col("_bool"), "boolean")
             .otherwise("string"))
+    is_number = F.coalesce(F.col("_int") | F.col("_dec"), F.lit(False))
     return out.select("file_name", (F.col("_pos") + 1).cast("int").alias("position"), "column_name",
-                      kind.alias("inferred_type"))
+                      kind.alias("inferred_type"),
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_values", "n_missing")],
+                      F.when(is_number, F.col("_min")).alias("min_value"),
+                      F.when(is_number, F.col("_max")).alias("max_value"))
+
+
+def infer_types(lines: DataFrame) -> DataFrame:
+    """Each header column's type inferred from the values of the latest delivery."""
+    return profile_columns(lines).select("file_name", "position", "column_name", "inferred_type")
+
+
+def profile_undeclared_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types, missing values and ranges of every delivered column, whether its layout is known or not."""
+    return profile_columns(read_table(spark, data_dir, "sumstats_lines"))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ one row per column or population.  Nothing here collects variant rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,14 +124,14 @@ def allele_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("trait", "rank", "ref", "alt", "n")
 
 
-def mean_allele_frequency_of(df: DataFrame, trait: str) -> DataFrame:
-    """Mean and non-missing count of each population's allele frequency."""
+def mean_allele_frequency_of(df: DataFrame, trait: str, by=()) -> DataFrame:
+    """Mean and non-missing count of each population's allele frequency, per value of ``by``."""
     pops = populations_of(df.columns)
     cols = {p: frequency_column(_kind(trait), p) for p in pops}
-    agg = df.selectExpr(*[f"avg({q(c)}) AS _a_{p}" for p, c in cols.items()],
-                        *[f"count({q(c)}) AS _n_{p}" for p, c in cols.items()])
+    agg = df.groupBy(*by).agg(*[F.avg(c).alias(f"_a_{p}") for p, c in cols.items()],
+                              *[F.count(c).alias(f"_n_{p}") for p, c in cols.items()])
     items = [(p, (f"_a_{p}", f"_n_{p}")) for p in pops]
-    return unpivot_row(agg, [], items, ["population", "mean_af", "n"])
+    return unpivot_row(agg, by, items, ["population", "mean_af", "n"])
 
 
 def mean_allele_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +139,12 @@ def mean_allele_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_trait(spark, data_dir, mean_allele_frequency_of)
 
 
+def allele_frequency_by_chr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean alternate allele frequency per trait, population and chromosome."""
+    out = per_trait(spark, data_dir, lambda df, t: mean_allele_frequency_of(df, t, ["chr"]))
+    return out.select("trait", "population", "chr", "mean_af", "n")
+
+
 def distinct_values(df: DataFrame, column: str = "chr") -> DataFrame:
     """Distinct values of a column with their row counts; NULL is a value."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -175,7 +181,8 @@ def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     Sections: file sizes, preview, missing values, allele pairs and allele
     frequencies.  With ``output_dir`` every section is written as one
     ordered CSV file.  The returned DataFrame stacks the sections as
-    (section, trait, item, value) rows, one small result.
+    (section, trait, item, measure, value) rows, one small result; values
+    are text, because a preview shows text and numbers.
     """
     sections = {
         "file_profile": file_profile(spark, data_dir),
@@ -191,18 +198,24 @@ def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None =
                   "allele_frequency": ["trait", "population"]}
         for name, df in sections.items():
             write_report(df, f"{output_dir}/profile_{name}", orders[name])
-    fp = sections["file_profile"]
-    parts = [
-        fp.select(F.lit("file_profile").alias("section"), F.lit(None).cast("string").alias("trait"),
-                  F.col("file_name").alias("item"), F.col("n_rows").cast("double").alias("value")),
-        sections["missing_counts"].select(F.lit("missing_counts").alias("section"), "trait",
-                                          F.col("column_name").alias("item"), F.col("n_missing").cast("double").alias("value")),
-        sections["allele_pairs"].select(F.lit("allele_pairs").alias("section"), "trait",
-                                        F.concat_ws(">", "ref", "alt").alias("item"), F.col("n").cast("double").alias("value")),
-        sections["allele_frequency"].select(F.lit("allele_frequency").alias("section"), "trait",
-                                            F.col("population").alias("item"), F.col("mean_af").alias("value")),
-    ]
-    return union_all(parts)
+    no_trait = F.lit(None).cast("string")
+    return union_all([
+        _measures(sections["file_profile"], "file_profile", no_trait, F.concat_ws(" ", "file_name", "landed_at"),
+                  ["n_bytes", "n_lines", "n_rows"]),
+        _measures(sections["preview"], "preview", F.col("trait"), F.col("row_order"), PREVIEW_COLUMNS),
+        _measures(sections["missing_counts"], "missing_counts", F.col("trait"), F.col("column_name"),
+                  ["n_missing", "n_rows"]),
+        _measures(sections["allele_pairs"], "allele_pairs", F.col("trait"), F.concat_ws(">", "ref", "alt"), ["n"]),
+        _measures(sections["allele_frequency"], "allele_frequency", F.col("trait"), F.col("population"),
+                  ["mean_af", "n"]),
+    ])
+
+
+def _measures(df: DataFrame, section: str, trait: Column, item: Column, measures) -> DataFrame:
+    """One ``(section, trait, item, measure, value)`` row per row and measure."""
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("string").alias("value")) for m in measures])
+    return df.select(F.lit(section).alias("section"), trait.alias("trait"), item.cast("string").alias("item"),
+                     F.inline(pairs))
 
 
 # Reference SQL (DuckDB dialect) for the profiles above.
@@ -232,6 +245,10 @@ MEAN_ALLELE_FREQUENCY_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS trait, '{p}' AS population, avg({fmt.format(p=p)}) AS mean_af, count({fmt.format(p=p)}) AS n "
     f"FROM {tbl}" for t, tbl, pops, fmt in (_QUANT, _CC) for p in pops)
 
+ALLELE_FREQUENCY_BY_CHR_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS trait, '{p}' AS population, chr, avg({fmt.format(p=p)}) AS mean_af, "
+    f"count({fmt.format(p=p)}) AS n FROM {tbl} GROUP BY chr" for t, tbl, pops, fmt in (_QUANT, _CC) for p in pops)
+
 DISTINCT_CHROMOSOMES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS trait, chr, count(*) AS n_rows FROM {tbl} GROUP BY chr" for t, tbl, _, _ in (_QUANT, _CC))
 

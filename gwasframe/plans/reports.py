@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gwasframe.functions import chr_index
+from gwasframe.operators.reshape import union_all
 from gwasframe.plans.divergence import (
     DIVERGENCE_BY_CHROMOSOME_SQL,
     by_chr_schema,
@@ -18,6 +19,7 @@ from gwasframe.plans.divergence import (
     pearson,
 )
 from gwasframe.schema import CHROMOSOMES, TRAITS
+from gwasframe.session import ensure_checkpoint_dir
 from gwasframe.sources.results import read_result, write_report
 
 
@@ -94,7 +96,8 @@ def divergence_report(spark: SparkSession, data_dir: str, output_dir: str | None
     """Bar, heatmap, cross-check and summary tables of the divergence findings.
 
     With ``output_dir`` each table is written as one ordered CSV file.  The
-    returned DataFrame is the per-trait summary.
+    returned DataFrame stacks all tables as (table, row, measure, value)
+    rows, values as text.
     """
     by_chr = divergence_by_chromosome(spark, data_dir)
     if output_dir:
@@ -107,8 +110,19 @@ def divergence_report(spark: SparkSession, data_dir: str, output_dir: str | None
                   "crosscheck": ["chr"], "summary": ["trait"]}
         for name, df in tables.items():
             write_report(df, f"{output_dir}/divergence_{name}", orders[name])
-        return tables["summary"]
-    return divergence_report_tables(by_chr)["summary"]
+    else:
+        # Written once, so that the join behind it doesn't run for every table.
+        ensure_checkpoint_dir(spark)
+        tables = divergence_report_tables(by_chr.checkpoint())
+    keys = {"genome_order": ["chr"], "bar": ["chr", "trait"], "heatmap": ["trait"], "crosscheck": ["chr"],
+            "summary": ["trait"]}
+    return union_all(_stacked(df, name, keys[name]) for name, df in tables.items())
+
+
+def _stacked(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    pairs = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("string").alias("value"))
+             for c in df.columns if c not in keys]
+    return df.select(F.lit(table).alias("table"), F.concat_ws(" ", *keys).alias("row"), F.inline(F.array(*pairs)))
 
 
 def divergence_long_job(spark: SparkSession, data_dir: str) -> DataFrame:

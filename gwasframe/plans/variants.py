@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 
 from gwasframe.functions import is_confident, is_scored, is_significant, variant_id
 from gwasframe.operators.joins import broadcast_if_small
-from gwasframe.operators.reshape import union_all
+from gwasframe.operators.reshape import melt_populations, union_all
 from gwasframe.plans.profile import per_trait, q, unpivot_row
-from gwasframe.schema import KEY_COLUMNS, TRAITS, frequency_column, layout_schema, populations_of
+from gwasframe.schema import (
+    KEY_COLUMNS,
+    TRAIT_PHENOCODE,
+    TRAITS,
+    frequency_column,
+    layout_schema,
+    populations_of,
+)
+from gwasframe.session import new_shared_folder
 from gwasframe.sources.results import write_columnar
-from gwasframe.sources.tables import read_sumstats, read_trait
+from gwasframe.sources.tables import read_sumstats, read_table, read_trait
 
 
 def _kind(trait: str) -> str:
@@ -290,6 +298,34 @@ def low_confidence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_trait(spark, data_dir, lambda df, t: confidence_rates(df))
 
 
+def single_ancestry(df: DataFrame, trait: str, phenotypes: DataFrame) -> DataFrame:
+    """One row per variant and population with an estimate, in the form single-ancestry tools read."""
+    pops = populations_of(df.columns)
+    measures = {"effect_af": frequency_column(TRAITS[trait][1], "{pop}"), "beta": "beta_{pop}", "se": "se_{pop}",
+                "neglog10_pval": "neglog10_pval_{pop}", "low_confidence": "low_confidence_{pop}"}
+    long = melt_populations(df, pops, measures, keep=KEY_COLUMNS).where("beta IS NOT NULL AND se IS NOT NULL")
+    sizes = melt_populations(phenotypes.where(F.col("phenocode") == TRAIT_PHENOCODE[trait]), pops,
+                             {"cases": "n_cases_{pop}", "controls": "n_controls_{pop}"})
+    n = (F.col("cases") + F.coalesce("controls", F.lit(0))).cast("long")
+    return long.join(F.broadcast(sizes.select("population", n.alias("n_samples"))), "population", "left").select(
+        F.lit(trait).alias("trait"), "population", "chr", "pos", F.col("alt").alias("effect_allele"),
+        F.col("ref").alias("other_allele"), *measures, "n_samples")
+
+
+def population_sumstats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Summary statistics as one table per trait and population, with sample sizes.
+
+    The tables are written to folders by trait and population under
+    ``output_dir``, by default a new folder beside the checkpoints, and read
+    back from there.
+    """
+    phenotypes = read_table(spark, data_dir, "phenotypes")
+    rows = union_all(single_ancestry(read_trait(spark, data_dir, t), t, phenotypes) for t in TRAITS)
+    path = f"{output_dir or new_shared_folder(spark)}/population_sumstats"
+    write_columnar(rows, path, partition_by=["trait", "population"])
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def write_snapshot(df: DataFrame, trait: str, output_dir: str) -> str:
     """Write one typed trait table as Parquet split by chromosome; returns its folder.
 

@@ -51,8 +51,14 @@ def test_crosscheck_constant_column_gives_null_r(spark):
 
 def test_divergence_report_writes_every_table(spark, sf_dir, out_dir):
     import os
-    summary = R.divergence_report(spark, sf_dir, out_dir)
-    assert summary.count() == 2
+    report = R.divergence_report(spark, sf_dir, out_dir).collect()
+    assert len({r.row for r in report if r.table == "summary"}) == 2
+    summary = R.divergence_summary_job(spark, sf_dir).where("trait = 'diabetes'").first()
+    values = {(r.table, r.row, r.measure): r.value for r in report}
+    assert values["summary", "diabetes", "top_chr"] == summary.top_chr
+    assert float(values["bar", f"{summary.top_chr} diabetes", "mean_abs_z"]) == float(
+        values["heatmap", "diabetes", f"chr_{summary.top_chr}"])
+    assert {r.table for r in report} == {"genome_order", "bar", "heatmap", "crosscheck", "summary"}
     for name in ("genome_order", "bar", "heatmap", "crosscheck", "summary"):
         files = [f for f in os.listdir(f"{out_dir}/divergence_{name}") if f.endswith(".csv")]
         assert len(files) == 1
