@@ -8,7 +8,7 @@ heterogeneity per chromosome.
 
 Scale notes: cleaning and the significance filter run in the scan stage.
 The significant side of the join is written once to the checkpoint folder
-and counted; under a row limit it is broadcast, so the other trait's table
+and measured; under a size limit it is broadcast, so the other trait's table
 streams through the join without a shuffle.  Above the limit the join is a
 shuffle join, where adaptive execution splits skewed partitions.  The only
 other shuffle is the small per-chromosome aggregate.
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from gwasframe.functions import effect_z, is_confident, is_divergent, is_significant, variant_id
 from gwasframe.operators.filters import clean_pair, filter_significant
-from gwasframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from gwasframe.operators.joins import BROADCAST_BYTES, broadcast_if_small
 from gwasframe.operators.reshape import union_all
 from gwasframe.schema import (
     CASE_CONTROL_POPULATIONS,
@@ -99,7 +99,7 @@ def divergence_by_chr(scored: DataFrame, traits=("triglyceride", "diabetes"), by
 
 def ancestry_divergence(tables: dict[str, DataFrame], lead_trait: str = "triglyceride",
                         threshold: float = SIGNIFICANCE_THRESHOLD,
-                        broadcast_limit: int | None = BROADCAST_ROW_LIMIT, pops=PAIR,
+                        broadcast_limit: int | None = BROADCAST_BYTES, pops=PAIR,
                         significance_pop: str = "EUR",
                         critical: float = DIVERGENCE_CRITICAL_Z) -> tuple[DataFrame, DataFrame, dict]:
     """The divergence job on already-read tables.
@@ -110,7 +110,7 @@ def ancestry_divergence(tables: dict[str, DataFrame], lead_trait: str = "triglyc
     first minus the second), ``significance_pop`` and ``threshold`` select
     the lead trait's variants, ``critical`` flags divergent z.  The
     significant side is materialised and broadcast when it has at most
-    ``broadcast_limit`` rows, so the other trait's table is joined without
+    ``broadcast_limit`` bytes, so the other trait's table is joined without
     being shuffled; ``None`` leaves the join strategy to Spark.
     """
     other_trait = next(t for t in tables if t != lead_trait)
