@@ -26,27 +26,26 @@ SENT_LINES = 2_000_000
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, line, content, id)`` of every line with enough words; ``id`` is its content's hash."""
+    """``(doc, line, words)`` of every line: hashes of its lower-cased words, in order."""
     lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.posexplode(
         F.split(F.col(text_col), "\n")).alias("line", "content"))
-    return (lines.where(F.col("content").rlike(rf"^\s*+(?:\S++\s++){{{SHINGLE_WORDS - 1}}}\S"))
-            .withColumn("content", F.lower(F.btrim("content", F.lit(" \t\r\f\v"))))
-            .withColumn("id", F.xxhash64("content")))
+    content = F.lower("content")
+    for blank in "\t\r\f\v":  # faster than translate(), and a split at one character needs no pattern matching
+        content = F.replace(content, F.lit(blank), F.lit(" "))
+    return lines.select("doc", "line", F.transform(F.array_remove(F.split(content, " "), ""),
+                                                   lambda word: F.xxhash64(word)).alias("words"))
 
 
-def _words(lines: DataFrame, *columns: str) -> DataFrame:
-    blanks = F.translate("content", "\t\r\f\v", "    ")  # a split at one character needs no pattern matching
-    return lines.select(*columns, F.array_remove(F.split(blanks, " "), "").alias("words"))
+def _line_id() -> Column:
+    """A hash of all words; null for a line with too few of them."""
+    return F.when(F.size("words") >= SHINGLE_WORDS, F.xxhash64("words")).alias("id")
 
 
 def _all_shingles() -> Column:
     """Hashes of all runs of ``SHINGLE_WORDS`` words."""
-    run = ", ".join(f"get(words, i + {k})" for k in range(SHINGLE_WORDS))
-    return F.expr(f"slice(transform(words, (w, i) -> xxhash64({run})), 1, size(words) - {SHINGLE_WORDS - 1})")
-
-
-def _shingles() -> Column:
-    return F.array_distinct(_all_shingles())
+    run = ", ".join(f"get(words, i + {k})" for k in range(1, SHINGLE_WORDS))
+    return F.expr(f"transform(slice(words, 1, greatest(0, size(words) - {SHINGLE_WORDS - 1})), "
+                  f"(word, i) -> xxhash64(word, {run}))")
 
 
 def _slot(token: Column) -> Column:
@@ -54,21 +53,24 @@ def _slot(token: Column) -> Column:
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """Logarithmic counts of all tokens, by hash, as one constant array."""
+    """Logarithmic counts of all tokens, by hash, as one constant array; they fill the upper bits."""
+    # Side by side, the words and those after them are the same runs as above, but compiled.
     # The outer form of explode, here and below: the plain one makes Spark add a
     # filter on the array, which computes the words anew for every shingle.
-    counts = (_words(lines).select(F.explode_outer(_all_shingles()).alias("token"))
+    runs = F.arrays_zip(*(F.expr(f"slice(words, {k}, greatest(0, size(words) - {SHINGLE_WORDS - 1}))")
+                          for k in range(1, SHINGLE_WORDS + 1)))
+    counts = (lines.select(F.explode_outer(runs).alias("run")).select(F.xxhash64("run").alias("token"))
               .groupBy(_slot(F.col("token")).alias("slot")).agg(F.count("*").alias("n")).collect())
     table = [0] * COUNTERS
     for r in counts:
-        table[r.slot] = min(31, r.n.bit_length())
-    return F.from_json(F.lit(str(table)), "array<int>")
+        table[r.slot] = min(31, r.n.bit_length()) << 58
+    return F.from_json(F.lit(str(table)), "array<bigint>")
 
 
 def _tokens(rarity: Column) -> Column:
     """A line's distinct tokens, rarest first: five bits of rarity, then the hash."""
-    return F.sort_array(F.transform(_shingles(), lambda token: F.shiftleft(
-        F.get(rarity, _slot(token)).cast("long"), 58).bitwiseOR(F.shiftrightunsigned(token, 6))))
+    return F.array_distinct(F.sort_array(F.transform(_all_shingles(), lambda token: F.get(
+        rarity, _slot(token)).bitwiseOR(F.shiftrightunsigned(token, 6)))))
 
 
 def _sent(df: DataFrame) -> DataFrame:
@@ -126,12 +128,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stay. Rows without doc_id take no part.
     """
     lines = _lines(docs, id_col, text_col)
-    places = keep(lines.select("doc", "line", "id"), "lines")
+    places = keep(lines.select("doc", "line", _line_id()), "lines").where("id IS NOT NULL")
     firsts = keep(places.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first")), "firsts")
 
     size = F.size("tokens")
     lead = F.slice("tokens", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    leading = (_words(lines, "id").select("id", _tokens(_rarity(lines)).alias("tokens"))
+    leading = (lines.select(_line_id(), _tokens(_rarity(lines)).alias("tokens"))
                .select("id", size.alias("n"), F.posexplode_outer(lead).alias("pos", "token")))
     same = Window.partitionBy("token")
     shared = keep(leading.withColumns({"least": F.min("id").over(same), "most": F.max("id").over(same)})
@@ -140,8 +142,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = keep(firsts.join(shared.select("id").distinct(), "id", "left_semi").select("first.doc", "first.line"),
                   "wanted")
     signature = F.expr("aggregate(tokens, 0L, (bits, t) -> bits | shiftleft(1L, CAST(t & 63 AS INT)))")
-    sets = keep(_words(lines.join(_sent(wanted), ["doc", "line"], "left_semi"), "id")
-                .select("id", _shingles().alias("tokens")).withColumn("signature", signature), "sets")
+    sets = keep(lines.join(_sent(wanted), ["doc", "line"], "left_semi")
+                .select(_line_id(), F.array_distinct(_all_shingles()).alias("tokens"))
+                .withColumn("signature", signature), "sets")
     order = Window.partitionBy("token").orderBy("first", "id")
     index = keep(shared.join(firsts, "id").join(sets.select("id", "signature").distinct(), "id")
                  .select("token", "id", "n", "pos", "signature", F.row_number().over(order).alias("rank")), "index")
