@@ -170,10 +170,15 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     cut = (repeated_lines(docs, id_col, text_col, similarity)
            .groupBy(F.col("doc_id").alias(id_col)).agg(F.collect_set("line").alias("__cut")))
-    rest = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda s, i: ~F.array_contains("__cut", i)), "\n")
+    # Numbers of the lines that stay, by a set difference: linear even if a long text repeats one line throughout.
+    stay = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__cut")
+    rest = F.array_join(F.transform(stay, lambda i: F.get("__lines", i)), "\n")
     text = F.when(F.col("__cut").isNull(), F.col(text_col)).otherwise(rest)
-    changed = docs.join(cut, id_col, "left").withColumn(text_col, text).where(
-        F.col("__cut").isNull() | (F.trim(F.col(text_col)) != ""))
+    lines = F.when(F.col("__cut").isNotNull(), F.split(F.col(text_col), "\n"))
+    # Spark would move a filter on the new text below the split and repeat that for every line; explode stops it.
+    changed = (docs.join(cut, id_col, "left").withColumn("__lines", lines)
+               .select("*", F.explode_outer(F.array(text)).alias("__text")).withColumn(text_col, F.col("__text"))
+               .where(F.col("__cut").isNull() | (F.trim("__text") != "")))
     if length_col in docs.columns:
         changed = changed.withColumn(length_col, F.when(F.col("__cut").isNull(), F.col(length_col)).otherwise(
             F.length(text_col).cast(docs.schema[length_col].dataType)))

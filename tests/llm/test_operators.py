@@ -111,6 +111,14 @@ def test_repeated_lines_match_all_pairs(spark, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_long_text_of_one_repeated_line(spark):
+    text = "\n".join(["the same five words again", "short"] * 20_000)
+    rows = spark.createDataFrame([(1, text, 7, "x")], "doc_id long, text string, n_chars int, line string")
+    kept = line_dedup.without_repeated_lines(rows).first()
+    assert kept.text.split("\n") == ["the same five words again"] + ["short"] * 20_000
+    assert (kept.n_chars, kept.line) == (len(kept.text), "x")
+
+
 def test_personal_data_and_learned_pattern(spark, nothing):
     # All addresses and numbers are made up for the test.
     texts = [f"You can reach me at user{i}@mail.example today" for i in range(6)]
