@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from gwasframe.llm.storage import read_table
 
 WINDOW_WORDS = 10
-# Text of the benchmark, in bytes, up to which it is sent to every task.
-BENCHMARK_BYTES = 64_000_000
+# Text of the benchmark, in bytes, up to which it is sent to every task. The
+# automaton takes about 400 times as much memory, so 0.8 GB in each.
+BENCHMARK_BYTES = 2_000_000
 # Bytes that separate words: all of ASCII but letters and digits.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 NORMAL = bytes.maketrans(bytes(range(65, 91)) + SEPARATORS, bytes(range(97, 123)) + b" " * len(SEPARATORS))
