@@ -1,6 +1,7 @@
 """Line deduplication: an exact set-similarity join over the lines of all documents.
 
-A line is the set of its five-word shingles. Two sets that overlap by the
+A line is the set of its five-word shingles; one of fewer words is a single
+shingle, which only an equal line shares. Two sets that overlap by the
 required share have a token in common among the first few of each, in any
 fixed order of tokens; with the rarest tokens first, few other lines share
 those. Lengths and positions rule out more pairs before the sets are compared.
@@ -37,12 +38,12 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _line_id() -> Column:
-    """A hash of all words; null for a line with too few of them."""
-    return F.when(F.size("words") >= SHINGLE_WORDS, F.xxhash64("words")).alias("id")
+    """A hash of all words; null for a line without any."""
+    return F.when(F.size("words") > 0, F.xxhash64("words")).alias("id")
 
 
 def _all_shingles() -> Column:
-    """Hashes of all runs of ``SHINGLE_WORDS`` words."""
+    """Hashes of all runs of ``SHINGLE_WORDS`` words; none for a shorter line, whose id finds all its matches."""
     run = ", ".join(f"get(words, i + {k})" for k in range(1, SHINGLE_WORDS))
     return F.expr(f"transform(slice(words, 1, greatest(0, size(words) - {SHINGLE_WORDS - 1})), "
                   f"(word, i) -> xxhash64(word, {run}))")
@@ -122,9 +123,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Lines are numbered from 0 and compared without regard to case and
     spacing. Earlier means a smaller doc_id, or the same and a smaller line
     number. A line counts as repeated when the Jaccard similarity of its
-    five-word shingles to any earlier line's is at least ``similarity``; lines
-    of fewer than five words are never reported. Null and empty texts have no
-    lines. Of rows that repeat a doc_id, equal lines have equal places and
+    five-word shingles to any earlier line's is at least ``similarity``; a line
+    of one to four words is a single shingle, so it repeats only equal lines.
+    Lines without words are never reported. Of rows that repeat a doc_id, equal lines have equal places and
     stay. Rows without doc_id take no part.
     """
     lines = _lines(docs, id_col, text_col)
@@ -134,7 +135,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = F.size("tokens")
     lead = F.slice("tokens", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
     leading = (lines.select(_line_id(), _tokens(_rarity(lines)).alias("tokens"))
-               .select("id", size.alias("n"), F.posexplode_outer(lead).alias("pos", "token")))
+               .select("id", size.alias("n"), F.posexplode_outer(lead).alias("pos", "token"))
+               .where("token IS NOT NULL"))
     same = Window.partitionBy("token")
     shared = keep(leading.withColumns({"least": F.min("id").over(same), "most": F.max("id").over(same)})
                   .where("least <> most").select("token", "id", "n", "pos").distinct(), "shared")
@@ -165,7 +167,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            length_col: str = "n_chars", similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with repeated lines cut from the text and the length column brought up to date.
 
-    A document that loses all its text goes; one that had none stays. All
+    A document that loses all its words goes; one that had none stays. All
     columns keep their order.
     """
     cut = (repeated_lines(docs, id_col, text_col, similarity)
@@ -178,7 +180,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # Spark would move a filter on the new text below the split and repeat that for every line; explode stops it.
     changed = (docs.join(cut, id_col, "left").withColumn("__lines", lines)
                .select("*", F.explode_outer(F.array(text)).alias("__text")).withColumn(text_col, F.col("__text"))
-               .where(F.col("__cut").isNull() | (F.trim("__text") != "")))
+               .where(F.col("__cut").isNull() | (F.trim("__text", F.lit(" \t\r\n\f\v")) != "")))
     if length_col in docs.columns:
         changed = changed.withColumn(length_col, F.when(F.col("__cut").isNull(), F.col(length_col)).otherwise(
             F.length(text_col).cast(docs.schema[length_col].dataType)))

@@ -101,24 +101,32 @@ def test_repeated_lines_match_all_pairs(spark, nothing):
     texts = [" ".join(words), "short line", " ".join(words).upper() + "\nshort line", " ".join(near), None, "",
              " ".join(words[:20]), "a b c d e\na b c d e\na b c d f", " ".join(reversed(words))]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    lines = [(i, n, {tuple(w[k:k + 5]) for k in range(len(w) - 4)}) for i, t in enumerate(texts)
-             for n, line in enumerate((t or "").split("\n")) if len(w := line.lower().split()) >= 5]
+    lines = [(i, n, {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))}) for i, t in enumerate(texts)
+             for n, line in enumerate((t or "").split("\n")) if (w := line.lower().split())]
     expected = {(i, n) for at, (i, n, s) in enumerate(lines) if any(len(s & e) >= 0.8 * len(s | e) for _, _, e in lines[:at])}
-    assert expected == {(2, 0), (3, 0), (7, 1)}
+    assert expected == {(2, 0), (2, 1), (3, 0), (7, 1)}
     assert {(r.doc_id, r.line) for r in line_dedup.repeated_lines(rows).collect()} == expected
     kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(rows).collect()}
-    assert kept[2] == "short line" and 3 not in kept and kept[4] is None and kept[7] == "a b c d e\na b c d f"
+    assert 2 not in kept and 3 not in kept and kept[4] is None and kept[7] == "a b c d e\na b c d f"
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
 def test_long_text_of_one_repeated_line(spark):
-    text = "\n".join(["the same five words again", "short"] * 20_000)
+    short = [f"short {i}" for i in range(20_000)]
+    text = "\n".join(f"the same five words again\n{line}" for line in short)
     rows = spark.createDataFrame([(1, text, 7, "x")], "doc_id long, text string, n_chars int, line string")
     kept = line_dedup.without_repeated_lines(rows).first()
-    assert kept.text.split("\n") == ["the same five words again"] + ["short"] * 20_000
+    assert kept.text.split("\n") == ["the same five words again"] + short
     assert (kept.n_chars, kept.line) == (len(kept.text), "x")
 
 
+def test_copied_document_goes_with_its_short_lines(spark):
+    text = "A title\n\nthe first of the long lines\n \t\n你好世界\nthe end"
+    rows = spark.createDataFrame([(1, text), (2, text), (3, "the end\nof it"), (4, "\n")], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(rows).collect()}
+    assert kept == {1: text, 3: "of it", 4: "\n"}
+
+
 def test_personal_data_and_learned_pattern(spark, nothing):
     # All addresses and numbers are made up for the test.
     texts = [f"You can reach me at user{i}@mail.example today" for i in range(6)]
