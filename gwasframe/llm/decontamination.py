@@ -1,31 +1,36 @@
-"""Benchmark decontamination with one Aho-Corasick automaton.
+"""Benchmark decontamination with Aho-Corasick automata.
 
 Questions and answers are normalised to lower-case words and cut into windows
-of consecutive words. One automaton holds all windows and reads each document
-once; what it finds is mapped back to the original text.
+of consecutive words. An automaton holds all windows and reads each document
+once; what it finds is mapped back to the original text. The windows of a large
+benchmark are dealt to several automata of bounded size, one after the other.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwasframe.llm.storage import read_table
+from gwasframe.llm.storage import keep, read_table
 
 WINDOW_WORDS = 10
-# Text of the benchmark, in bytes, up to which it is sent to every task. The
-# automaton takes about 400 times as much memory, so 0.8 GB in each.
-BENCHMARK_BYTES = 2_000_000
+# Bytes of window text in one automaton, which every task holds. It takes about
+# 50 times as much memory, so 0.5 GB in each.
+AUTOMATON_BYTES = 10_000_000
 # Bytes that separate words: all of ASCII but letters and digits.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 NORMAL = bytes.maketrans(bytes(range(65, 91)) + SEPARATORS, bytes(range(97, 123)) + b" " * len(SEPARATORS))
 WORD = re.compile(rb"[^ ]+")
+# Stretches of hit words: numbers of the first and last word, and code points, end exclusive.
+HITS = "array<struct<first: long, last: long, start: long, end: long>>"
 
 
 def normal_words(text: str | None) -> str:
@@ -34,45 +39,39 @@ def normal_words(text: str | None) -> str:
     return f" {b' '.join(words).decode('latin-1')} " if words else ""
 
 
-def benchmark_windows(items: list[tuple], window: int = WINDOW_WORDS) -> dict[str, list]:
-    """The item ids of every distinct window; an item of fewer words is one window."""
-    found = defaultdict(set)
+def benchmark_windows(items: Iterable[tuple], window: int = WINDOW_WORDS) -> Iterator[dict[str, list]]:
+    """The item ids of every distinct window, in parts of about ``AUTOMATON_BYTES``.
+
+    An item of fewer words is one window. A window of several items can be in
+    several parts, each with some of the ids.
+    """
+    found, size = defaultdict(set), 0
     for item, text in items:
         words = normal_words(text).split()
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            found[f" {' '.join(words[i:i + window])} "].add(item)
-    return {w: sorted(ids, key=str) for w, ids in found.items()}
+            if size >= AUTOMATON_BYTES:
+                yield {w: sorted(ids) for w, ids in found.items()}
+                found, size = defaultdict(set), 0
+            ids = found[run := f" {' '.join(words[i:i + window])} "]
+            if item not in ids:
+                ids.add(item)
+                size += len(run)
+    if found:
+        yield {w: sorted(ids) for w, ids in found.items()}
 
 
 def original_spans(text: str, stretches: list[tuple[int, int]]) -> list[dict]:
-    """Code points (end exclusive) of stretches of words, given by first and last word."""
+    """Stretches of words, given by first and last word, with their code points (end exclusive)."""
     raw = text.encode()
     words = [m.span() for m in WORD.finditer(raw.translate(NORMAL))]
     # Characters before each byte: all bytes but those that continue a character.
     before = np.concatenate([[0], np.cumsum(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)])
-    return [{"start": int(before[words[first][0]]), "end": int(before[words[last][1]])} for first, last in stretches]
+    return [{"first": first, "last": last, "start": int(before[words[first][0]]), "end": int(before[words[last][1]])}
+            for first, last in stretches]
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  item_col: str = "item_id", item_text_col: str = "text",
-                  window: int = WINDOW_WORDS) -> DataFrame:
-    """``(doc_id, n_words, n_hit, items, spans)`` for every row of ``docs``.
-
-    A document word is hit when it lies in an occurrence of a benchmark
-    window. ``items`` are the ids (as strings, sorted) of the items whose
-    windows occur, ``spans`` the hit stretches of the original text in code
-    points, end exclusive. Null and empty texts have no words, and an item
-    without words or id no windows. Repeated documents each give a row,
-    repeated items count once. Raises ValueError for a benchmark of more than
-    ``BENCHMARK_BYTES``, which no single automaton should hold: check such a
-    one in parts.
-    """
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"),
-                             F.col(item_text_col).alias("words")).where("item IS NOT NULL").distinct()
-    if (items.agg(F.sum(F.octet_length("words"))).first()[0] or 0) > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark holds more than {BENCHMARK_BYTES} bytes of text; check it in parts")
-    windows = benchmark_windows([tuple(r) for r in items.collect()], window)
-
+def _found(texts: DataFrame, windows: dict[str, list]) -> DataFrame:
+    """``(row, doc_id, n_words, items, hits)`` of every text, by one automaton."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
@@ -82,13 +81,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         if windows:
             automaton.make_automaton()
         for b in batches:
-            rows = [check(automaton, t) for t in b.column(1).to_pylist()]
-            n_words, n_hit, found, spans = zip(*rows) if rows else ((), (), (), ())
+            rows = [check(automaton, t) for t in b.column(2).to_pylist()]
+            n_words, found, hits = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
-                 pa.array(found, pa.list_(pa.string())),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                names=["doc_id", "n_words", "n_hit", "items", "spans"])
+                [b.column(0), b.column(1), pa.array(n_words, pa.int64()), pa.array(found, pa.list_(pa.string())),
+                 pa.array(hits, pa.list_(pa.struct([(k, pa.int64()) for k in ("first", "last", "start", "end")])))],
+                names=["row", "doc_id", "n_words", "items", "hits"])
 
     def check(automaton, text: str | None) -> tuple:
         words = normal_words(text)
@@ -101,17 +99,59 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             while stretches and start < stretches[-1][1]:
                 start = min(start, stretches.pop()[0])
             stretches.append([start, end])
-        n_hit, first, at, hit = 0, 0, 0, []
+        first, at, hit = 0, 0, []
         for start, end in stretches:
             first += words.count(" ", at, start)
             n = words.count(" ", start, end)
             hit.append((first, first + n - 1))
-            n_hit, first, at = n_hit + n, first + n, end
-        return n_words, n_hit, sorted(found), original_spans(text, hit) if hit else []
+            first, at = first + n, end
+        return n_words, sorted(found), original_spans(text, hit) if hit else []
+
+    return texts.mapInArrow(run, f"row long, doc_id long, n_words long, items array<string>, hits {HITS}")
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, "doc_id long, n_words long, n_hit long, items array<string>, "
-                             "spans array<struct<start: long, end: long>>"))
+
+def _united(hits: list[tuple]) -> list[tuple]:
+    """Stretches that share a word become one."""
+    whole: list[tuple] = []
+    for first, last, start, end in sorted(hits):
+        if whole and first <= whole[-1][1]:
+            begun = whole.pop()
+            first, last, start, end = begun[0], max(last, begun[1]), begun[2], max(end, begun[3])
+        whole.append((first, last, start, end))
+    return whole
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  item_col: str = "item_id", item_text_col: str = "text",
+                  window: int = WINDOW_WORDS) -> DataFrame:
+    """``(doc_id, n_words, n_hit, items, spans)`` for every row of ``docs``.
+
+    A document word is hit when it lies in an occurrence of a benchmark
+    window. ``items`` are the ids (as strings, sorted) of the items whose
+    windows occur, ``spans`` the hit stretches of the original text in code
+    points, end exclusive. Null and empty texts have no words, and an item
+    without words or id no windows. Repeated documents each give a row,
+    repeated items count once. A benchmark too large for one automaton is
+    checked in parts: the documents are then written once and read once a part.
+    """
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), item_text_col).where("item IS NOT NULL")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
+                        F.col(text_col).alias("text"))
+    parts = benchmark_windows(items.toLocalIterator(), window)
+    windows, more = next(parts, {}), next(parts, None)
+    if more is None:
+        found = _found(texts, windows)
+    else:
+        texts = keep(texts, "texts")  # so that a row has the same number in every part
+        found = [keep(_found(texts, windows), "found")]
+        for windows in chain([more], parts):
+            found.append(keep(_found(texts, windows).where("size(items) > 0"), "found"))
+        found = (reduce(DataFrame.union, found).groupBy("row", "doc_id", "n_words")
+                 .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+                      F.flatten(F.collect_list("hits")).alias("hits")).withColumn("hits", F.udf(_united, HITS)("hits")))
+    return found.select(
+        "doc_id", "n_words", F.expr("aggregate(hits, 0L, (n, h) -> n + h.last - h.first + 1)").alias("n_hit"), "items",
+        F.transform("hits", lambda h: F.struct(h["start"].alias("start"), h["end"].alias("end"))).alias("spans"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,6 +224,20 @@ def test_contamination_maps_back_to_the_text(spark, nothing):
     assert decontamination.contamination(nothing, benchmark).count() == 0
 
 
+def test_large_benchmark_is_checked_in_parts(spark, monkeypatch):
+    """Windows of one item and of several, dealt to automata of few windows, find what a single one finds."""
+    words = [f"w{i}" for i in range(40)]
+    items = [(10, " ".join(words[:25])), (2, " ".join(words[12:])), (3, "short one"), (4, " ".join(words[:25]))]
+    texts = [" ".join(["é", *words, "tail", "short", "one", "short", "one"]), " ".join(words[5:16]), "nothing", None]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = spark.createDataFrame([(i % 4, texts[i % 4]) for i in range(8)], "doc_id long, text string")
+    whole = sorted(map(repr, decontamination.contamination(rows, benchmark).collect()))
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 400)
+    assert len(list(decontamination.benchmark_windows(items))) > 3
+    assert sorted(map(repr, decontamination.contamination(rows, benchmark).collect())) == whole
+    assert "n_hit=44, items=['10', '2', '3', '4']" in whole[0]
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>T</title></head><body><nav><a>Home page of all</a></nav><div class='ad'>Buy this now</div>"
             "<article><h1>A &amp; B</h1><p><b>First  line<br>goes on</b>.</p><script>x('</p>')</script><p>Second one here</p>"
