@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gwasframe.session import ensure_checkpoint_dir
@@ -23,3 +25,17 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def blocks(batches: Iterable[pa.RecordBatch], characters: int) -> Iterator[list[tuple]]:
+    """Rows of ``batches``, whose last column is a text, in blocks of at least so many characters (the last may be smaller)."""
+    rows, size = [], 0
+    for b in batches:
+        for row in zip(*(c.to_pylist() for c in b.columns)):
+            rows.append(row)
+            size += len(row[-1] or "") + 1
+            if size >= characters:
+                yield rows
+                rows, size = [], 0
+    if rows:
+        yield rows
