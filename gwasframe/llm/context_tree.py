@@ -11,23 +11,28 @@ once to add up what the model says about them.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasframe.llm.storage import blocks, keep, read_table
 
-# Bytes of the longest context, at most 6.
+# Bytes of the longest context, from 3 to 6.
 DEPTH = 5
 # Characters of text from which on a block of documents is closed.
 BLOCK_CHARACTERS = 8_000_000
-# Stands for the end of a text among its words, none of which is empty.
-END = b""
+# Contexts of fewer bytes than this are weighed together.
+TOP = 3
+# Runs weighed in one task, about.
+PART_RUNS = 50_000
+# Stands for the end of a text among its words.
+END = -(1 << 63)
 
 
 def runs(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,69 +56,122 @@ def _count_within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _words(text: bytes) -> list[bytes]:
-    return [*text.split(), END]
+def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers one after the other, and where each list's begin."""
+    sizes = np.array([*map(len, lists)])
+    return np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum()), np.cumsum(sizes) - sizes
 
 
-def _log_gamma(x: Column) -> Column:
+def word_keys(text: bytes) -> list[int]:
+    """A negative number for every word, from 63 bits of its hash, and one for the end of the text."""
+    return [~(xxhash.xxh3_64_intdigest(w) >> 1) for w in text.split()] + [END]
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """ln gamma(x) for x > 0, by Stirling's series seven steps further up."""
     y = x + 7
-    product = math.prod((x + k for k in range(1, 7)), start=x)
-    return ((y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
-            + 1 / (1260 * y * y * y * y * y) - F.log(product))
+    return ((y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+            - np.log(math.prod(x + k for k in range(7))))
 
 
-def _estimated(nodes: DataFrame, leaf: bool) -> DataFrame:
-    """``nodes`` with the log probability ``weighted`` of their decisions and the share ``own`` of their own estimate in it.
+class Contexts:
+    """Decisions at contexts of one length.
 
-    ``below`` is the log probability that the longer contexts together give the same decisions.
+    A decision's ``node`` is its context, then a one and the bits of the byte
+    that are known. ``below`` is the log probability that the longer contexts give
+    what was decided here (None: there are none). ``weighted`` is that of the mixture,
+    and ``own`` this context's share in it.
     """
-    n, half_log = F.col("ones") + F.col("zeros"), math.log(0.5)
-    own = _log_gamma(F.col("ones") + 0.5) + _log_gamma(F.col("zeros") + 0.5) - _log_gamma(n + 1.0) - math.log(math.pi)
-    if leaf:
-        return nodes.select("node", "ones", "zeros", own.alias("weighted"), F.lit(1.0).alias("own"))
-    apart = F.col("below") - F.col("kt")  # of the larger exponent, so that none overflows
-    weighted = F.greatest("below", "kt") + F.log1p(F.exp(-F.abs(apart))) + half_log
-    return (nodes.withColumn("kt", own).select("node", "ones", "zeros", weighted.alias("weighted"),
-                                               (1 / (1 + F.exp(F.least(apart, F.lit(700.0))))).alias("own")))
+
+    def __init__(self, node: np.ndarray, ones: np.ndarray, zeros: np.ndarray, below: np.ndarray | None):
+        self.node, self.ones, self.zeros = node, ones, zeros
+        self.estimate = (ones + 0.5) / (ones + zeros + 1)
+        self.weighted = _log_gamma(ones + 0.5) + _log_gamma(zeros + 0.5) - _log_gamma(ones + zeros + 1) - math.log(math.pi)
+        self.own = np.ones(len(node))
+        if below is not None:
+            mixture = np.logaddexp(self.weighted, below) - math.log(2)
+            self.own = np.exp(self.weighted - math.log(2) - mixture)
+            self.weighted = mixture
+
+    def shortened(self, length: int) -> tuple[np.ndarray, ...]:
+        """Node, ones, zeros and ``below`` of the contexts cut to their last ``length`` bytes."""
+        node, which = np.unique(self.node & (256 ** (length + 1) - 1), return_inverse=True)
+        return node, *(np.bincount(which, x, len(node)) for x in (self.ones, self.zeros, self.weighted))
+
+    def mixed(self, length: int, shorter: np.ndarray, settled: np.ndarray, left: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What contexts up to this length say: the settled part, the share left to longer ones, and the last estimate.
+
+        The arguments say the same of contexts of ``length`` bytes. A context
+        without any decision says nothing.
+        """
+        at = np.searchsorted(shorter, self.node & (256 ** (length + 1) - 1))
+        seen = self.ones + self.zeros > 0
+        return (self.node, settled[at] + np.where(seen, left[at] * self.own * self.estimate, 0),
+                left[at] * np.where(seen, 1 - self.own, 1), np.where(seen, self.estimate, last[at]))
+
+
+def _upwards(deepest: Contexts, lengths: range) -> list[Contexts]:
+    """The contexts of each of the falling ``lengths`` above the deepest ones, the shortest first."""
+    found = [deepest]
+    for length in lengths:
+        found.insert(0, Contexts(*found[0].shortened(length)))
+    return found
+
+
+def _decisions(numbers: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Eight rows: the node of each run's decisions, and the bits decided."""
+    k = np.arange(8)[:, None]
+    return (numbers >> 8) << 8 | ((numbers & 255) | 256) >> (8 - k), numbers >> (7 - k) & 1
 
 
 def train(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``(run, score)``: the log10 probability of the last byte of each run after the others.
+    """``(key, score)``: the log10 probability of the last byte of each run after the others.
 
-    ``counts`` has how often (``n``, also 0) each ``run`` of ``depth`` bytes and
+    ``counts`` has how often (``n``, also 0) each run of ``depth`` bytes and
     one more occurs in the texts to learn from. Contexts that these don't have leave the
     prediction to the next shorter one.
+
+    Runs that share the last three bytes of their context, at most 256 ** (depth - 2), are weighed in one
+    task. Contexts of up to two bytes, of which there are at most 256 ** 3 decisions, are weighed in another.
     """
-    # A decision's node: the context, then a one and the bits of the byte already known.
-    decisions = counts.select("run", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("k")).select(
-        "run", "n", F.expr("shiftright(run, 8) * 256 + shiftright((run & 255) | 256, 8 - k)").alias("node"),
-        F.expr("shiftright(run, 7 - k) & 1").alias("bit"))
-    deepest = decisions.groupBy("node").agg(F.sum(F.col("n") * F.col("bit")).alias("ones"),
-                                            F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"))
-    levels = [keep(_estimated(deepest, leaf=True), "contexts")]
-    for d in reversed(range(depth)):
-        shorter = F.col("node").bitwiseAND(F.lit(256 ** (d + 1) - 1)).alias("node")
-        merged = levels[0].groupBy(shorter).agg(*(F.sum(c).alias(c) for c in ("ones", "zeros")), F.sum("weighted").alias("below"))
-        levels.insert(0, keep(_estimated(merged, leaf=False), "contexts"))
-
-    # From the shortest context on: what is settled, the share left to longer contexts, and the last estimate seen.
-    mixed = None
-    for d, level in enumerate(levels):
-        estimate = (F.col("ones") + 0.5) / (F.col("ones") + F.col("zeros") + 1)
-        if mixed is None:
-            mixed = level.select("node", (F.col("own") * estimate).alias("settled"), (1 - F.col("own")).alias("left"),
-                                 estimate.alias("last"))
-            continue
-        shorter = mixed.withColumnRenamed("node", "shorter")
-        seen = F.col("ones") + F.col("zeros") > 0
-        mixed = (level.withColumn("shorter", F.col("node").bitwiseAND(F.lit(256 ** d - 1))).join(shorter, "shorter").select(
-            "node", (F.col("settled") + F.when(seen, F.col("left") * F.col("own") * estimate).otherwise(0.0)).alias("settled"),
-            (F.col("left") * F.when(seen, 1 - F.col("own")).otherwise(1.0)).alias("left"),
-            F.when(seen, estimate).otherwise(F.col("last")).alias("last")))
-    one = F.col("settled") + F.col("left") * F.col("last")
-    bits = decisions.join(mixed.select("node", one.alias("one")), "node")
-    return bits.groupBy("run").agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("score"))
+    parts = counts.count() // PART_RUNS + 1
+    part = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(F.lit(256**TOP - 1))), F.lit(parts))
+    runs = counts.withColumn("part", part)
+
+    def weigh(runs: pa.Table) -> tuple[list[Contexts], np.ndarray, np.ndarray]:
+        nodes, bits = _decisions(runs["key"].to_numpy(), depth)
+        node, which = np.unique(nodes, return_inverse=True)
+        times = np.broadcast_to(runs["n"].to_numpy(), nodes.shape)
+        ones, zeros = (np.bincount(which.ravel(), (times * x).ravel(), len(node)) for x in (bits, 1 - bits))
+        return _upwards(Contexts(node, ones, zeros, None), range(depth - 1, TOP - 1, -1)), which.reshape(nodes.shape), bits
+
+    def upper(key: tuple, runs: pa.Table) -> pa.Table:
+        sums = weigh(runs)[0][0].shortened(TOP - 1)
+        return pa.table([[key[0].as_py()] * len(sums[0]), *sums], names=["at", "node", "ones", "zeros", "below"])
+
+    def top(nodes: pa.Table) -> pa.Table:
+        order = np.argsort(nodes["node"].to_numpy())
+        levels = _upwards(Contexts(*(nodes[c].to_numpy()[order] for c in ("node", "ones", "zeros", "below"))), range(TOP - 2, -1, -1))
+        first = levels[0]
+        mixed = first.node, first.own * first.estimate, 1 - first.own, first.estimate
+        for length, level in enumerate(levels[1:]):
+            mixed = level.mixed(length, *mixed)
+        return pa.table(list(mixed), names=["node", "settled", "left", "last"])
+
+    def lower(runs: pa.Table, mixed: pa.Table) -> pa.Table:
+        levels, which, bits = weigh(runs)
+        order = np.argsort(mixed["node"].to_numpy())
+        mixed = tuple(mixed[c].to_numpy()[order] for c in ("node", "settled", "left", "last"))
+        for length, level in enumerate(levels, TOP - 1):
+            mixed = level.mixed(length, *mixed)
+        one = (mixed[1] + mixed[2] * mixed[3])[which]
+        return pa.table([runs["key"], np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=0)], names=["key", "score"])
+
+    sums = keep(runs.groupBy("part").applyInArrow(upper, "at long, node long, ones double, zeros double, below double"), "contexts")
+    short = sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("ones", "zeros", "below")))
+    mixed = short.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(top, "node long, settled double, left double, last double")
+    return (runs.groupBy("part").cogroup(sums.select("at", "node").join(mixed, "node").groupBy("at"))
+            .applyInArrow(lower, "key long, score double"))
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -128,59 +186,52 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     Documents are dealt into blocks. A block sends each different word and run
     of bytes once and gets back what the corpus says about it, so that no
-    word is too frequent for a task and no table has to fit into one.
+    word is too frequent for a task and no table has to fit into one. Words are told apart by 63 bits of a hash.
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in enumerate(blocks(batches, BLOCK_CHARACTERS), TaskContext.get().partitionId() << 32):
             texts = [(t or "").encode().lower() for _, _, t in rows]
-            numbers, begins = runs(texts, depth)
-            different, which = np.unique(numbers, return_inverse=True)
-            times = np.bincount(which, np.repeat([float(learned) for _, learned, _ in rows], np.diff(begins, append=len(numbers))))
-            words: Counter = Counter()
-            for text, (_, learned, _) in zip(texts, rows):
-                words.update(_words(text) if learned else dict.fromkeys(_words(text), 0))
+            keys, times = [], []
+            for found, begins in (runs(texts, depth), _joined([word_keys(t) for t in texts])):
+                different, which = np.unique(found, return_inverse=True)
+                known = np.repeat([float(learned) for _, learned, _ in rows], np.diff(begins, append=len(found)))
+                keys.append(different)
+                times.append(np.bincount(which, known).astype(np.int64))
             others = [None] * (len(rows) - 1)
-            columns = [[number] * len(rows), [d for d, _, _ in rows], [x for _, x, _ in rows], texts, [different, *others],
-                       [times.astype(np.int64), *others], [list(words), *others], [list(words.values()), *others]]
-            numbers_kind = pa.list_(pa.int64())
-            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), numbers_kind, numbers_kind, pa.list_(pa.binary()), numbers_kind]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+            columns = [[number] * len(rows), [d for d, _, _ in rows], [x for _, x, _ in rows], texts,
+                       [np.concatenate(keys), *others], [np.concatenate(times), *others]]
+            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             names=["block", "doc_id", "learned", "text", "keys", "times"])
 
-    names = ["block", "doc_id", "learned", "text", "runs", "run_times", "words", "word_times"]
     dealt = keep(docs.select(F.col(id_col).cast("long"), F.coalesce(learn, F.lit(False)), F.col(text_col)).mapInArrow(
-        gather, "block long, doc_id long, learned boolean, text binary, runs array<long>, run_times array<long>, "
-                "words array<binary>, word_times array<long>"), "texts")
-
-    def held(items: str, times: str, item: str) -> DataFrame:
-        each = dealt.where(f"{items} IS NOT NULL").select("block", F.explode(F.arrays_zip(items, times)).alias("x"))
-        return each.select(F.col("block").alias("held_in"), F.col(f"x.{items}").alias(item), F.col(f"x.{times}").alias("n"))
-
-    held_runs, held_words = held("runs", "run_times", "run"), held("words", "word_times", "word")
-    scores = train(keep(held_runs.groupBy("run").agg(F.sum("n").alias("n")), "runs"), depth)
-    counts = keep(held_words.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    known = (held_runs.drop("n").join(scores, "run").select("held_in", "run", F.lit(None).cast("binary").alias("word"), "score")
-             .union(held_words.drop("n").join(counts, "word").select("held_in", F.lit(None), "word", F.col("n").cast("double"))))
+        gather, "block long, doc_id long, learned boolean, text binary, keys array<long>, times array<long>"), "texts")
+    held = (dealt.where("keys IS NOT NULL").select("block", F.explode(F.arrays_zip("keys", "times")).alias("x"))
+            .select(F.col("block").alias("held_in"), F.col("x.keys").alias("key"), F.col("x.times").alias("n")))
+    counts = keep(held.groupBy("key").agg(F.sum("n").alias("n")), "counts")
+    words = counts.where("key < 0")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    frequency = F.log10((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1)))
+    scores = train(counts.where("key >= 0"), depth).union(words.select("key", frequency))
 
     def add(docs: pa.Table, known: pa.Table) -> pa.Table:
-        of_runs, of_words = known.filter(known["run"].is_valid()), known.filter(known["word"].is_valid())
-        order = np.argsort(of_runs["run"].to_numpy())
-        different, scores = of_runs["run"].to_numpy()[order], of_runs["score"].to_numpy()[order]
-        count = dict(zip(of_words["word"].to_pylist(), of_words["score"].to_pylist()))
+        order = np.argsort(known["key"].to_numpy())
+        keys, scores = known["key"].to_numpy()[order], known["score"].to_numpy()[order]
         texts = docs["text"].to_pylist()
         numbers, begins = runs(texts, depth)
-        score = np.add.reduceat(scores[np.searchsorted(different, numbers)], begins)
-        tokens = [np.array([count[w] for w in _words(t)]) for t in texts]
-        base = [float(np.log10((n + 0.5) / (total + 0.5 * (distinct + 1))).sum()) for n in tokens]
+        score = np.add.reduceat(scores[np.searchsorted(keys, numbers)], begins)
         bits = -score / math.log10(2) / np.diff(begins, append=len(numbers))
-        columns = [docs["doc_id"], docs["learned"], [len(n) for n in tokens], [int((n > 0).sum()) for n in tokens],
-                   [total] * len(texts), base, score, bits]
+        found, begins = _joined([word_keys(t) for t in texts])
+        by_word = scores[np.searchsorted(keys, found)]
+        seen = by_word > math.log10(1 / (total + 0.5 * (distinct + 1)))  # between half an occurrence and one and a half
+        columns = [docs["doc_id"], docs["learned"], np.diff(begins, append=len(found)), np.add.reduceat(seen.astype(np.int64), begins),
+                   [total] * len(texts), np.add.reduceat(by_word, begins), score, bits]
         return pa.table(columns, names=[field.split()[0] for field in result.split(", ")])
 
     result = ("doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
               "score double, bits_per_byte double")
     return (dealt.select("block", "doc_id", "learned", "text").groupBy("block")
-            .cogroup(known.groupBy("held_in")).applyInArrow(add, result))
+            .cogroup(held.select("held_in", "key").join(scores, "key").groupBy("held_in")).applyInArrow(add, result))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,9 +96,8 @@ def _subtree_totals(nodes: DataFrame, levels: int, totals: list[str]) -> DataFra
     places = nodes.select("name", "depth", "cuts")
     grafts = below.join(places, "name")
     for k in reversed(range(1, levels)):
-        ready = F.col("depth") % (1 << k) == 0
-        halves = grafts.where(ready).select(F.explode(F.array("name", F.element_at("cuts", -k))).alias("name"), *totals)
-        grafts = summed(halves.union(grafts.where(~ready).select("name", *totals))).join(places, "name")
+        ends = F.when(F.col("depth") % (1 << k) == 0, F.array("name", F.get("cuts", F.size("cuts") - k))).otherwise(F.array("name"))
+        grafts = summed(grafts.select(F.explode(ends).alias("name"), *totals)).join(places, "name")
     return summed(grafts.select("name", *totals).union(nodes.select("name", *totals)))
 
 
