@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,13 @@ from gwasframe.llm.storage import blocks, keep, read_table
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 # Characters of text from which on a block of documents is closed.
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 8_000_000
 # Stretches of text encoded at once.
 ENCODED_AT_ONCE = 20_000
 # A blank and what follows, up to the next blank that comes right after a word.
 # No token of either kind crosses such a blank, so each stretch is aligned alone.
 STRETCH = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*")
+flat = chain.from_iterable
 SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
           "block long, links binary, times binary, pairs array<long>, holders array<long>")
 
@@ -50,15 +53,16 @@ def _numbers(values: Iterable[int]) -> np.ndarray:
 
 
 class Tokens:
-    """One tokenizer's tokens of many texts: ids, byte ends counted through all texts, and tokens per text."""
+    """One tokenizer's tokens of texts read as one: ids, the byte where each ends, and tokens per text."""
 
-    def __init__(self, counts: np.ndarray, ids: list[int], spans: np.ndarray, vocabulary: list[bytes], sizes: np.ndarray):
+    def __init__(self, ids: list[int], spans: np.ndarray, text_ends: np.ndarray, vocabulary: list[bytes], sizes: np.ndarray):
         """``spans`` are the tokens' first and last byte as the tokenizer tells, ``sizes`` the bytes of each id."""
-        self.counts, self.ids = counts, np.array(ids, np.int64)
-        self.text = b"".join([vocabulary[i] for i in ids])
+        self.ids = np.array(ids, np.int64)
+        self.text = b"".join(map(vocabulary.__getitem__, ids))
         decoded = np.cumsum(sizes[self.ids])
         whole = spans[:, 1] - spans[:, 0] == sizes[self.ids]
         self.ends = np.where(whole, spans[:, 1], decoded)  # inside a character, by decoded bytes
+        self.counts = np.diff(np.searchsorted(self.ends, text_ends, side="right"), prepend=0)
 
 
 class Alignments:
@@ -89,7 +93,7 @@ class Alignments:
             order.append(2 * group + side)
         written = list(map(str.__add__, marks, map(str, np.concatenate([a.ids, b.ids]).tolist())))
         order = np.argsort(np.concatenate(order), kind="stable")
-        self.groups = "".join([written[i] for i in order.tolist()]).split("\n")[1:]
+        self.groups = "".join(map(written.__getitem__, order.tolist())).split("\n")[1:]
 
 
 class Aligner:
@@ -111,53 +115,52 @@ class Aligner:
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_sizes, self.b_sizes = (np.array([*map(len, x)]) for x in (self.a_bytes, self.b_bytes))
 
-    def align(self, texts: list[str]) -> tuple[Alignments | None, np.ndarray]:
+    def align(self, texts: list[str]) -> tuple[list[Alignments], list[bool]]:
         """Alignments of texts that begin with a blank, and which texts both tokenizers keep byte for byte.
 
-        The alignments leave out the other texts.
+        The alignments leave out the other texts; those are searched for by halves.
         """
-        ours = self.a.encode_batch(texts, add_special_tokens=False)
-        theirs = [x.pieces for x in self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)]
-        raw = "".join(texts).encode()
-        characters = np.array([len(t) for t in texts])
+        raw = "".join(texts)
+        ours, raw = self.a.encode(raw, add_special_tokens=False), raw.encode()
         # The byte at which each character begins, and the text's end.
         begins = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80), len(raw))
-        starts = np.cumsum(characters) - characters
-        counts = np.array([len(x.ids) for x in ours])
-        spans = _numbers(o for x in ours for pair in x.offsets for o in pair).reshape(-1, 2)
-        a = Tokens(counts, [i for x in ours for i in x.ids], begins[spans + np.repeat(starts, counts)[:, None]],
-                   self.a_bytes, self.a_sizes)
-        counts = np.array([*map(len, theirs)])
-        pieces = [p for x in theirs for p in x]
-        spans = np.stack([_numbers(p.begin for p in pieces), _numbers(p.end for p in pieces)], axis=1) + 1
-        spans[np.cumsum(counts) - counts, 0] -= 1  # the blank that the tokenizer adds is the text's own
-        b = Tokens(counts, [p.id for p in pieces], spans + np.repeat(begins[starts], counts)[:, None],
-                   self.b_bytes, self.b_sizes)
+        text_ends = begins[np.cumsum([*map(len, texts)])]
+        a = Tokens(ours.ids, begins[_numbers(flat(ours.offsets)).reshape(-1, 2)], text_ends, self.a_bytes, self.a_sizes)
+
+        # The pieces of blanks could grow together where a text ends in white space, so line ends stand between the texts.
+        pieces = self.b.encode("\n".join(texts)[1:], return_type="proto").pieces  # adds the first blank itself
+        ids = np.array([*map(attrgetter("id"), pieces)], np.int64)
+        spans = np.stack([_numbers(map(attrgetter(edge), pieces)) for edge in ("begin", "end")], axis=1) + 1
+        spans[0, 0] = 0
+        breaks = text_ends[:-1] + np.arange(1, len(texts))
+        before = np.searchsorted(breaks, spans[:, 1])
+        own = ~np.isin(spans[:, 1], breaks)
+        b = Tokens(ids[own].tolist(), (spans - before[:, None])[own], text_ends, self.b_bytes, self.b_sizes)
         if a.text == raw == b.text:
-            return Alignments(a, b), np.ones(len(texts), bool)
-        kept = np.array([t.encode() == b"".join([self.a_bytes[i] for i in x.ids]) == b"".join(
-            [self.b_bytes[p.id] for p in y]) for t, x, y in zip(texts, ours, theirs)])
-        good = [t for t, k in zip(texts, kept) if k]
-        return self.align(good)[0] if good else None, kept
+            return [Alignments(a, b)], [True] * len(texts)
+        if len(texts) == 1:
+            return [], [False]
+        halves = [self.align(half) for half in (texts[:len(texts) // 2], texts[len(texts) // 2:])]
+        return [x for found, _ in halves for x in found], [x for _, kept in halves for x in kept]
 
 
-def aligned_block(aligner: Aligner, number: int, docs: list[tuple]) -> pa.RecordBatch:
+def aligned_block(aligner: Aligner, block: int, docs: list[tuple]) -> pa.RecordBatch:
     """Rows of ``align`` for one block of ``(doc_id, text)``."""
-    numbers: dict[str, int] = {}
-    parts = [[numbers.setdefault(s, len(numbers)) for s in stretches(text)] for _, text in docs]
-    texts = list(numbers)
-    found, kept = [], [np.empty(0, bool)]
+    parts = [stretches(text) for _, text in docs]
+    texts = [*dict.fromkeys(flat(parts))]
+    number = dict(zip(texts, range(len(texts))))
+    found, kept = [], []
     for at in range(0, len(texts), ENCODED_AT_ONCE):
         alignments, good = aligner.align(texts[at:at + ENCODED_AT_ONCE])
-        found += [alignments] if alignments else []
-        kept.append(good)
-    kept = np.concatenate(kept)
+        found += alignments
+        kept += good
+    kept = np.array(kept, bool)
     place = np.cumsum(kept) - 1  # of a text among those kept
     counts = np.concatenate([np.empty((0, 4), np.int64), *(x.counts for x in found)])
     groups = [g for x in found for g in x.groups]
     pairs, codes = np.unique(np.concatenate([np.empty(0, np.int64), *(x.links for x in found)]), return_inverse=True)
 
-    parts = [place[p] if all(kept[p]) else p[:0] for p in (np.array(p, np.int64) for p in parts)]
+    parts = [place[p] if kept[p].all() else p[:0] for p in (_numbers(map(number.__getitem__, p)) for p in parts)]
     text, doc = np.concatenate(parts), np.repeat(np.arange(len(docs)), [*map(len, parts)])
     sums = [np.bincount(doc, counts[text, k], len(docs)).astype(np.int64) for k in range(4)]
     # All documents' links one after the other, then each document's different ones.
@@ -168,8 +171,8 @@ def aligned_block(aligner: Aligner, number: int, docs: list[tuple]) -> pa.Record
     cuts = np.searchsorted(links, np.arange(1, len(docs)) * max(1, len(pairs)))
     links %= max(1, len(pairs))
     others = [None] * (len(docs) - 1)
-    columns = [[d for d, _ in docs], *sums, [";".join([groups[i] for i in p.tolist()]) for p in parts],
-               [number] * len(docs), *([x.tobytes() for x in np.split(y.astype("<u4"), cuts)] for y in (links, times)),
+    columns = [[d for d, _ in docs], *sums, [";".join(map(groups.__getitem__, p.tolist())) for p in parts],
+               [block] * len(docs), *([x.tobytes() for x in np.split(y.astype("<u4"), cuts)] for y in (links, times)),
                [pairs, *others], [np.bincount(links, minlength=len(pairs)), *others]]
     kinds = [*[pa.int64()] * 5, pa.string(), pa.int64(), pa.binary(), pa.binary(), *[pa.list_(pa.int64())] * 2]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
