@@ -47,8 +47,8 @@ def benchmark_windows(items: Iterable[tuple], window: int = WINDOW_WORDS) -> Ite
     """
     found, size = defaultdict(set), 0
     for item, text in items:
-        words = normal_words(text).split()
-        for i in range(max(1, len(words) - window + 1) if words else 0):
+        words = normal_words(text)[1:-1].split(" ")  # at blanks only: some letters' bytes are white space as characters
+        for i in range(max(1, len(words) - window + 1) if words[0] else 0):
             if size >= AUTOMATON_BYTES:
                 yield {w: sorted(ids) for w, ids in found.items()}
                 found, size = defaultdict(set), 0

@@ -224,6 +224,29 @@ def test_contamination_maps_back_to_the_text(spark, nothing):
     assert decontamination.contamination(nothing, benchmark).count() == 0
 
 
+def test_contamination_matches_plain_windows_in_every_script(spark):
+    """Random texts of few words, whose bytes include those that are white space in Latin-1."""
+    rng = np.random.default_rng(4)
+    words = ["voilà", "tout", "Å", "Россия", "хлеб", "你好", "àà", "the", "a1"]
+    texts = [" ".join(rng.choice(words, n)) for n in rng.integers(0, 30, 60)] + ["x" * 50_000 + " voilà tout"]
+    items = [(i, " ".join(rng.choice(words, n))) for i, n in enumerate([1, 2, 3, 4, 5, 6, 0])] + [(7, "voilà tout")]
+    plain = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    split = [plain.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t)) for t in texts]
+    expected = {}
+    for doc, text in enumerate(split):
+        hit, found = set(), set()
+        for item, item_text in items:
+            w = plain.findall(item_text)
+            for k in range(max(1, len(w) - 2) if w else 0):
+                at = [i for i in range(len(text)) if text[i:i + len(w[k:k + 3])] == w[k:k + 3]]
+                hit |= {i + j for i in at for j in range(len(w[k:k + 3]))}
+                found |= {str(item)} if at else set()
+        expected[doc] = (len(text), len(hit), sorted(found))
+    rows = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(texts)], "doc_id long, text string, items array<int>")
+    got = decontamination.contamination(rows, spark.createDataFrame(items, "item_id long, text string"), window=3).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == expected and expected[60][1] == 2
+
+
 def test_large_benchmark_is_checked_in_parts(spark, monkeypatch):
     """Windows of one item and of several, dealt to automata of few windows, find what a single one finds."""
     words = [f"w{i}" for i in range(40)]
