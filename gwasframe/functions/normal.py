@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # and up to it so many terms of the series are exact.
 _SERIES_LIMIT, _SERIES_TERMS = 7.0, 150
 
+# From this value on, so many terms of the tail's continued fraction are exact.
+_FRACTION_START, _FRACTION_TERMS = 2.0, 80
+
 # AS 241 coefficients, lowest degree first: central region |p - 0.5| <= 0.425.
 _A = (3.3871328727963666080e0, 1.3314166789178437745e+2, 1.9715909503065514427e+3, 1.3731693765509461125e+4,
       4.5921953931549871457e+4, 6.7265770927008700853e+4, 3.3430575583588128105e+4, 2.5090809287301226727e+3)
@@ -74,3 +77,10 @@ def normal_cdf(x: Column) -> Column:
                         F.struct(x.alias("term"), x.alias("total")), add_term, lambda s: s["total"])
     inner = 0.5 + total * F.exp(-x * x / 2) / math.sqrt(2 * math.pi)
     return F.when(x > _SERIES_LIMIT, 1.0).when(x < -_SERIES_LIMIT, 0.0).otherwise(inner)
+
+
+def tail_ratio(x: Column) -> Column:
+    """P(Z > x) over the density at x (Mills' ratio), to a relative error of about 1e-11; infinite far below 0."""
+    fraction = F.aggregate(F.sequence(F.lit(_FRACTION_TERMS), F.lit(1)), x, lambda below, k: x + k / below)
+    inner = (1.0 - normal_cdf(x)) * F.exp(x * x / 2) * math.sqrt(2 * math.pi)
+    return F.when(x > _FRACTION_START, 1 / fraction).otherwise(inner)

@@ -68,6 +68,26 @@ def rank_runs(df: DataFrame, group_cols, value_col: str, descending: bool = True
                        (F.col("_offset") + F.col("_before") + F.lit(1)).cast("long").alias("first_rank"), "n")
 
 
+def running_max(df: DataFrame, group_cols, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add the largest ``value_col`` of the rows up to each one, in rising ``order_col``, within its group.
+
+    ``order_col`` has each value once in a group. As in ``rank_runs``, the rows
+    are sorted globally and each sorted slice starts from the maximum of the
+    slices before it, so no group is held by one task.
+    """
+    group_cols = list(group_cols)
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = (df.orderBy(*group_cols, order_col).withColumns({
+        "_part": F.spark_partition_id(), "_local": F.monotonically_increasing_id()}).checkpoint(eager=True))
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (tagged.groupBy(*group_cols, "_part").agg(F.max(value_col).alias("_most"))
+              .withColumn("_before", F.max("_most").over(before)).drop("_most"))
+    within = F.max(value_col).over(Window.partitionBy(*group_cols, "_part").orderBy("_local"))
+    # One row per group and partition: bounded by groups x partitions.
+    return (tagged.withColumn("_within", within).join(F.broadcast(slices), group_cols + ["_part"])
+            .withColumn(out_col, F.greatest("_within", "_before")).select(*df.columns, out_col))
+
+
 def rank_within_groups(df: DataFrame, group_cols, value_col: str,
                        descending: bool = True, rank_col: str = "rank",
                        count_col: str = "n", chunk: int = RUN_CHUNK) -> DataFrame:
