@@ -77,8 +77,9 @@ def greedy_clump(cands: DataFrame, group_cols=("trait", "chr"), window: int = DE
     ``cands`` needs the group columns, ``pos``, ``variant_id`` and ``score``
     (one row per variant).  Only the strongest open variant of a bucket can
     be the next lead there, and it is one unless an open variant within
-    ``window`` beats it.  Each round settles all such leads at once, removes
-    what lies within ``window`` of them and checkpoints the rest.  Every
+    ``window`` beats it.  Each round settles all such leads at once and
+    checkpoints the open variants with the leads within ``window`` of each; those
+    with none stay open.  Every
     variant counts for the strongest lead within ``window``, which is the
     one that removes it in greedy order.
     """
@@ -90,9 +91,10 @@ def greedy_clump(cands: DataFrame, group_cols=("trait", "chr"), window: int = DE
         best = left.groupBy(*g, bucket("pos", window).alias("_bucket")).agg(F.min("_key").alias("_key")).drop("_bucket")
         beaten = with_reachable(left, best, g, window).select(
             *g, F.explode(F.filter("_near", lambda k: F.col("_key") < k)).alias("_key")).distinct()
-        leads = best.join(beaten, [*g, "_key"], "left_anti").checkpoint()
-        rounds.append(leads)
-        left = with_reachable(left, leads, g, window).where("_near IS NULL").drop("_near").checkpoint()
+        leads = best.join(beaten, [*g, "_key"], "left_anti")
+        settled = with_reachable(left, leads, g, window).checkpoint()
+        rounds.append(settled.where(F.array_contains("_near", F.col("_key"))).select(*g, "_key"))
+        left = settled.where("_near IS NULL").drop("_near")
     leads = reduce(DataFrame.union, rounds, every.select(*g, "_key").limit(0))
     counts = with_reachable(every, leads, g, window).groupBy(*g, F.array_min("_near").alias("_key")).agg(
         F.count(F.lit(1)).alias("n_clumped"))

@@ -19,7 +19,8 @@ from gwasframe.operators.layout import chromosome_axis, manhattan_points
 from gwasframe.operators.ranking import rank_within_groups, top_k_per_group, uniform_expected
 from gwasframe.operators.reshape import melt_populations, union_all
 from gwasframe.schema import TRAITS, populations_of
-from gwasframe.sources.results import write_report, write_result
+from gwasframe.session import ensure_checkpoint_dir, new_shared_folder
+from gwasframe.sources.results import read_result, write_report, write_result
 from gwasframe.sources.tables import read_trait
 
 # Populations reported by the association jobs, in column order.
@@ -459,33 +460,44 @@ WHERE rank <= 5
 """
 
 
+def _written_report(df: DataFrame, path: str) -> DataFrame:
+    """Write a small table as one ordered file per trait and population, and read it back."""
+    order = [c for c in ("chr_index", "chr", "rank") if c in df.columns]
+    write_report(df, path, order, partition_by=["trait", "population"])
+    return read_result(df.sparkSession, path, df.schema)
+
+
+def _written_rows(df: DataFrame, path: str) -> DataFrame:
+    write_result(df, path)
+    return read_result(df.sparkSession, path, df.schema)
+
+
 def association_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Top-hit, Manhattan, axis and Q-Q tables per trait and population on both scales.
 
-    With ``output_dir`` every table is written for plotting: top hits as one
+    Every table is computed once and written for plotting: top hits and axes as one
     ordered file per trait and population, the variant-level Manhattan and
-    Q-Q tables as CSV parts.  The returned DataFrame lists each table with
-    its row count per trait, population and scale.
+    Q-Q tables as CSV parts. They go to ``output_dir``, by default a new folder on shared
+    storage. The trait tables are read once, into the scores that all tables start
+    from. The returned DataFrame lists each written table with its
+    ``path`` and its row count per trait, population and scale.
     """
-    tables = {}
+    folder = output_dir or new_shared_folder(spark)
+    ensure_checkpoint_dir(spark)
+    neglog = population_scores(_with_trait(trait_extracts(spark, data_dir))).checkpoint()
+    counts = []
     for scale in ("neglog", "p"):
-        scores = population_scores(_with_trait(trait_extracts(spark, data_dir, scale)), scale=scale)
-        hits = top_hits_per_chr(scores, 5, scale)
-        points = manhattan_points(manhattan_input(scores, scale), ["trait", "population"], hits)
-        tables[f"top_hits_{scale}"] = hits.select(*_TOP_CHR_COLUMNS, F.col("score").alias("value"))
-        tables[f"manhattan_{scale}"] = points.select(*_MANHATTAN_COLUMNS)
-        tables[f"axis_{scale}"] = chromosome_axis(manhattan_input(scores, scale), ["trait", "population"]).select(
+        scores = neglog if scale == "neglog" else neglog.withColumn("score", neglog_to_p("score"))
+        hits = _written_report(top_hits_per_chr(scores, 5, scale).select(*_TOP_CHR_COLUMNS, F.col("score").alias("value")),
+                               f"{folder}/top_hits_{scale}")
+        placed = manhattan_input(scores, scale)
+        axis = chromosome_axis(placed, ["trait", "population"]).select(
             "trait", "population", "chr", "chr_index", "chr_offset", "tick")
-        tables[f"qq_{scale}"] = qq_points(scores, scale)
-    if output_dir:
-        for name, df in tables.items():
-            if name.startswith(("top_hits", "axis")):
-                write_report(df, f"{output_dir}/{name}", ["chr_index", "chr"] + (["rank"] if "rank" in df.columns else []),
-                             partition_by=["trait", "population"])
-            else:
-                write_result(df, f"{output_dir}/{name}")
-    counts = [df.groupBy("trait", "population").agg(F.count(F.lit(1)).alias("n_rows"))
-                .select(F.lit(name.rsplit("_", 1)[0]).alias("table"), F.lit(name.rsplit("_", 1)[1]).alias("scale"),
-                        "trait", "population", "n_rows")
-              for name, df in tables.items()]
+        points = manhattan_points(placed, ["trait", "population"], hits).select(*_MANHATTAN_COLUMNS)
+        written = {"top_hits": hits, "axis": _written_report(axis, f"{folder}/axis_{scale}"),
+                   "manhattan": _written_rows(points, f"{folder}/manhattan_{scale}"),
+                   "qq": _written_rows(qq_points(scores, scale), f"{folder}/qq_{scale}")}
+        counts += [df.groupBy("trait", "population").agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(table).alias("table"), F.lit(scale).alias("scale"), "trait", "population", "n_rows",
+            F.lit(f"{folder}/{table}_{scale}").alias("path")) for table, df in written.items()]
     return union_all(counts)

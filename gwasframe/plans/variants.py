@@ -362,17 +362,16 @@ def trait_sumstats_snapshot(spark: SparkSession, data_dir: str, output_dir: str
     """Both typed trait tables as Parquet split by chromosome, with a row census.
 
     Later jobs scan the columnar copy once (with column pruning and
-    chromosome partition pruning) instead of parsing text.  The returned
-    census (trait, chr, n_rows) is computed from the written files when
-    ``output_dir`` is given, so it states what was written.
+    chromosome partition pruning) instead of parsing text.  They go to
+    ``output_dir``, by default a new folder on shared storage, and the
+    returned census (trait, chr, n_rows) is computed from the written files.
     """
-    if output_dir:
-        parts = []
-        for trait in TRAITS:
-            written = write_snapshot(read_trait(spark, data_dir, trait), trait, output_dir)
-            parts.append(read_snapshot(spark, written, trait))
-        return union_all(p.groupBy("trait", "chr").agg(F.count(F.lit(1)).alias("n_rows")) for p in parts)
-    return per_trait(spark, data_dir, lambda df, t: df.groupBy("chr").agg(F.count(F.lit(1)).alias("n_rows")))
+    folder = output_dir or new_shared_folder(spark)
+    parts = []
+    for trait in TRAITS:
+        written = write_snapshot(read_trait(spark, data_dir, trait), trait, folder)
+        parts.append(read_snapshot(spark, written, trait))
+    return union_all(p.groupBy("trait", "chr").agg(F.count(F.lit(1)).alias("n_rows")) for p in parts)
 
 
 # Reference SQL (DuckDB dialect) for the jobs above.

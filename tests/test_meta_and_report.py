@@ -3,6 +3,7 @@ import os
 
 from gwasframe.plans import association as A
 from gwasframe.plans import meta as M
+from tests.helpers import assert_same_rows
 
 
 def test_inverse_variance_check_by_hand(spark):
@@ -32,11 +33,21 @@ def test_inverse_variance_check_agrees_on_published_tables(spark, sf_dir):
 
 
 def test_association_report_writes_every_table(spark, sf_dir, out_dir):
-    summary = {(r.table, r.scale, r.trait, r.population): r.n_rows
-               for r in A.association_report(spark, sf_dir, out_dir).collect()}
+    """The counts are those of the written files, and the files hold what the single jobs return."""
+    summary = {(r.table, r.scale, r.trait, r.population): r for r in A.association_report(spark, sf_dir, out_dir).collect()}
     assert len(summary) == 4 * 2 * 2 * 2
-    for table in ("top_hits", "manhattan", "axis", "qq"):
-        for scale in ("neglog", "p"):
-            assert os.path.isdir(f"{out_dir}/{table}_{scale}")
-    assert summary[("qq", "neglog", "triglyceride", "EUR")] == summary[("manhattan", "neglog", "triglyceride", "EUR")] \
-        or summary[("qq", "neglog", "triglyceride", "EUR")] >= summary[("manhattan", "neglog", "triglyceride", "EUR")]
+    for (table, scale, trait, population), r in summary.items():
+        assert r.path == f"{out_dir}/{table}_{scale}"
+        written = spark.read.option("header", True).csv(r.path).where(f"trait = '{trait}' AND population = '{population}'")
+        assert written.count() == r.n_rows > 0
+    for name, job in (("manhattan_p", A.manhattan_points_pval), ("qq_neglog", A.qq_points_neglog)):
+        single = job(spark, sf_dir)
+        written = spark.read.schema(single.schema).option("header", True).csv(f"{out_dir}/{name}")
+        assert_same_rows(written.collect(), single.collect())
+
+
+def test_association_report_reads_each_trait_once(spark, sf_dir, monkeypatch):
+    read = []
+    monkeypatch.setattr(A, "read_trait", lambda spark, folder, trait, f=A.read_trait: read.append(trait) or f(spark, folder, trait))
+    folders = {os.path.dirname(r.path) for r in A.association_report(spark, sf_dir).collect()}
+    assert sorted(read) == ["diabetes", "triglyceride"] and len(folders) == 1
