@@ -97,20 +97,22 @@ def confident_patterns(links: DataFrame, least_support: int = LEAST_SUPPORT, con
                        rounds: int = ROUNDS) -> DataFrame:
     """Patterns that mostly introduce identifiers, from ``(pattern, value, known)`` links.
 
-    Known values have score 1. In each round a pattern's score is the mean
-    over its values, and an unknown value's score the mean over its patterns,
-    so that evidence spreads along the graph. A pattern also needs
-    ``least_support`` different known values.
+    Known values have score 1. In each round a pattern's confidence is the mean
+    over its values. It qualifies with at least ``confidence`` and
+    ``least_support`` different values that score as much, and what it
+    introduces then counts as revealed: such a value scores the highest confidence of
+    its qualified patterns in the next round, and so supports further patterns.
     """
     edges = keep(links.groupBy("pattern", "value").agg(F.max(F.col("known").cast("double")).alias("known")), "links")
     values = edges.select("value", "known").groupBy("value").agg(F.max("known").alias("score"))
     for i in range(rounds):
         patterns = keep(edges.join(values, "value").groupBy("pattern").agg(
-            F.avg("score").alias("confidence"), F.sum("known").alias("support")), "patterns")
+            F.avg("score").alias("confidence"), F.count_if(F.col("score") >= confidence).alias("support"))
+            .where((F.col("confidence") >= confidence) & (F.col("support") >= least_support)), "patterns")
         if i < rounds - 1:
-            values = edges.join(patterns, "pattern").groupBy("value").agg(
-                F.greatest(F.max("known"), F.avg("confidence")).alias("score"))
-    return patterns.where((F.col("confidence") >= confidence) & (F.col("support") >= least_support)).select("pattern")
+            values = edges.join(patterns, "pattern", "left").groupBy("value").agg(
+                F.greatest(F.max("known"), F.max("confidence")).alias("score"))
+    return patterns.select("pattern")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

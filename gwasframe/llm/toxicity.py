@@ -1,9 +1,10 @@
 """Toxicity by multiple-instance learning from document labels.
 
-A document is toxic when at least one of its sentences is. Sentences get
-logistic scores from their words and word beginnings, a noisy-or joins them to
+A document is toxic when at least one of its sentences is. Sentences with
+telling words get logistic scores from these words and word beginnings, a noisy-or joins them to
 the document's probability, and training fits that to the documents' labels.
-The sentence scores then tell where the offending sentences are.
+What no sentence explains is a chance that every document has once, so that a
+text doesn't get more suspicious by its length. The sentence scores then tell where the offending sentences are.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gwasframe.llm.storage import read_table
 
-# The training sample: documents of each label, and the longest text in characters among them.
+# The training sample: documents of each label, and characters of text in all of them together.
 SAMPLE_DOCUMENTS = 2_000
-SAMPLE_CHARACTERS = 8_000
+SAMPLE_CHARACTERS = 3_000_000
 # Word beginnings of these lengths are features, beside whole words.
 BEGINNINGS = range(3, 8)
-# A feature must occur in so many toxic documents of the sample.
+# A feature must occur in so many toxic documents of the sample, and these must speak so clearly against
+# chance: the log odds of toxic over other documents, times their number.
 LEAST_DOCUMENTS = 5
-FEATURES = 100
+LEAST_EVIDENCE = 20.0
 STEPS = 300
 LEARNING_RATE = 0.1
 DECAY = 1e-4
@@ -46,10 +48,10 @@ def sentence_words(sentence: str) -> list[str]:
 
 
 class ToxicityModel:
-    """Feature weights and the bias of a sentence without any of them."""
+    """Feature weights, the bias of a sentence with any of them, and the chance of a document without such sentences."""
 
-    def __init__(self, weights: dict[str, float], bias: float):
-        self.weights, self.bias = weights, bias
+    def __init__(self, weights: dict[str, float], bias: float, rest: float):
+        self.weights, self.bias, self.rest = weights, bias, rest
 
     @classmethod
     def fit(cls, docs: list[tuple[str, int]]) -> ToxicityModel:
@@ -68,28 +70,33 @@ class ToxicityModel:
         # Of a word's beginnings that occur equally often, the longest says it all.
         often = {f: (n, seen[0][f]) for f, n in seen[1].items() if n >= LEAST_DOCUMENTS}
         repeated = {f[:n] for f in often for n in range(1, len(f)) if often.get(f[:n]) == often[f]}
-        chosen = sorted(often.keys() - repeated, key=lambda f: (-odds(f), f))[:FEATURES]
+        chosen = sorted(f for f in often.keys() - repeated if odds(f) >= LEAST_EVIDENCE)
         number = {f: i for i, f in enumerate(chosen)}
-        found = [[[number[f] for f in s if f in number] for s in parts] for parts in sentences]
+        found = [[telling for s in parts if (telling := [number[f] for f in s if f in number])] for parts in sentences]
         doc = np.repeat(np.arange(len(docs)), [len(parts) for parts in found])
         flat = [s for parts in found for s in parts]
         column = np.array([f for s in flat for f in s], int)
         row = np.repeat(np.arange(len(flat)), [len(s) for s in flat])
 
-        theta = np.append(np.zeros(len(chosen)), -4.0)  # the last one is the bias
+        theta = np.append(np.zeros(len(chosen)), [-4.0, -4.0])  # then the bias and the log odds of the rest
         mean, square = np.zeros_like(theta), np.zeros_like(theta)
         for i in range(1, STEPS + 1):
-            z = theta[-1] + np.bincount(row, theta[column], len(flat))
-            p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-            clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-9)), len(docs)))
+            z = theta[-2] + np.bincount(row, theta[column], len(flat))
+            p, rest = _logistic(z), float(_logistic(theta[-1:])[0])
+            clean = (1 - rest) * np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-9)), len(docs)))
             # d log-likelihood / dz of a sentence: p (1 - P) / P in toxic documents, -p in others
-            pull = np.where(labels == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)[doc] * p
-            gradient = np.append(np.bincount(column, pull[row], len(chosen)), pull.sum()) / max(1, len(docs))
-            gradient[:-1] -= DECAY * theta[:-1]
+            pull = np.where(labels == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)
+            each = pull[doc] * p
+            gradient = np.append(np.bincount(column, each[row], len(chosen)), [each.sum(), pull.sum() * rest]) / max(1, len(docs))
+            gradient[:-2] -= DECAY * theta[:-2]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             theta += LEARNING_RATE * (mean / (1 - 0.9**i)) / (np.sqrt(square / (1 - 0.99**i)) + 1e-8)
-        return cls({f: float(w) for f, w in zip(chosen, theta) if abs(w) > 1e-3}, float(theta[-1]))
+        return cls({f: float(w) for f, w in zip(chosen, theta)}, float(theta[-2]), float(_logistic(theta[-1:])[0]))
+
+
+def _logistic(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
 class WordWeights(dict):
@@ -111,18 +118,21 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "toxic") -> ToxicityModel:
     """A model fitted on documents with a 0 or 1 in ``labels``.
 
-    The sample is ``SAMPLE_DOCUMENTS`` documents of each label, chosen by a
-    hash of their id, less those longer than ``SAMPLE_CHARACTERS``. Without
-    any labelled document every score is the model's starting bias.
+    The sample is up to ``SAMPLE_DOCUMENTS`` documents of each label, chosen by a
+    hash of their id whatever their length, as far as their texts have no more than
+    ``SAMPLE_CHARACTERS`` together. Without any labelled document every score is the model's starting chance.
     """
     marked = labels.select(F.col(id_col).alias("doc"), F.col(label_col).alias("label"))
     chosen = None
     for label in (0, 1):
         part = marked.where(F.col("label") == label).distinct().orderBy(F.xxhash64("doc"), "doc").limit(SAMPLE_DOCUMENTS)
         chosen = part if chosen is None else chosen.union(part)
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where(
-        F.length("text") <= SAMPLE_CHARACTERS)
-    sample = texts.join(F.broadcast(chosen), "doc").select("doc", "text", "label").collect()
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    # Sizes first: a few thousand rows, so that only texts within the bound are sent.
+    sizes = texts.select("doc", F.length("text").alias("size")).join(F.broadcast(chosen), "doc")
+    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(F.xxhash64("doc"), "doc"))
+    taken = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= SAMPLE_CHARACTERS // 2).select("doc", "label").distinct()
+    sample = texts.where("text IS NOT NULL").join(F.broadcast(taken), "doc").select("doc", "text", "label").collect()
     return ToxicityModel.fit([(r.text, int(r.label)) for r in sorted(sample, key=lambda r: (r.doc, r.label, r.text))])
 
 
@@ -131,16 +141,16 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     """``(doc_id, score, sentences)`` for every row, from its whole text alone.
 
     ``sentences`` are the offending ones: start and end in code points and a
-    score of at least ``least_sentence``. Null and empty texts have no
-    sentences and score 0. Repeated rows give a row each.
+    score of at least ``least_sentence``. Sentences without a telling word don't count, so texts of
+    any length without them score the same. Null and empty texts score 0. Repeated rows give a row each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = WordWeights(model.weights)
-        plain = float(np.logaddexp(0, model.bias))  # -log of a sentence's chance to be clean
+        rest = -float(np.log1p(-model.rest))
         for b in batches:
             scores, offending = [], []
             for text in b.column(1).to_pylist():
-                clean, found = 0.0, []
+                clean, found = rest if text else 0.0, []  # -log of the chance to be clean
                 for m in SENTENCE.finditer(text or ""):
                     z = sum(map(weight.__getitem__, m[0].lower().split()))
                     if z:
@@ -148,8 +158,6 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
                         clean += float(np.logaddexp(0, z))
                         if (p := 1 / (1 + np.exp(-min(max(z, -30), 30)))) >= least_sentence:
                             found.append({"start": m.start(), "end": m.end(), "score": float(p)})
-                    else:
-                        clean += plain
                 scores.append(-float(np.expm1(-clean)))
                 offending.append(found)
             yield pa.RecordBatch.from_arrays(

@@ -108,7 +108,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, id_col: str
     smaller id. A vector with the query's own id is no candidate. Null and
     zero vectors, and vectors with null or non-finite components, take no
     part, nor do rows without id; vectors of different length don't meet.
-    Repeated rows are candidates each. The error bound holds for all but
+    Repeated rows are candidates each, but a repeated query is asked once (with
+    the smallest of its vectors, if they differ). The error bound holds for all but
     about one in a thousand candidates; the rest of the search is exact.
 
     All queries meet all vectors block by block: each pair of blocks is one
@@ -117,7 +118,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, id_col: str
     def columns(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
 
-    asked = keep(_blocks(columns(queries), BLOCK_QUERIES).select(
+    once = columns(queries).groupBy("id").agg(F.min("v").alias("v"))
+    asked = keep(_blocks(once, BLOCK_QUERIES).select(
         F.col("dim").alias("query_dim"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), "queries")
     index = keep(_blocks(columns(vectors), None), "codes")
 

@@ -143,6 +143,25 @@ def test_personal_data_and_learned_pattern(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_revealed_identifiers_support_further_patterns(spark):
+    """One pattern introduces addresses and pagers, another only these pagers, and a third one more pager."""
+    # All addresses and numbers are made up for the test.
+    pagers = [f"pager-7712{i}" for i in range(6)]
+    texts = [f"reach me at {x} today" for x in [*(f"user{i}@mail.example" for i in range(30)), *pagers]]
+    texts += [f"the bleeper number {x} rings" for x in [*pagers, "pager-99999"]] + ["see page pager-88888 there"]
+    rows = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, spans int")
+    got = {r.doc_id: [s.value for s in r.id] for r in personal_data.find_personal_data(rows).collect()}
+    assert [got[i] for i in range(30, 43)] == [[x] for x in [*pagers, *pagers, "pager-99999"]] and got[43] == []
+
+
+def test_repeated_query_has_each_neighbour_once(spark):
+    rows = [(i, [float(i), 1.0], "x") for i in range(1, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, queries string")
+    got = vector_search.nearest_vectors(table.where("vec_id = 1").union(table.where("vec_id = 1")), table, 5).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in got] == [(k, 9 - k, 10.0 - k) for k in range(1, 6)]
+    assert vector_search.nearest_vectors(table.where("false"), table, 5).count() == 0
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: rng.standard_normal(32).tolist() for i in range(400)}
@@ -277,8 +296,26 @@ def test_toxic_sentence_is_located(spark):
     train = [(f"fine day number{i}. you are a friend today. all is well", 0) for i in range(60)]
     train += [(f"fine day number{i}. you are a grumbit today. all is well", 1) for i in range(60)]
     model = toxicity.ToxicityModel.fit(train)
+    long = spark.createDataFrame([(0, "The day is fine. " * 20_000), (1, "The day is fine. " * 20_000 + "Grumbit you are.")], "doc_id long, text string")
+    clean, toxic = toxicity.score(long, model).orderBy("doc_id").collect()
+    assert clean.score < 0.3 and toxic.score > 0.7 and len(toxic.sentences) == 1
     text = "All is well. Such a Grumbit! Fine day."
     rows = spark.createDataFrame([(0, text), (1, "all is well here. fine day"), (2, None), (3, "")], "doc_id long, text string")
     got = {r.doc_id: r for r in toxicity.score(rows, model).collect()}
     assert got[0].score > 0.7 > 0.3 > got[1].score and got[2].score == got[3].score == 0
     assert [text[s.start:s.end].strip() for s in got[0].sentences] == ["Such a Grumbit"]
+
+
+def test_toxicity_is_learned_from_texts_of_any_length(spark):
+    """Long toxic documents, and more telling words than a hundred; labels and words are made up for the test."""
+    words = [f"{chr(97 + i // 26)}{chr(97 + i % 26)}zzle{i}" for i in range(150)]
+    texts = [(3 * i, "all is well here. " * (600 if i % 40 == 0 else 9) + f"you {w}. the end") for i, w in enumerate(words * 12)]
+    texts += [(3 * i + 1, "all is well here. " * (600 if i % 40 == 0 else 9) + "you there. the end") for i in range(1800)]
+    docs = spark.createDataFrame(texts + [(None, None)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
+    model = toxicity.train(docs, labels)
+    assert len(model.weights) > 100
+    got = toxicity.score(docs.where("doc_id < 450"), model).selectExpr("doc_id % 3 = 0 AS toxic", "score >= 0.7 AS found").collect()
+    assert sum(r.toxic == r.found for r in got) >= 0.9 * len(got)
+    empty = toxicity.train(docs.where("false"), labels)
+    assert toxicity.score(docs, empty).where("score >= 0.7").count() == 0
