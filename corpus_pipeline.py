@@ -14,7 +14,7 @@ from gwasframe.llm.storage import keep, read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language the network can tell."""
+    """Keep documents whose language the network can tell: all but those without a letter, however unsure it is."""
     return language.of_known_language(docs, language.train(docs))
 
 
