@@ -205,7 +205,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                                              names=["block", "doc_id", "learned", "text", "keys", "times"])
 
     dealt = keep(docs.select(F.col(id_col).cast("long"), F.coalesce(learn, F.lit(False)), F.col(text_col)).mapInArrow(
-        gather, "block long, doc_id long, learned boolean, text binary, keys array<long>, times array<long>"), "texts")
+        gather, "block long, doc_id long, learned boolean, text binary, keys array<long>, times array<long>"), "texts", "zstd")
     held = (dealt.where("keys IS NOT NULL").select("block", F.explode(F.arrays_zip("keys", "times")).alias("x"))
             .select(F.col("block").alias("held_in"), F.col("x.keys").alias("key"), F.col("x.times").alias("n")))
     counts = keep(held.groupBy("key").agg(F.sum("n").alias("n")), "counts")
