@@ -2,12 +2,14 @@
 
 Words score positive and tags negative. The tags' weights are learned from
 pages that mark their article themselves; one linear scan then finds the
-contiguous stretch of any page with the highest sum.
+contiguous stretch of any page with the highest sum. Elements that those pages
+only ever have beside their article, such as footers, go with all their text.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -26,6 +28,8 @@ ROUNDS = 20
 MARGIN = 10.0
 # Weight of a tag that no labelled page had.
 UNKNOWN_TAG = -1.0
+# Weight of the start tag of an element that labelled pages only have beside their article.
+NEVER = -math.inf
 # Elements that never hold running text of an article.
 APART = ("head|script|style|noscript|template|iframe|svg|object|nav|aside|form|button|select|textarea|dialog|menu")
 # Elements that begin and end a block of text.
@@ -34,7 +38,8 @@ BLOCKS = frozenset("address article blockquote body caption dd details div dl dt
                    "title tr ul".split())
 # The elements by which labelled pages mark their article; no model may rely on them.
 MARKS = frozenset({"article", "main"})
-PART = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# No tag runs past the next "<" outside quotes, and none is read twice, so unclosed ones take linear time.
+PART = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*+(?:>|\Z)", re.S)
 CLASS = re.compile(r"""\bclass\s*=\s*["']?([\w-]+)""", re.I)
 APART_START = re.compile(rf"(?:{APART})\Z")
 
@@ -78,6 +83,48 @@ def tag_name(tag: str) -> str:
     return tag.partition(".")[0].lstrip("/")
 
 
+def end_tags(parts: list[tuple[str, str]]) -> dict[int, int]:
+    """Position of the end tag for that of each start tag which has one."""
+    ends: dict[int, int] = {}
+    started: dict[str, list[int]] = defaultdict(list)
+    for i, (tag, _) in enumerate(parts):
+        if tag.startswith("/"):
+            if started[tag_name(tag)]:
+                ends[started[tag_name(tag)].pop()] = i
+        elif tag:
+            started[tag_name(tag)].append(i)
+    return ends
+
+
+def beside_articles(labelled: list[tuple[list[tuple[str, str]], int, int]]) -> set[str]:
+    """Start tags of elements that lie before or after an article, and never in or around one."""
+    beside, others = set(), set()
+    for parts, start, end in labelled:
+        ends = end_tags(parts)
+        for i, (tag, _) in enumerate(parts):
+            if tag and not tag.startswith("/"):
+                apart = i >= end or ends.get(i, end) < start
+                (beside if apart else others).add(tag)
+    return beside - others
+
+
+def without_elements(parts: list[tuple[str, str]], weights: dict[str, float]) -> list[tuple[str, str]]:
+    """``parts`` without the elements of weight ``NEVER``, of which only the end tag stays; an unclosed one keeps its text."""
+    if not any(weights.get(tag) == NEVER for tag, _ in parts):
+        return parts
+    ends = end_tags(parts)
+    rest, at = [], 0
+    for i, part in enumerate(parts):
+        if i >= at:
+            if weights.get(part[0]) != NEVER:
+                rest.append(part)
+            elif i in ends:
+                at = ends[i]
+            else:
+                rest.append((f"/{part[0]}", ""))
+    return rest
+
+
 def best_stretch(scores: list[float]) -> tuple[int, int]:
     """First and past-last position of the earliest contiguous stretch with the largest positive sum."""
     best = total = 0.0
@@ -96,20 +143,24 @@ def part_scores(parts: list[tuple[str, str]], weights: dict[str, float]) -> list
             else weights.get(tag, weights.get(tag.partition(".")[0], UNKNOWN_TAG)) for tag, text in parts]
 
 
+def _labelled(pages: list[list[tuple[str, str]]]) -> list[tuple[list[tuple[str, str]], int, int]]:
+    """The pages that mark one article, with its first and past-last position."""
+    marks = [[i for i, (tag, _) in enumerate(parts) if tag and tag_name(tag) in MARKS] for parts in pages]
+    return [(parts, m[0] + 1, m[1]) for parts, m in zip(pages, marks) if len(m) == 2]
+
+
 def learn_weights(pages: list[str]) -> dict[str, float]:
     """Tag weights under which each labelled page's article is its best stretch.
 
     Whenever the best stretch is another one, tags that only it holds lose
     weight and tags that only the article holds gain some, up to a limit
-    below zero.
+    below zero. Start tags of elements that are only ever beside an article
+    weigh ``NEVER``.
     """
-    labelled = []
-    for page in pages:
-        parts = parse(page)
-        marks = [i for i, (tag, _) in enumerate(parts) if tag and tag_name(tag) in MARKS]
-        if len(marks) == 2:
-            labelled.append((parts, marks[0] + 1, marks[1]))
-    weights: dict[str, float] = defaultdict(lambda: UNKNOWN_TAG)
+    parsed = [parse(page) for page in pages]
+    never = dict.fromkeys(beside_articles(_labelled(parsed)), NEVER)
+    labelled = _labelled([without_elements(parts, never) for parts in parsed])
+    weights: dict[str, float] = defaultdict(lambda: UNKNOWN_TAG, never)
     for _ in range(ROUNDS):
         wrong = 0
         for parts, start, end in labelled:
@@ -133,7 +184,7 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The page's main text, one line a block; empty if there is none."""
-    parts = parse(page or "")
+    parts = without_elements(parse(page or ""), weights)
     start, end = best_stretch(part_scores(parts, weights))
     blocks, block = [], []
     for tag, text in [*parts[start:end], ("p", "")]:

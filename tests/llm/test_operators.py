@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -291,6 +292,35 @@ def test_main_text_of_pages(spark):
     assert [html_text.main_text(p, weights) for p in (None, "", "<p></p>")] == ["", "", ""]
 
 
+def test_short_article_wins_over_longer_surroundings():
+    page = ("<html><body><div class='wrap'><div class='ad'>Buy <div>one</div> of these many things now</div><article><h1>{}</h1>"
+            "<p>{}</article></div><footer>Some words at the end of it all</footer></body></html>")
+    short = page.format("Rain", "It rained.")
+    weights = html_text.learn_weights([page.format("A long day", "It began early and it ended very late at night."), short])
+    for p in (short, re.sub("</?article>", "", short)):
+        assert html_text.main_text(p, weights) == "Rain\nIt rained."
+    unclosed = "<p>Rain fell all day<footer>on all of us"  # keeps its words
+    assert html_text.main_text(unclosed, weights) == "Rain fell all day\non all of us"
+
+
+@pytest.mark.parametrize("start", ["<a ", "<a", "<a x='", "<!", '<a "<a" ', "</p ", "<script>", "<div class=ad>", "<!-- <a "])
+def test_unclosed_tags_take_linear_time(start):
+    began = time.perf_counter()
+    html_text.main_text(start * 100_000, {"div.ad": html_text.NEVER})
+    assert time.perf_counter() - began < 10
+
+
+def test_page_texts_of_odd_rows(spark):
+    page = "<html><body><article><h1>Rain</h1><p>It rained &amp; rained.</article><footer>All the words of a footer</footer></body></html>"
+    rows = [(1, "u", page, "x"), (1, "u", page, "x"), (None, None, page, None), (2, "u", None, "x"), (3, None, "", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = html_text.extract(pages, html_text.train(pages)).collect()
+    text = "Rain\nIt rained & rained."
+    assert sorted(got, key=str) == sorted([(1, "u", text), (1, "u", text), (None, None, text), (2, "u", ""), (3, None, "")], key=str)
+    none = pages.limit(0)
+    assert html_text.train(none) == {} and html_text.extract(none, {}).count() == 0
+
+
 def test_toxic_sentence_is_located(spark):
     # Labels and the stand-in for an insult are made up for the test.
     train = [(f"fine day number{i}. you are a friend today. all is well", 0) for i in range(60)]
