@@ -32,6 +32,8 @@ ENCODED_AT_ONCE = 20_000
 # A blank and what follows, up to the next blank that comes right after a word.
 # No token of either kind crosses such a blank, so each stretch is aligned alone.
 STRETCH = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*")
+# What stands before a written id tells what begins there: a text, a group, its second half, or nothing new.
+MARKS = "\n;|,"
 flat = chain.from_iterable
 SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
           "block long, links binary, times binary, pairs array<long>, holders array<long>")
@@ -52,6 +54,11 @@ def _numbers(values: Iterable[int]) -> np.ndarray:
     return np.fromiter(values, np.int64)
 
 
+def written_ids(n: int) -> list[str]:
+    """The ids below ``n``, each after every one of ``MARKS``."""
+    return [f"{mark}{i}" for i in range(n) for mark in MARKS]
+
+
 class Tokens:
     """One tokenizer's tokens of texts read as one: ids, the byte where each ends, and tokens per text."""
 
@@ -70,30 +77,29 @@ class Alignments:
 
     ``groups`` writes each text's groups as ``a1,a2|b1;a3|b2``. ``links`` holds
     ``a << 32 | b`` for every overlap, one text after the other. ``counts`` has
-    each text's numbers of tokens of both kinds, groups and links.
+    each text's numbers of tokens of both kinds, groups and links. ``written``
+    are all ids as ``written_ids`` lists them.
     """
 
-    def __init__(self, a: Tokens, b: Tokens):
+    def __init__(self, a: Tokens, b: Tokens, written: list[str]):
         def per_text(places: np.ndarray) -> np.ndarray:
             return np.bincount(text_of[np.searchsorted(a.ends, places)], minlength=len(a.counts))
 
         text_of = np.repeat(np.arange(len(a.counts)), a.counts)
-        cuts, both = np.union1d(a.ends, b.ends), np.intersect1d(a.ends, b.ends, assume_unique=True)
+        places = np.sort(np.concatenate([a.ends, b.ends]), kind="stable")  # merges what is sorted already
+        twice = np.diff(places, prepend=-1) == 0
+        cuts, both = places[~twice], places[twice]
         self.links = a.ids[np.searchsorted(a.ends, cuts)] << 32 | b.ids[np.searchsorted(b.ends, cuts)]
         self.counts = np.stack([a.counts, b.counts, per_text(both), per_text(cuts)], axis=1)
 
-        # A mark before each id tells what begins there: a text, a group, its second half, or nothing new.
-        marks, order = [], []
-        for side, (tokens, first) in enumerate(((a, ";"), (b, "|"))):
-            group = np.searchsorted(both, tokens.ends)
-            mark = np.where(np.diff(group, prepend=-1) > 0, first, ",")
-            if side == 0:
-                mark[np.cumsum(tokens.counts) - tokens.counts] = "\n"
-            marks += mark.tolist()
-            order.append(2 * group + side)
-        written = list(map(str.__add__, marks, map(str, np.concatenate([a.ids, b.ids]).tolist())))
-        order = np.argsort(np.concatenate(order), kind="stable")
-        self.groups = "".join(map(written.__getitem__, order.tolist())).split("\n")[1:]
+        groups = [np.searchsorted(both, tokens.ends) for tokens in (a, b)]
+        first, second = (np.diff(group, prepend=-1) > 0 for group in groups)
+        mark = np.where(first, MARKS.index(";"), MARKS.index(","))
+        mark[np.cumsum(a.counts) - a.counts] = MARKS.index("\n")
+        marks = np.concatenate([mark, np.where(second, MARKS.index("|"), MARKS.index(","))])
+        order = np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")
+        ids = (np.concatenate([a.ids, b.ids]) * len(MARKS) + marks)[order]
+        self.groups = "".join(map(written.__getitem__, ids.tolist())).split("\n")[1:]
 
 
 class Aligner:
@@ -114,6 +120,7 @@ class Aligner:
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_sizes, self.b_sizes = (np.array([*map(len, x)]) for x in (self.a_bytes, self.b_bytes))
+        self.written = written_ids(max(len(self.a_bytes), len(self.b_bytes)))
 
     def align(self, texts: list[str]) -> tuple[list[Alignments], list[bool]]:
         """Alignments of texts that begin with a blank, and which texts both tokenizers keep byte for byte.
@@ -128,16 +135,15 @@ class Aligner:
         a = Tokens(ours.ids, begins[_numbers(flat(ours.offsets)).reshape(-1, 2)], text_ends, self.a_bytes, self.a_sizes)
 
         # The pieces of blanks could grow together where a text ends in white space, so line ends stand between the texts.
-        pieces = self.b.encode("\n".join(texts)[1:], return_type="proto").pieces  # adds the first blank itself
-        ids = np.array([*map(attrgetter("id"), pieces)], np.int64)
-        spans = np.stack([_numbers(map(attrgetter(edge), pieces)) for edge in ("begin", "end")], axis=1) + 1
-        spans[0, 0] = 0
+        pieces = [*self.b.encode("\n".join(texts)[1:], return_type="proto").pieces]  # adds the first blank itself
+        ids, ends = (_numbers(map(attrgetter(field), pieces)) for field in ("id", "end"))
+        spans = np.stack([np.append(0, ends[:-1] + 1), ends + 1], axis=1)  # each piece begins where the last one ends
         breaks = text_ends[:-1] + np.arange(1, len(texts))
         before = np.searchsorted(breaks, spans[:, 1])
         own = ~np.isin(spans[:, 1], breaks)
         b = Tokens(ids[own].tolist(), (spans - before[:, None])[own], text_ends, self.b_bytes, self.b_sizes)
         if a.text == raw == b.text:
-            return [Alignments(a, b)], [True] * len(texts)
+            return [Alignments(a, b, self.written)], [True] * len(texts)
         if len(texts) == 1:
             return [], [False]
         halves = [self.align(half) for half in (texts[:len(texts) // 2], texts[len(texts) // 2:])]
