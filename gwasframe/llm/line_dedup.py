@@ -18,10 +18,12 @@ from gwasframe.llm.storage import keep, read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Token counts are kept in a table of this fixed size, by token hash.
+# Token counts are kept in a table of this fixed size, by a hash of the first and last word.
 COUNTERS = 1 << 16
 # How fast the number of earlier lines grows that a line is compared with at once.
 WIDER = 8
+# Room for the different words of a written file, each of which is then written once.
+DICTIONARY_BYTES = 16 << 20
 # Rows up to which a list of lines is sent to every task (about 100 MB) instead of shuffling the text.
 SENT_LINES = 2_000_000
 
@@ -42,36 +44,38 @@ def _line_id() -> Column:
     return F.when(F.size("words") > 0, F.xxhash64("words")).alias("id")
 
 
-def _all_shingles() -> Column:
-    """Hashes of all runs of ``SHINGLE_WORDS`` words; none for a shorter line, whose id finds all its matches."""
+def _all_shingles(form: str = "{}") -> Column:
+    """Hashes of all runs of ``SHINGLE_WORDS`` words, each put into the SQL ``form``.
+
+    A shorter line has none: its id finds all its matches.
+    """
     run = ", ".join(f"get(words, i + {k})" for k in range(1, SHINGLE_WORDS))
     return F.expr(f"transform(slice(words, 1, greatest(0, size(words) - {SHINGLE_WORDS - 1})), "
-                  f"(word, i) -> xxhash64(word, {run}))")
+                  f"(word, i) -> {form.format(f'xxhash64(word, {run})')})")
 
 
-def _slot(token: Column) -> Column:
-    return token.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
+def _slot(first: str, last: str) -> str:
+    return f"CAST(({first} ^ {last}) & {COUNTERS - 1} AS INT)"
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """Logarithmic counts of all tokens, by hash, as one constant array; they fill the upper bits."""
-    # Side by side, the words and those after them are the same runs as above, but compiled.
+def _rarity(lines: DataFrame) -> str:
+    """Logarithmic counts of all tokens, by slot, as one constant array in SQL; they fill the upper bits."""
     # The outer form of explode, here and below: the plain one makes Spark add a
-    # filter on the array, which computes the words anew for every shingle.
-    runs = F.arrays_zip(*(F.expr(f"slice(words, {k}, greatest(0, size(words) - {SHINGLE_WORDS - 1}))")
-                          for k in range(1, SHINGLE_WORDS + 1)))
-    counts = (lines.select(F.explode_outer(runs).alias("run")).select(F.xxhash64("run").alias("token"))
-              .groupBy(_slot(F.col("token")).alias("slot")).agg(F.count("*").alias("n")).collect())
+    # filter on the array, which computes it anew for every token.
+    ends = F.arrays_zip(*(F.expr(f"slice(words, {k}, greatest(0, size(words) - {SHINGLE_WORDS - 1}))").alias(name)
+                          for k, name in ((1, "first"), (SHINGLE_WORDS, "last"))))
+    counts = (lines.select(F.explode_outer(ends).alias("ends")).where("ends IS NOT NULL")
+              .groupBy(F.expr(_slot("ends.first", "ends.last")).alias("slot")).agg(F.count("*").alias("n")).collect())
     table = [0] * COUNTERS
     for r in counts:
         table[r.slot] = min(31, r.n.bit_length()) << 58
-    return F.from_json(F.lit(str(table)), "array<bigint>")
+    return f"from_json('{table}', 'array<bigint>')"
 
 
-def _tokens(rarity: Column) -> Column:
+def _tokens(rarity: str) -> Column:
     """A line's distinct tokens, rarest first: five bits of rarity, then the hash."""
-    return F.array_distinct(F.sort_array(F.transform(_all_shingles(), lambda token: F.get(
-        rarity, _slot(token)).bitwiseOR(F.shiftrightunsigned(token, 6)))))
+    slot = _slot("word", f"get(words, i + {SHINGLE_WORDS - 1})")
+    return F.array_distinct(F.sort_array(_all_shingles(f"get({rarity}, {slot}) | shiftrightunsigned({{}}, 6)")))
 
 
 def _sent(df: DataFrame) -> DataFrame:
@@ -128,13 +132,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Lines without words are never reported. Of rows that repeat a doc_id, equal lines have equal places and
     stay. Rows without doc_id take no part.
     """
-    lines = _lines(docs, id_col, text_col)
-    places = keep(lines.select("doc", "line", _line_id()), "lines").where("id IS NOT NULL")
+    lines = keep(_lines(docs, id_col, text_col).select("*", _line_id()), "lines", **{
+        "parquet.dictionary.page.size": DICTIONARY_BYTES}).where("id IS NOT NULL")
+    places = lines.select("doc", "line", "id")
     firsts = keep(places.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first")), "firsts")
 
     size = F.size("tokens")
     lead = F.slice("tokens", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    leading = (lines.select(_line_id(), _tokens(_rarity(lines)).alias("tokens"))
+    leading = (lines.select("id", _tokens(_rarity(lines)).alias("tokens"))
                .select("id", size.alias("n"), F.posexplode_outer(lead).alias("pos", "token"))
                .where("token IS NOT NULL"))
     same = Window.partitionBy("token")
@@ -145,7 +150,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                   "wanted")
     signature = F.expr("aggregate(tokens, 0L, (bits, t) -> bits | shiftleft(1L, CAST(t & 63 AS INT)))")
     sets = keep(lines.join(_sent(wanted), ["doc", "line"], "left_semi")
-                .select(_line_id(), F.array_distinct(_all_shingles()).alias("tokens"))
+                .select("id", F.array_distinct(_all_shingles()).alias("tokens"))
                 .withColumn("signature", signature), "sets")
     order = Window.partitionBy("token").orderBy("first", "id")
     index = keep(shared.join(firsts, "id").join(sets.select("id", "signature").distinct(), "id")

@@ -15,15 +15,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def keep(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and return it read back.
+def keep(df: DataFrame, label: str, compression: str = "snappy", **options: str | int) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder, with Parquet ``options``, and return it read back.
 
     Later steps read the written copy, so a lost executor costs no more than
     the tasks it was running, and nothing before this point runs twice.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path, compression=compression)
+    df.write.options(**options).parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
