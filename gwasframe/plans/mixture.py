@@ -66,9 +66,11 @@ def fit_shares(rows: DataFrame) -> tuple[np.ndarray, int]:
 
     Each round is one aggregate over the rows: the log likelihood with its first and
     second derivatives. A step that would lower the likelihood is halved, so it never falls.
+    A share nears zero by nine tenths a round but stays above it: a row that only its class
+    can explain would otherwise have boundless derivatives.
     """
     def measure(shares: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, int]:
-        mixed = F.greatest(sum(F.col(c) * float(s) for c, s in zip(CLASSES, shares)), F.lit(1e-300))
+        mixed = sum(F.col(c) * float(s) for c, s in zip(CLASSES, shares))
         ratio = [F.col(c) / F.col("mixed") for c in CLASSES]
         r = rows.withColumn("mixed", mixed).agg(
             F.count("*"), F.avg(F.log("mixed")), *(F.avg(x) for x in ratio), *(F.avg(x * y) for x in ratio for y in ratio)).first()
@@ -80,7 +82,8 @@ def fit_shares(rows: DataFrame) -> tuple[np.ndarray, int]:
     shares = np.full(len(CLASSES), 1 / len(CLASSES))
     height, gradient, curvature, n = measure(shares)
     for _ in range(ROUNDS if n else 0):
-        step = _step(gradient, curvature) - shares
+        best = _step(gradient, curvature)
+        step = (best - shares) * (1.0 if best.min() > 0 else 0.9)
         while np.abs(step).max() > TOLERANCE:
             found = measure(shares + step)
             if found[0] >= height:

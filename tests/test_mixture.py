@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gwasframe.plans import mixture as M
 
@@ -50,6 +51,18 @@ def test_exchanged_populations_and_strong_effects(spark):
     assert sum(one.values()) == pytest.approx(1, abs=3e-4)
 
 
+def test_one_strong_effect_among_many_rows(spark):
+    """Only one class explains the made-up last row, and hardly any other row needs that class."""
+    rows = effects((0.7, 0.3, 0.0, 0.0), 3000, 0.04, seed=3)
+    strong = [False, 1.0, 0.02, False, 0.0, 0.02]
+    df = spark.createDataFrame(rows, COLUMNS).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(40)))).drop("n")
+    got = {r.effect_class: r for r in M.effect_mixture(df.union(spark.createDataFrame([strong], COLUMNS)), "t", 0.04).collect()}
+    f = np.array(M.likelihoods(M.finite_effects(spark.createDataFrame(rows, COLUMNS)), 0.04).collect())
+    assert got["none"].n_variants == 120_001
+    for c, fitted in zip(M.CLASSES, plain_fit(f)):
+        assert got[c].share == pytest.approx(fitted, abs=5e-4)
+
+
 def test_no_usable_rows(spark, sf_dir):
     assert M.effect_mixture(spark.createDataFrame([], COLUMNS), "t", 0.04).count() == 0
     assert M.ancestry_effect_mixture(spark, sf_dir).count() == 8
