@@ -78,6 +78,13 @@ def _tokens(rarity: str) -> Column:
     return F.array_distinct(F.sort_array(_all_shingles(f"get({rarity}, {slot}) | shiftrightunsigned({{}}, 6)")))
 
 
+def _signature() -> Column:
+    """128 bits, each telling whether an odd number of the line's tokens falls on it."""
+    return F.struct(*(F.expr(
+        f"aggregate(tokens, 0L, (bits, t) -> bits ^ IF(t {half} 0, shiftleft(1L, CAST(t & 63 AS INT)), 0L))").alias(name)
+        for name, half in (("low", "<"), ("high", ">=")))).alias("signature")
+
+
 def _sent(df: DataFrame) -> DataFrame:
     """``df``, which must be kept, marked for broadcast if it is small enough."""
     return F.broadcast(df) if df.count() <= SENT_LINES else df
@@ -97,8 +104,9 @@ def _earlier_matches(index: DataFrame, sets: DataFrame, similarity: float) -> Da
         x, y = untested.alias("x"), index.where(F.col("rank").between(first, WIDER * first - 1)).alias("y")
         both = F.col("x.n") + F.col("y.n")
         overlap = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
-        # Every bit in which the signatures differ is a token that only one line has.
-        apart = F.bit_count(F.col("x.signature").bitwiseXOR(F.col("y.signature")))
+        # For every bit in which the signatures differ there is a token that only one line has.
+        apart = sum(F.bit_count(F.col(f"x.signature.{half}").bitwiseXOR(F.col(f"y.signature.{half}")))
+                    for half in ("low", "high"))
         pairs = keep(x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("y.rank") < F.col("x.rank"))
                             & (F.col("x.n") >= F.col("y.n") * similarity) & (F.col("y.n") >= F.col("x.n") * similarity)
                             & (F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos")) >= overlap)
@@ -148,10 +156,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     wanted = keep(firsts.join(shared.select("id").distinct(), "id", "left_semi").select("first.doc", "first.line"),
                   "wanted")
-    signature = F.expr("aggregate(tokens, 0L, (bits, t) -> bits | shiftleft(1L, CAST(t & 63 AS INT)))")
     sets = keep(lines.join(_sent(wanted), ["doc", "line"], "left_semi")
                 .select("id", F.array_distinct(_all_shingles()).alias("tokens"))
-                .withColumn("signature", signature), "sets")
+                .select("*", _signature()), "sets")
     order = Window.partitionBy("token").orderBy("first", "id")
     index = keep(shared.join(firsts, "id").join(sets.select("id", "signature").distinct(), "id")
                  .select("token", "id", "n", "pos", "signature", F.row_number().over(order).alias("rank")), "index")

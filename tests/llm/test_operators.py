@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gwasframe.llm import (decontamination, html_text, language, line_dedup, packing, personal_data, sharding,
                            simhash, toxicity, vector_search)
+from gwasframe.llm.storage import keep
 
 # Invented texts with the odd cases: missing, empty, blank, repeated and very long ones.
 LONG = " ".join(f"word{i % 977}x{i % 31}" for i in range(30_000))
@@ -121,6 +122,16 @@ def test_long_text_of_one_repeated_line(spark):
     assert (kept.n_chars, kept.line) == (len(kept.text), "x")
 
 
+def test_unlike_lines_are_told_apart_before_their_sets_are_compared(spark, monkeypatch):
+    # Two thirds of the shingles of any two of these lines are the same: many, but too few.
+    words = [f"w{i}" for i in range(44)]
+    rows = [(n, " ".join(words[:2] + [f"a{n}"] + words[3:20] + [f"b{n}"] + words[21:])) for n in range(80)]
+    kept = []
+    monkeypatch.setattr(line_dedup, "keep", lambda df, label, *a, **k: kept.append((label, keep(df, label, *a, **k))) or kept[-1][1])
+    assert line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert sum(df.count() for label, df in kept if label == "pairs") < 80
+
+
 def test_copied_document_goes_with_its_short_lines(spark):
     text = "A title\n\nthe first of the long lines\n \t\n你好世界\nthe end"
     rows = spark.createDataFrame([(1, text), (2, text), (3, "the end\nof it"), (4, "\n")], "doc_id long, text string")
