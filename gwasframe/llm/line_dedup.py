@@ -62,10 +62,10 @@ def _rarity(lines: DataFrame) -> str:
     """Logarithmic counts of all tokens, by slot, as one constant array in SQL; they fill the upper bits."""
     # The outer form of explode, here and below: the plain one makes Spark add a
     # filter on the array, which computes it anew for every token.
-    ends = F.arrays_zip(*(F.expr(f"slice(words, {k}, greatest(0, size(words) - {SHINGLE_WORDS - 1}))").alias(name)
-                          for k, name in ((1, "first"), (SHINGLE_WORDS, "last"))))
-    counts = (lines.select(F.explode_outer(ends).alias("ends")).where("ends IS NOT NULL")
-              .groupBy(F.expr(_slot("ends.first", "ends.last")).alias("slot")).agg(F.count("*").alias("n")).collect())
+    starts = F.explode_outer(F.expr(f"sequence(0, size(words) - {SHINGLE_WORDS})"))
+    counts = (lines.where(F.size("words") >= SHINGLE_WORDS).select("words", starts.alias("i"))
+              .groupBy(F.expr(_slot("get(words, i)", f"get(words, i + {SHINGLE_WORDS - 1})")).alias("slot"))
+              .agg(F.count("*").alias("n")).collect())
     table = [0] * COUNTERS
     for r in counts:
         table[r.slot] = min(31, r.n.bit_length()) << 58
@@ -75,7 +75,9 @@ def _rarity(lines: DataFrame) -> str:
 def _tokens(rarity: str) -> Column:
     """A line's distinct tokens, rarest first: five bits of rarity, then the hash."""
     slot = _slot("word", f"get(words, i + {SHINGLE_WORDS - 1})")
-    return F.array_distinct(F.sort_array(_all_shingles(f"get({rarity}, {slot}) | shiftrightunsigned({{}}, 6)")))
+    # No token is null; with coalesce() Spark knows that and sorts plain numbers.
+    return F.array_distinct(F.sort_array(_all_shingles(
+        f"coalesce(get({rarity}, {slot}) | shiftrightunsigned({{}}, 6), 0L)")))
 
 
 def _signature() -> Column:
