@@ -1,18 +1,17 @@
-"""Prefix trie of conversations, built by cutting them at half depth.
-
-Conversations that begin alike share the nodes of their first turns. All are
-cut at half the greatest depth and each cut prefix gets a name. The upper
-halves are one trie, and the lower halves a forest with a tree for each cut
-prefix. Both are cut again in the same step until a piece is one turn, which is
-a node. A shuffle thus halves the depth, and equal pieces merge in each, so a
-beginning that many conversations share soon is a single row. Totals of the
-lower trees are then grafted onto the nodes above their cuts.
+"""Prefix trie of conversations, summed up from the conversations themselves.
+
+Conversations that begin alike share the nodes of their first turns. Each node
+belongs to its member with the smallest id. A conversation's own nodes are thus
+the last ones of its path, and every turn before them is one that it shares with a smaller id.
+Once each conversation knows where its own nodes begin, all totals of a subtree are sums over
+the node's members, so the number of shuffles doesn't depend on the depth.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 from gwasframe.llm.storage import keep
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Name of the prefix without turns.
-ROOT = ""
 # Conversation ids are joined in ranges of 2 ** RANGE_BITS before they are hashed.
 RANGE_BITS = 12
 NO_IDS = hashlib.sha256().hexdigest()
@@ -33,11 +30,6 @@ def _digest(text: Column) -> Column:
     return F.left(F.sha2(text, 256), F.lit(32))
 
 
-def _name(prefix: Column, turns: Column) -> Column:
-    """The name of a named prefix with more turns added."""
-    return _digest(F.concat(prefix, F.array_join(turns["turn"], "")))
-
-
 def turn_sequences(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                    text_col: str = "text", conversations: DataFrame | None = None) -> DataFrame:
     """``(conv_id, path)``: a digest and the number of words of every turn, in order.
@@ -50,55 +42,32 @@ def turn_sequences(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "t
     turn = F.struct(F.col(turn_col).isNotNull().alias("placed"), F.col(turn_col).alias("place"),
                     _digest(F.concat(F.length(role), F.lit(" "), role, text)).alias("turn"),
                     F.regexp_count(text, F.lit(WORD)).alias("words"))
-    sequences = (turns.select(F.col(id_col).cast("long").alias("conv_id"), turn.alias("t"))
-                 .groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("path")))
+    rows = turns.select(F.col(id_col).cast("long").alias("conv_id"), turn.alias("t"))
     if conversations is not None:
-        ids = conversations.select(F.col(id_col).cast("long").alias("conv_id")).distinct()
-        sequences = ids.join(sequences, "conv_id", "full")
-    path = F.transform(F.coalesce("path", F.array()), lambda t: F.struct(t["turn"].alias("turn"), t["words"].alias("words")))
-    return sequences.select("conv_id", path.alias("path"))
+        rows = rows.union(conversations.select(F.col(id_col).cast("long"), F.lit(None)))
+    path = F.transform(F.array_sort(F.collect_list("t")), lambda t: F.struct(t["turn"].alias("turn"), t["words"].alias("words")))
+    return rows.groupBy("conv_id").agg(path.alias("path"))
 
 
-def _nodes(sequences: DataFrame, levels: int) -> DataFrame:
-    """``(name, parent, depth, cuts, words, conv_id, n_convs)`` of every node below the root.
+def _paths(sequences: DataFrame) -> DataFrame:
+    """``(conv_id, names, before)``: the nodes of every conversation from the root on, and the words before each.
 
-    ``cuts`` names the cut prefixes that have the node in their lower tree, the
-    shortest first. Where 2 ** k divides the depth, the last k + 1 of them lie
-    2 ** k, ..., 2 and 1 turns above the node, but for the root.
+    A name is a digest of all turns so far. ``before`` has one more number, that of all words.
     """
-    pieces = sequences.where("size(path) > 0").select(
-        F.lit(ROOT).alias("parent"), F.lit(0).alias("depth"), F.array().cast("array<string>").alias("cuts"),
-        F.lit(None).cast("string").alias("name"), "path", "conv_id", F.lit(1).cast("long").alias("n_convs"))
-    for half in (1 << k for k in reversed(range(levels))):
-        upper = F.slice("path", 1, half)
-        cut = F.when(F.size("path") >= half, _name(F.col("parent"), upper))
-        halves = pieces.withColumn("cut", cut).select("conv_id", "n_convs", F.inline(F.array(
-            F.struct("parent", "depth", "cuts", F.col("cut").alias("name"), upper.alias("path")),
-            F.struct(F.col("cut").alias("parent"), (F.col("depth") + half).alias("depth"),
-                     F.array_append("cuts", F.col("cut")).alias("cuts"), "name", F.slice("path", half + 1, half).alias("path")))))
-        pieces = (halves.where(F.size("path") > 0).groupBy("parent", "depth", "cuts", "name", "path")
-                  .agg(F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs")))
-    return pieces.select("name", "parent", (F.col("depth") + 1).alias("depth"), "cuts",
-                         F.get("path", F.lit(0))["words"].alias("words"), "conv_id", "n_convs")
-
-
-def _subtree_totals(nodes: DataFrame, levels: int, totals: list[str]) -> DataFrame:
-    """``name`` and the sums of the columns ``totals`` over each node's subtree.
-
-    A cut at a depth that 2 ** k is the highest power of two to divide is
-    below 2 ** k nodes of its upper trie, itself included. What lies below the cut is
-    added to all of them by halves: to those up to the ancestor half as far, and to the rest.
-    """
-    def summed(df: DataFrame) -> DataFrame:
-        return df.groupBy("name").agg(*(F.sum(c).alias(c) for c in totals))
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            names, before = [], []
+            for path in b.column(1).to_pylist():
+                digest = hashlib.sha256()
+                names.append([digest.digest()[:16]])
+                for t in path:
+                    digest.update(t["turn"].encode())
+                    names[-1].append(digest.digest()[:16])
+                before.append([0, *accumulate((t["words"] for t in path), initial=0)])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(names, pa.list_(pa.binary())), pa.array(before, pa.list_(pa.int64()))],
+                                             ["conv_id", "names", "before"])
 
-    below = summed(nodes.select(F.explode("cuts").alias("name"), *totals))
-    places = nodes.select("name", "depth", "cuts")
-    grafts = below.join(places, "name")
-    for k in reversed(range(1, levels)):
-        ends = F.when(F.col("depth") % (1 << k) == 0, F.array("name", F.get("cuts", F.size("cuts") - k))).otherwise(F.array("name"))
-        grafts = summed(grafts.select(F.explode(ends).alias("name"), *totals)).join(places, "name")
-    return summed(grafts.select("name", *totals).union(nodes.select("name", *totals)))
+    return sequences.select("conv_id", "path").mapInArrow(walk, "conv_id long, names array<binary>, before array<long>")
 
 
 def _ids_digests(ends: DataFrame) -> DataFrame:
@@ -126,10 +95,11 @@ def _ids_digests(ends: DataFrame) -> DataFrame:
             yield rows([(name, digest.hexdigest())])
 
     def rows(done: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([d[i] for d in done], pa.string()) for i in (0, 1)], ["name", "ids_sha256"])
+        columns = [pa.array([d[i] for d in done], kind) for i, kind in enumerate((pa.binary(), pa.string()))]
+        return pa.RecordBatch.from_arrays(columns, ["name", "ids_sha256"])
 
     return (ranges.repartition("name").sortWithinPartitions("name", "range").select("name", "ids")
-            .mapInArrow(run, "name string, ids_sha256 string"))
+            .mapInArrow(run, "name binary, ids_sha256 string"))
 
 
 def prefix_trie(sequences: DataFrame) -> DataFrame:
@@ -144,27 +114,28 @@ def prefix_trie(sequences: DataFrame) -> DataFrame:
     member kept its own copy, and ``ends_sha256`` a digest of the members that
     end here. Without conversations there is no node.
     """
-    sequences = keep(sequences, "sequences")
-    levels = (sequences.agg(F.max(F.size("path"))).first()[0] or 0).bit_length()
-    root = (sequences.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0")
-            .select(F.lit(ROOT), F.lit(None), F.lit(0), F.array(), F.lit(0), "conv_id", "n_convs"))
-    nodes = keep(_nodes(sequences, levels).union(root), "nodes")
-    children = nodes.groupBy(F.col("parent").alias("name")).agg(F.count("*").alias("n_children"))
-    nodes = keep(nodes.join(children, "name", "left").fillna(0, ["n_children"]).withColumns({
-        "n_leaves": (F.col("n_children") == 0).cast("long"),
-        "saved_tokens": (F.col("n_convs") - 1) * F.col("words")}), "nodes")
-
-    totals = ["n_leaves", "saved_tokens"]
-    whole = nodes.agg(*(F.sum(c).alias(c) for c in totals)).select(F.lit(ROOT).alias("name"), *totals)
-    subtrees = _subtree_totals(nodes.where("depth > 0"), levels, totals).union(whole)
-
-    name, size = F.lit(ROOT), F.size("path")
-    for half in (1 << k for k in reversed(range(levels))):  # named at the same cuts as the nodes
-        part = F.slice("path", size - size % (2 * half) + 1, half)
-        name = F.when(size.bitwiseAND(half) > 0, _name(name, part)).otherwise(name)
-    ends = _ids_digests(sequences.select(name.alias("name"), "conv_id"))
-
+    paths = keep(_paths(sequences), "paths")
+    last = F.size("names") - 1
+
+    def steps(conversations: DataFrame, *columns: str, shared: Callable[[Column], Column] = lambda depth: F.lit(0)) -> DataFrame:
+        """A row for each node of each conversation, with the words ``shared`` from its depth on."""
+        step = F.transform("names", lambda name, depth: F.struct(
+            name.alias("name"), F.get("names", depth - 1).alias("parent"), depth.alias("depth"), shared(depth).alias("shared")))
+        return conversations.select("conv_id", last.alias("last"), *columns, F.inline(step))
+
+    nodes = keep(steps(paths).groupBy("name", "parent", "depth").agg(F.min("conv_id").alias("conv_id"), F.max("last").alias("longest")), "nodes")
+    owners = nodes.groupBy(F.col("conv_id").alias("owner")).agg(
+        F.min("depth").alias("own"), F.bool_or(F.col("depth") == F.col("longest")).alias("leaf"))
+    placed = (paths.join(owners, F.col("conv_id").eqNullSafe(F.col("owner")), "left")
+              .withColumns({"own": F.coalesce("own", F.size("names")), "leaf": F.coalesce("leaf", F.lit(False))}))
+    shared = steps(placed, "own", "leaf", shared=lambda depth: F.greatest(F.get("before", F.col("own")) - F.get("before", depth), F.lit(0)))
+    trie = shared.groupBy("name", "parent", "depth").agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"),
+        F.count_if((F.col("depth") < F.col("last")) & (F.col("own") <= F.col("depth") + 1)).alias("n_children"),
+        F.count_if("leaf").alias("n_leaves"), F.sum("shared").alias("saved_tokens"))
+
+    ends = _ids_digests(paths.select(F.get("names", last).alias("name"), "conv_id"))
     parents = nodes.select(F.col("name").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    return (nodes.drop(*totals).join(subtrees, "name").join(ends, "name", "left").join(parents, "parent", "left")
+    return (trie.join(ends, "name", "left").join(parents, "parent", "left")
             .select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children",
-                    *totals, F.coalesce("ids_sha256", F.lit(NO_IDS)).alias("ends_sha256")))
+                    "n_leaves", "saved_tokens", F.coalesce("ids_sha256", F.lit(NO_IDS)).alias("ends_sha256")))

@@ -54,3 +54,13 @@ def test_missing_values_and_repeated_rows(spark):
 def test_no_conversations(spark):
     assert trie(spark, []) == []
     assert trie(spark, [], [4, 2]) == plain({2: [], 4: []})
+
+
+def test_longer_conversations_take_no_more_joins(spark, capsys):
+    """A plan that grows with the depth fills the memory of the process that plans it."""
+    joins = []
+    for turns in (2, 100):
+        rows = [(c, i, "user", f"{min(i, c)}", "x", 1) for c in range(3) for i in range(turns)]
+        prefix_trie(turn_sequences(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, name string, path int"))).explain()
+        joins.append(capsys.readouterr().out.count("Join"))
+    assert joins[0] == joins[1] > 0
