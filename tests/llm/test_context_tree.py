@@ -1,12 +1,15 @@
 """Context-tree weighting on small texts made up for the test, against a plain recursion over all contexts."""
 
 import math
+import os
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from gwasframe.llm import context_tree
+from gwasframe.session import ensure_checkpoint_dir
 
 DEPTH = 3
 # Missing, empty, blank and repeated texts, capitals, zero bytes, characters of several bytes, and a long one.
@@ -88,3 +91,16 @@ def test_held_out_texts_take_fewer_bits_than_bytes(spark, sf_dir):
     scored = context_tree.scored_documents(spark, sf_dir).where("held_out")
     bits, worse = scored.agg(F.avg("bits_per_byte"), F.count_if(F.col("bits_per_byte") > 8)).first()
     assert bits < 3 and worse == 0
+
+
+def test_kept_tables_are_little_larger_than_the_texts(spark):
+    """Runs and words of a million characters, made up for the test, are kept in little more space than the texts take."""
+    def kept():
+        return {os.path.join(folder, f) for folder, _, files in os.walk(ensure_checkpoint_dir(spark).removeprefix("file:")) for f in files}
+
+    rng = random.Random(1)
+    words = ["".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(20_000)]
+    texts = [" ".join(rng.choices(words, k=1500)) for _ in range(100)]
+    before = kept()
+    context_tree.score_texts(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1), F.lit(True)).count()
+    assert 0 < sum(map(os.path.getsize, kept() - before)) < 1.5 * sum(map(len, texts))
