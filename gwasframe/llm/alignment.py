@@ -1,10 +1,9 @@
 """Alignment of two tokenizers over the same text.
 
-Both tokenizers report which stretch of text each token covers. These spans are
-the cuts wherever a token covers whole characters; tokens that share a
-character, and pieces that stand for a single byte, are cut by the bytes they
-decode to. Where tokens of both end at the same byte, a group of tokens ends;
-tokens whose bytes overlap are linked.
+Only texts that both tokenizers keep byte for byte are aligned, so the bytes a
+token decodes to tell where it ends, also inside a character. Where tokens of
+both end at the same byte, a group of tokens ends; tokens whose bytes overlap
+are linked.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +24,7 @@ from gwasframe.llm.storage import blocks, keep, read_table
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 # Characters of text from which on a block of documents is closed.
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 4_000_000
 # Stretches of text encoded at once.
 ENCODED_AT_ONCE = 20_000
 # A blank and what follows, up to the next blank that comes right after a word.
@@ -62,13 +60,10 @@ def written_ids(n: int) -> list[str]:
 class Tokens:
     """One tokenizer's tokens of texts read as one: ids, the byte where each ends, and tokens per text."""
 
-    def __init__(self, ids: list[int], spans: np.ndarray, text_ends: np.ndarray, vocabulary: list[bytes], sizes: np.ndarray):
-        """``spans`` are the tokens' first and last byte as the tokenizer tells, ``sizes`` the bytes of each id."""
-        self.ids = np.array(ids, np.int64)
-        self.text = b"".join(map(vocabulary.__getitem__, ids))
-        decoded = np.cumsum(sizes[self.ids])
-        whole = spans[:, 1] - spans[:, 0] == sizes[self.ids]
-        self.ends = np.where(whole, spans[:, 1], decoded)  # inside a character, by decoded bytes
+    def __init__(self, ids: np.ndarray, text_ends: np.ndarray, sizes: np.ndarray):
+        """``sizes`` are the bytes of each id of the vocabulary."""
+        self.ids = ids
+        self.ends = np.cumsum(sizes[ids])
         self.counts = np.diff(np.searchsorted(self.ends, text_ends, side="right"), prepend=0)
 
 
@@ -127,23 +122,19 @@ class Aligner:
 
         The alignments leave out the other texts; those are searched for by halves.
         """
-        raw = "".join(texts)
-        ours, raw = self.a.encode(raw, add_special_tokens=False), raw.encode()
-        # The byte at which each character begins, and the text's end.
-        begins = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80), len(raw))
-        text_ends = begins[np.cumsum([*map(len, texts)])]
-        a = Tokens(ours.ids, begins[_numbers(flat(ours.offsets)).reshape(-1, 2)], text_ends, self.a_bytes, self.a_sizes)
-
+        a = self.a.encode("".join(texts), add_special_tokens=False).ids
         # The pieces of blanks could grow together where a text ends in white space, so line ends stand between the texts.
-        pieces = [*self.b.encode("\n".join(texts)[1:], return_type="proto").pieces]  # adds the first blank itself
-        ids, ends = (_numbers(map(attrgetter(field), pieces)) for field in ("id", "end"))
-        spans = np.stack([np.append(0, ends[:-1] + 1), ends + 1], axis=1)  # each piece begins where the last one ends
-        breaks = text_ends[:-1] + np.arange(1, len(texts))
-        before = np.searchsorted(breaks, spans[:, 1])
-        own = ~np.isin(spans[:, 1], breaks)
-        b = Tokens(ids[own].tolist(), (spans - before[:, None])[own], text_ends, self.b_bytes, self.b_sizes)
-        if a.text == raw == b.text:
-            return [Alignments(a, b, self.written)], [True] * len(texts)
+        lines = "\n".join(texts)
+        b = self.b.encode(lines[1:])  # adds the first blank itself
+        if (b"".join(map(self.a_bytes.__getitem__, a)) == "".join(texts).encode()
+                and b"".join(map(self.b_bytes.__getitem__, b)) == lines.encode()):
+            a, b = np.array(a, np.int64), np.array(b, np.int64)
+            text_ends = np.cumsum([len(text.encode()) for text in texts])
+            ends, breaks = np.cumsum(self.b_sizes[b]), text_ends[:-1] + np.arange(1, len(texts))
+            between = np.searchsorted(ends, breaks)
+            if (ends[between] == breaks).all() and (self.b_sizes[b[between]] == 1).all():
+                tokens = Tokens(a, text_ends, self.a_sizes), Tokens(np.delete(b, between), text_ends, self.b_sizes)
+                return [Alignments(*tokens, self.written)], [True] * len(texts)
         if len(texts) == 1:
             return [], [False]
         halves = [self.align(half) for half in (texts[:len(texts) // 2], texts[len(texts) // 2:])]

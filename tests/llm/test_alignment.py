@@ -1,6 +1,7 @@
 """Token alignment on small rows made up for the test, against a plain version that compares every pair of tokens."""
 
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -55,6 +56,15 @@ def test_alignment_matches_every_pair_of_tokens(spark, aligner, monkeypatch, cha
         assert got[i].n_best == sum(n for p, n in links.items() if count[p] == most[p[0]])
 
 
+def test_memory_for_a_text_of_different_words(aligner):
+    docs = [(1, " ".join(f"word{i}" for i in range(20_000)))]
+    tracemalloc.start()
+    alignment.aligned_block(aligner, 0, docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 190 * len(docs[0][1])  # bytes a character
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.score_links(alignment.align(docs)).count() == 0
