@@ -4,7 +4,7 @@ A line is the set of its five-word shingles; one of fewer words is a single
 shingle, which only an equal line shares. Two sets that overlap by the
 required share have a token in common among the first few of each, in any
 fixed order of tokens; with the rarest tokens first, few other lines share
-those. Lengths and positions rule out more pairs before the sets are compared.
+those. Lengths and signatures rule out more pairs before the sets are compared.
 """
 
 from __future__ import annotations
@@ -30,13 +30,13 @@ SENT_LINES = 2_000_000
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc, line, words)`` of every line: hashes of its lower-cased words, in order."""
-    lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.posexplode(
-        F.split(F.col(text_col), "\n")).alias("line", "content"))
-    content = F.lower("content")
+    content = F.lower(text_col)
     for blank in "\t\r\f\v":  # faster than translate(), and a split at one character needs no pattern matching
         content = F.replace(content, F.lit(blank), F.lit(" "))
-    return lines.select("doc", "line", F.transform(F.array_remove(F.split(content, " "), ""),
-                                                   lambda word: F.xxhash64(word)).alias("words"))
+    lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.posexplode(
+        F.split(content, "\n")).alias("line", "content"))
+    words = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
+    return lines.select("doc", "line", F.array_remove(words, F.xxhash64(F.lit(""))).alias("words"))
 
 
 def _line_id() -> Column:
@@ -44,14 +44,17 @@ def _line_id() -> Column:
     return F.when(F.size("words") > 0, F.xxhash64("words")).alias("id")
 
 
-def _all_shingles(form: str = "{}") -> Column:
-    """Hashes of all runs of ``SHINGLE_WORDS`` words, each put into the SQL ``form``.
+def _each_shingle(form: str) -> Column:
+    """The SQL ``form`` of ``word``, the first of ``SHINGLE_WORDS`` words, and its place ``i``, for all such runs.
 
     A shorter line has none: its id finds all its matches.
     """
-    run = ", ".join(f"get(words, i + {k})" for k in range(1, SHINGLE_WORDS))
-    return F.expr(f"transform(slice(words, 1, greatest(0, size(words) - {SHINGLE_WORDS - 1})), "
-                  f"(word, i) -> {form.format(f'xxhash64(word, {run})')})")
+    return F.expr(f"transform(slice(words, 1, greatest(0, size(words) - {SHINGLE_WORDS - 1})), (word, i) -> {form})")
+
+
+def _shingle(first: str) -> str:
+    """A hash of the words from the place ``i`` on, of which ``first`` is the first."""
+    return f"xxhash64({first}, {', '.join(f'get(words, i + {k})' for k in range(1, SHINGLE_WORDS))})"
 
 
 def _slot(first: str, last: str) -> str:
@@ -59,7 +62,7 @@ def _slot(first: str, last: str) -> str:
 
 
 def _rarity(lines: DataFrame) -> str:
-    """Logarithmic counts of all tokens, by slot, as one constant array in SQL; they fill the upper bits."""
+    """Logarithmic counts of all tokens, by slot, as one constant array in SQL."""
     # The outer form of explode, here and below: the plain one makes Spark add a
     # filter on the array, which computes it anew for every token.
     starts = F.explode_outer(F.expr(f"sequence(0, size(words) - {SHINGLE_WORDS})"))
@@ -68,16 +71,30 @@ def _rarity(lines: DataFrame) -> str:
               .agg(F.count("*").alias("n")).collect())
     table = [0] * COUNTERS
     for r in counts:
-        table[r.slot] = min(31, r.n.bit_length()) << 58
+        table[r.slot] = min(31, r.n.bit_length())
     return f"from_json('{table}', 'array<bigint>')"
 
 
-def _tokens(rarity: str) -> Column:
-    """A line's distinct tokens, rarest first: five bits of rarity, then the hash."""
-    slot = _slot("word", f"get(words, i + {SHINGLE_WORDS - 1})")
-    # No token is null; with coalesce() Spark knows that and sorts plain numbers.
-    return F.array_distinct(F.sort_array(_all_shingles(
-        f"coalesce(get({rarity}, {slot}) | shiftrightunsigned({{}}, 6), 0L)")))
+def _leading(lines: DataFrame, similarity: float) -> DataFrame:
+    """``(id, token)`` of each line's first tokens, rarest first: as many as a similar line can lack, and one.
+
+    Tokens are ordered by ``key``: five bits of rarity, then a hash of the first
+    and last word. Tokens with the same key go together, so the few words that
+    decide the order are all that is looked up for every token.
+    """
+    last = f"get(words, i + {SHINGLE_WORDS - 1})"
+    # No key is null; with coalesce() Spark knows that and sorts plain numbers.
+    key = (f"coalesce(shiftleft(get({_rarity(lines)}, {_slot('word', last)}), 58) "
+           f"| shiftrightunsigned(word ^ shiftleft({last}, 1), 6), 0L)")
+    ordered = F.array_distinct(F.sort_array("keys"))
+    size = F.size("keys")
+    lead = size - F.ceil(size * similarity - 1e-9) + 1
+    return (lines.where(F.size("words") >= SHINGLE_WORDS).select("id", "words", _each_shingle(key).alias("keys"))
+            .select("*", ordered.alias("ordered"), lead.cast("int").alias("lead"))
+            .select("id", "words", "keys", F.get("ordered", F.least("lead", F.size("ordered")) - 1).alias("bound"))
+            .select("id", "words", "bound", F.posexplode_outer("keys").alias("i", "key"))
+            .where("coalesce(key <= bound, false)")  # a plain comparison makes Spark compute the bound twice, to rule out nulls
+            .select("id", F.expr(_shingle("get(words, i)")).alias("token")))
 
 
 def _signature() -> Column:
@@ -111,7 +128,6 @@ def _earlier_matches(index: DataFrame, sets: DataFrame, similarity: float) -> Da
                     for half in ("low", "high"))
         pairs = keep(x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("y.rank") < F.col("x.rank"))
                             & (F.col("x.n") >= F.col("y.n") * similarity) & (F.col("y.n") >= F.col("x.n") * similarity)
-                            & (F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos")) >= overlap)
                             & (both - apart >= 2 * overlap))
                      .select(F.col("x.id").alias("id"), F.col("y.id").alias("match")).distinct(), "pairs")
         sides = _sent(pairs).select("id", "match", F.explode(F.array("id", "match")).alias("side"))
@@ -147,23 +163,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     places = lines.select("doc", "line", "id")
     firsts = keep(places.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first")), "firsts")
 
-    size = F.size("tokens")
-    lead = F.slice("tokens", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    leading = (lines.select("id", _tokens(_rarity(lines)).alias("tokens"))
-               .select("id", size.alias("n"), F.posexplode_outer(lead).alias("pos", "token"))
-               .where("token IS NOT NULL"))
     same = Window.partitionBy("token")
-    shared = keep(leading.withColumns({"least": F.min("id").over(same), "most": F.max("id").over(same)})
-                  .where("least <> most").select("token", "id", "n", "pos").distinct(), "shared")
+    shared = keep(_leading(lines, similarity).withColumns({"least": F.min("id").over(same), "most": F.max("id").over(same)})
+                  .where("least <> most").select("token", "id").distinct(), "shared")
 
     wanted = keep(firsts.join(shared.select("id").distinct(), "id", "left_semi").select("first.doc", "first.line"),
                   "wanted")
     sets = keep(lines.join(_sent(wanted), ["doc", "line"], "left_semi")
-                .select("id", F.array_distinct(_all_shingles()).alias("tokens"))
-                .select("*", _signature()), "sets")
+                .select("id", F.array_distinct(_each_shingle(_shingle("word"))).alias("tokens"))
+                .select("*", F.size("tokens").alias("n"), _signature()), "sets")
     order = Window.partitionBy("token").orderBy("first", "id")
-    index = keep(shared.join(firsts, "id").join(sets.select("id", "signature").distinct(), "id")
-                 .select("token", "id", "n", "pos", "signature", F.row_number().over(order).alias("rank")), "index")
+    index = keep(shared.join(firsts, "id").join(sets.select("id", "n", "signature").distinct(), "id")
+                 .select("token", "id", "n", "signature", F.row_number().over(order).alias("rank")), "index")
     matches = _earlier_matches(index, sets, similarity)
 
     earlier = (firsts.join(matches, "id", "left")

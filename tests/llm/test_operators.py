@@ -5,6 +5,7 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -113,6 +114,24 @@ def test_repeated_lines_match_all_pairs(spark, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_repeated_lines_of_few_words_match_all_pairs(spark):
+    # Few words make many runs that begin and end alike; some lines are changed copies of earlier ones.
+    random, lines = Random(3), []
+    for _ in range(150):
+        line = list(random.choice(lines)) if lines and random.random() < 0.6 else random.choices("abcd", k=random.randint(5, 60))
+        line[random.randrange(len(line))] = random.choice("abcd")
+        lines.append(line)
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in lines]
+    expected = {i for i, s in enumerate(sets) if any(len(s & e) >= 0.8 * len(s | e) for e in sets[:i])}
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(rows).collect()} == expected and 20 < len(expected) < 130
+
+
+def test_counts_of_many_tokens_take_little_room_in_the_plan(spark):
+    rows = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(40_000)))], "doc_id long, text string")
+    assert len(line_dedup._rarity(line_dedup._lines(rows, "doc_id", "text"))) < 4 * line_dedup.COUNTERS
+
+
 def test_long_text_of_one_repeated_line(spark):
     short = [f"short {i}" for i in range(20_000)]
     text = "\n".join(f"the same five words again\n{line}" for line in short)
