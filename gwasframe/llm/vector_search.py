op5_nearest_vectors: compare candidates with matrix products

Symptom: The nearest-vector search spent most of its CPU time in Python, about 2,000 seconds per GB of vectors.
Evidence: In a profile of one block, merging candidate lists as sets and multiplying candidates element by element, with copies of each, took most of the time; the estimates from the codes took little.
Fix: Mark candidates in place instead of merging sets, score them with one matrix product, and compute the final scores as before only for those that can be among the best, so ties still go to the smaller id.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 261 -> 143 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.09 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 14412 -> 2308 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.68 GB, longest task 152 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 220 -> 153 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -53,21 +53,23 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
     signs *= (norms / aligned / np.sqrt(dim))[:, None].astype(np.float32)
     estimates = (queries @ rotation).astype(np.float32) @ signs.T
     spread = norms * np.sqrt(np.maximum(0, 1 / aligned**2 - 1) / max(1, dim - 1)) * BOUND_DEVIATIONS
+    spread += norms * 1e-6  # estimates have single precision
     lengths = np.linalg.norm(queries, axis=1)
     for query, own, estimate, length in zip(queries, query_ids, estimates, lengths):
-        def exact(at: np.ndarray) -> np.ndarray:
-            return (vectors[at] * query).sum(axis=1)
-
-        others = np.flatnonzero(ids != own)
-        if len(others) > k:
-            estimate = estimate[others]
-            likely = others[np.argpartition(-estimate, k)[:k]]
-            least = exact(likely).min()  # k vectors reach it, so anything below is out
-            others = others[estimate + spread[others] * length >= least * (1 - 1e-6 * np.sign(least))]
-            others = np.union1d(others, likely)
-        scores = exact(others)
-        best = np.lexsort((ids[others], -scores))[:k]
-        yield own, ids[others][best], scores[best]
+        others = ids != own
+        at = np.flatnonzero(others)
+        if len(at) > k:
+            rounding = length * norms.max() * 1e-12
+            most = np.where(others, estimate + spread * length, -np.inf)
+            likely = np.argpartition(most, -k)[-k:]
+            least = (vectors[likely] @ query).min() - rounding  # k vectors reach it, so anything below is out
+            most[likely] = np.inf
+            at = np.flatnonzero(~(most < least))
+            products = vectors.take(at, axis=0) @ query
+            at = at[~(products < np.partition(products, -k)[-k] - rounding)]
+        scores = (vectors[at] * query).sum(axis=1)  # equal vectors get equal scores, unlike in a matrix product
+        best = np.lexsort((ids[at], -scores))[:k]
+        yield own, ids[at][best], scores[best]
 
 
 def _blocks(vectors: DataFrame, rows_at_once: int | None) -> DataFrame:

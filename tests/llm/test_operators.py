@@ -210,6 +210,22 @@ def test_nearest_vectors_match_brute_force(spark):
     assert set(got) == set(range(0, 401, 20)) and found >= 0.99 * 10 * len(got)
 
 
+def test_nearest_vectors_with_ties_repeated_ids_and_unlike_lengths(spark):
+    """Scores and their order are those of a plain search, also for rows without id and ids that come twice."""
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((600, 24)) * 10.0 ** rng.integers(-4, 4, (600, 1))
+    vectors[100:160] = vectors[np.argmax(np.linalg.norm(vectors, axis=1))]  # more equal ones than are asked for
+    ids = [None if i % 50 == 7 else i // 2 if i >= 500 else i for i in range(600)]
+    table = spark.createDataFrame(list(zip(ids, vectors.tolist())), "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in vector_search.nearest_vectors(table.where("vec_id % 30 = 0"), table, 15).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    asked = {q: min(v.tolist() for i, v in zip(ids, vectors) if i == q) for q in ids if q is not None and q % 30 == 0}
+    plain = {q: sorted((-(v * np.array(x)).sum(), i) for i, v in zip(ids, vectors) if i not in (None, q))[:15] for q, x in asked.items()}
+    assert {q: [i for i, _ in found] for q, found in got.items()} == {q: [i for _, i in best] for q, best in plain.items()}
+    assert all(score == pytest.approx(-best[0]) for q in got for (_, score), best in zip(got[q], plain[q]))
+
+
 def test_shards_are_even_and_hold_every_row_once(spark, nothing):
     rows = [(i, "the same text" if i % 3 == 0 else f"text {i}") for i in range(1000)] + [(1000, None), (1000, None)]
     got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 7).collect()
