op5_nearest_vectors: keep short vectors as at least 256 signs

Symptom: Most of the remaining time of the nearest-vector search went into comparing candidates exactly.
Evidence: With one sign for each of 64 components the error bound left most of a block in the running, so the codes hardly spared any comparison.
Fix: Fill short vectors up with zeros before the rotation, so that they get 256 signs and an error half as large; take the limit from more of the likeliest candidates; widen the bound from 3.5 to 5 standard deviations, so that a true neighbour is less likely to be missed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 261 -> 143 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.09 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 14412 -> 2308 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.68 GB, longest task 152 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 220 -> 153 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -3,7 +3,9 @@
 A vector is turned by a random rotation and kept as the signs of its
 components, its length, and how well the signs point along it. Those give an
 estimate of the inner product with any query and a bound on its error; only
-vectors that the bound leaves in the running are compared exactly.
+vectors that the bound leaves in the running are compared exactly. The error
+falls with the root of the number of signs, so short vectors are filled up
+with zeros before they are turned.
 """
 
 from __future__ import annotations
@@ -19,50 +21,60 @@ from pyspark.sql import functions as F
 
 from gwasframe.llm.storage import keep, read_table
 
-# Numbers in a block of candidates (4 MB), and queries that meet it at once.
+# Numbers in a block of candidates (4 MB), queries that meet it at once, and how many of them are estimated together.
 BLOCK_VALUES = 1 << 19
 BLOCK_QUERIES = 512
+ESTIMATED_QUERIES = 128
+# Signs that a vector is kept as, if it hasn't more components than that.
+LEAST_SIGNS = 256
 # Standard deviations of an estimate's error that the bound allows for.
-BOUND_DEVIATIONS = 3.5
+BOUND_DEVIATIONS = 5
 BLOCK = "dim int, ids binary, vectors binary, codes binary, norms binary, aligned binary"
 
 
 class Rotations(dict):
-    """By dimension, the random rotation that all vectors of it share."""
+    """By dimension, the random rotation that all vectors of it share, without its rows for the zeros."""
 
     def __missing__(self, dim: int) -> np.ndarray:
-        q, r = np.linalg.qr(np.random.default_rng(dim).standard_normal((dim, dim)))
-        self[dim] = q * np.sign(np.diag(r))
+        signs = max(dim, LEAST_SIGNS)
+        q, r = np.linalg.qr(np.random.default_rng(dim).standard_normal((signs, signs)))
+        self[dim] = (q * np.sign(np.diag(r)))[:dim]
         return self[dim]
 
 
 def encode(vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs after rotation, norms, and the cosine between each vector and its signs."""
     norms = np.linalg.norm(vectors, axis=1)
-    turned = (vectors / norms[:, None]) @ rotation
-    aligned = np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
-    return np.packbits(turned > 0, axis=1), norms, aligned
+    turned = (vectors / norms[:, None]).astype(np.float32) @ rotation.astype(np.float32)
+    codes = np.packbits(turned > 0, axis=1)
+    aligned = np.abs(turned, out=turned).sum(axis=1, dtype=np.float64) / np.sqrt(rotation.shape[1])
+    return codes, norms, aligned
 
 
 def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
             codes: np.ndarray, norms: np.ndarray, aligned: np.ndarray,
             rotation: np.ndarray, k: int) -> Iterator[tuple]:
     """For each query its ``k`` best other vectors of a block: ``(query id, ids, inner products)``."""
-    dim = vectors.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=dim).astype(np.float32) * 2 - 1
-    signs *= (norms / aligned / np.sqrt(dim))[:, None].astype(np.float32)
-    estimates = (queries @ rotation).astype(np.float32) @ signs.T
-    spread = norms * np.sqrt(np.maximum(0, 1 / aligned**2 - 1) / max(1, dim - 1)) * BOUND_DEVIATIONS
+    count = rotation.shape[1]
+    signs = np.unpackbits(codes, axis=1, count=count).astype(np.float32)
+    signs -= 0.5
+    signs *= (2 * norms / aligned / np.sqrt(count))[:, None].astype(np.float32)
+    spread = norms * np.sqrt(np.maximum(0, 1 / aligned**2 - 1) / max(1, count - 1)) * BOUND_DEVIATIONS
     spread += norms * 1e-6  # estimates have single precision
     lengths = np.linalg.norm(queries, axis=1)
+    turned = (queries @ rotation).astype(np.float32)
+    estimates = (estimate for at in range(0, len(turned), ESTIMATED_QUERIES)
+                 for estimate in turned[at:at + ESTIMATED_QUERIES] @ signs.T)
     for query, own, estimate, length in zip(queries, query_ids, estimates, lengths):
         others = ids != own
         at = np.flatnonzero(others)
         if len(at) > k:
             rounding = length * norms.max() * 1e-12
             most = np.where(others, estimate + spread * length, -np.inf)
-            likely = np.argpartition(most, -k)[-k:]
-            least = (vectors[likely] @ query).min() - rounding  # k vectors reach it, so anything below is out
+            first = min(len(at), k + len(at) // 64)
+            likely = np.argpartition(most, -first)[-first:]
+            products = vectors.take(likely, axis=0) @ query
+            least = np.partition(products, -k)[-k] - rounding  # k vectors reach it, so anything below is out
             most[likely] = np.inf
             at = np.flatnonzero(~(most < least))
             products = vectors.take(at, axis=0) @ query
@@ -93,7 +105,7 @@ def _blocks(vectors: DataFrame, rows_at_once: int | None) -> DataFrame:
     def block(parts: list[tuple], size: int, rotation: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids, values = (np.concatenate(x) for x in zip(*parts))
         for at in range(0, len(ids), size):
-            rows = values[at:at + size].astype(np.float64)
+            rows = values[at:at + size].astype(np.float64, copy=False)
             columns = [ids[at:at + size].astype(np.int64), rows, *encode(rows, rotation)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([len(rotation)], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
@@ -112,7 +124,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, id_col: str
     part, nor do rows without id; vectors of different length don't meet.
     Repeated rows are candidates each, but a repeated query is asked once (with
     the smallest of its vectors, if they differ). The error bound holds for all but
-    about one in a thousand candidates; the rest of the search is exact.
+    about one in a million candidates; the rest of the search is exact.
 
     All queries meet all vectors block by block: each pair of blocks is one
     row of work and returns ``k`` rows a query.

@@ -226,6 +226,17 @@ def test_nearest_vectors_with_ties_repeated_ids_and_unlike_lengths(spark):
     assert all(score == pytest.approx(-best[0]) for q in got for (_, score), best in zip(got[q], plain[q]))
 
 
+def test_codes_of_short_vectors_estimate_closely():
+    """Else the bound leaves most vectors in the running and each has to be compared exactly."""
+    vectors = np.random.default_rng(5).standard_normal((500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    rotation = vector_search.Rotations()[16]
+    codes, norms, aligned = vector_search.encode(vectors, rotation)
+    signs = np.unpackbits(codes, axis=1, count=rotation.shape[1]) * 2.0 - 1
+    estimates = vectors @ rotation @ (signs * (norms / aligned / np.sqrt(rotation.shape[1]))[:, None]).T
+    assert np.abs(estimates - vectors @ vectors.T).max() < 0.3
+
+
 def test_shards_are_even_and_hold_every_row_once(spark, nothing):
     rows = [(i, "the same text" if i % 3 == 0 else f"text {i}") for i in range(1000)] + [(1000, None), (1000, None)]
     got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 7).collect()
